@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def trimmed(name: Column) -> Column:
@@ -31,7 +32,7 @@ def _fold_one(name: str | None) -> str | None:
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def folded_key(names: pd.Series) -> pd.Series:
     """Trimmed, inner white space collapsed, lower-cased, accents removed."""
     return names.map(_fold_one)
