@@ -9,11 +9,12 @@ notebook calls; the logic lives in ``rota.operators``, ``rota.sources`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rota.operators import flatten, rules, workload
+from rota.operators import (availability, flatten, history, people, quality, render, replacements, revisions,
+                            workload)
+from rota.plans import jobs
 from rota.plans.roster import Roster
-from rota.sources import documents
+from rota.sources import documents, store
 from rota.sources.tables import RosterTables
 
 ROLE_COLUMNS = ["obs", "cam1", "cam2", "proy1", "proy2"]
@@ -139,3 +140,225 @@ def pending_confirmations(spark: SparkSession, root: str) -> DataFrame:
 
 def rule_violations(spark: SparkSession, root: str) -> DataFrame:
     return Roster(spark, root).violations
+
+
+# --- quality checks ----------------------------------------------------------------
+
+def reconcile_totals(spark: SparkSession, root: str) -> DataFrame:
+    r = Roster(spark, root)
+    return quality.reconcile_totals(r.header, r.stats, r.declared_load, r.load)
+
+
+def calendar_gaps(spark: SparkSession, root: str) -> DataFrame:
+    r = Roster(spark, root)
+    return quality.calendar_gaps(r.current_documents, r.services)
+
+
+def band_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    r = Roster(spark, root)
+    return quality.band_mismatches(r.declared_load, r.bands)
+
+
+def missing_months(spark: SparkSession, root: str) -> DataFrame:
+    return quality.missing_months(Roster(spark, root).current_revisions)
+
+
+def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_deliveries(RosterTables(spark, root).roster_docs)
+
+
+def staffing_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Audit counts per current month, written to a table partitioned by period."""
+    return jobs.staffing_audit(spark, Roster(spark, root), store.output_dir(spark, root, "staffing_audit"))
+
+
+# --- replacements --------------------------------------------------------------------
+
+def _candidates(r: Roster) -> DataFrame:
+    return replacements.replacement_candidates(r.assignments, r.standby, r.tables.role_restrictions)
+
+
+def _applied(r: Roster) -> DataFrame:
+    return replacements.apply_replacements(r.assignments, r.tables.swap_requests, _candidates(r))
+
+
+def replacement_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return _candidates(Roster(spark, root))
+
+
+def apply_replacements(spark: SparkSession, root: str) -> DataFrame:
+    return _applied(Roster(spark, root))
+
+
+def candidate_shortage(spark: SparkSession, root: str) -> DataFrame:
+    r = Roster(spark, root)
+    return replacements.candidate_shortage(r.assignments, _candidates(r), r.services)
+
+
+def open_slot_candidates(spark: SparkSession, root: str) -> DataFrame:
+    r = Roster(spark, root)
+    return replacements.open_slot_candidates(r.open_slots, r.assignments, r.standby, r.tables.role_restrictions)
+
+
+def swap_outcomes_by_person(spark: SparkSession, root: str) -> DataFrame:
+    return replacements.swap_outcomes_by_person(_applied(Roster(spark, root)))
+
+
+def reissue_swapped_rosters(spark: SparkSession, root: str) -> DataFrame:
+    """Swap outcomes per month; writes updated assignments and documents."""
+    return jobs.reissue_swapped_rosters(spark, Roster(spark, root), store.output_dir(spark, root, "reissued"))
+
+
+# --- availability --------------------------------------------------------------------
+
+def availability_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Current availability per team, name and date, merged into a versioned table."""
+    t = RosterTables(spark, root)
+    table = jobs.availability_upsert(spark, t.availability_replies, store.output_dir(spark, root, "availability"))
+    return table.select("team_id", "person", "service_date", "answered_at", "reply_id", "replies")
+
+
+def late_replies(spark: SparkSession, root: str) -> DataFrame:
+    return availability.late_replies(RosterTables(spark, root).availability_replies)
+
+
+def availability_coverage(spark: SparkSession, root: str) -> DataFrame:
+    r = Roster(spark, root)
+    return availability.availability_coverage(r.services, r.grid, r.tables.availability_replies)
+
+
+def reply_after_publication(spark: SparkSession, root: str) -> DataFrame:
+    r = Roster(spark, root)
+    return availability.reply_after_publication(r.tables.availability_replies, r.current_revisions)
+
+
+def standby_pool(spark: SparkSession, root: str) -> DataFrame:
+    r = Roster(spark, root)
+    t = r.tables
+    return availability.standby_pool(r.services, r.assignments, t.availability_replies, t.dept_commitments,
+                                     t.absences)
+
+
+# --- history and roll-ups ------------------------------------------------------------
+
+def person_load_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.person_load_history(Roster(spark, root).load)
+
+
+def load_month_over_month(spark: SparkSession, root: str) -> DataFrame:
+    r = Roster(spark, root)
+    return history.load_month_over_month(r.load, r.current_revisions)
+
+
+def role_experience(spark: SparkSession, root: str) -> DataFrame:
+    return history.role_experience(Roster(spark, root).assignments)
+
+
+def service_streaks(spark: SparkSession, root: str) -> DataFrame:
+    r = Roster(spark, root)
+    return history.service_streaks(r.services, r.assignments)
+
+
+def standby_vs_assigned(spark: SparkSession, root: str) -> DataFrame:
+    r = Roster(spark, root)
+    return history.standby_vs_assigned(r.standby, r.assignments)
+
+
+def volunteer_churn(spark: SparkSession, root: str) -> DataFrame:
+    r = Roster(spark, root)
+    return history.volunteer_churn(r.load, r.current_revisions)
+
+
+def top_standby_people(spark: SparkSession, root: str) -> DataFrame:
+    return history.top_standby_people(Roster(spark, root).standby)
+
+
+def sunday_thursday_split(spark: SparkSession, root: str) -> DataFrame:
+    return history.sunday_thursday_split(Roster(spark, root).assignments)
+
+
+def department_conflict_counts(spark: SparkSession, root: str) -> DataFrame:
+    r = Roster(spark, root)
+    return history.department_conflict_counts(r.assignments, r.tables.dept_commitments)
+
+
+def org_rollup(spark: SparkSession, root: str) -> DataFrame:
+    r = Roster(spark, root)
+    return history.org_rollup(r.assignments, r.tables.teams)
+
+
+def approx_distinct_volunteers(spark: SparkSession, root: str) -> DataFrame:
+    r = Roster(spark, root)
+    return history.approx_distinct_volunteers(r.assignments, r.tables.teams)
+
+
+def approx_load_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return history.approx_load_quantiles(Roster(spark, root).load)
+
+
+# --- people and names ----------------------------------------------------------------
+
+def resolve_people(spark: SparkSession, root: str) -> DataFrame:
+    r = Roster(spark, root)
+    return people.resolve_people(r.assignments, r.tables.name_aliases).select(
+        "team_id", "period", "service_pos", "role", "raw_person", "person")
+
+
+def people_directory(spark: SparkSession, root: str) -> DataFrame:
+    r = Roster(spark, root)
+    return people.people_directory(people.resolve_people(r.assignments, r.tables.name_aliases))
+
+
+def alias_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    r = Roster(spark, root)
+    return people.alias_suggestions(r.assignments, r.standby)
+
+
+def alias_closure(spark: SparkSession, root: str) -> DataFrame:
+    return people.alias_closure(spark, RosterTables(spark, root).name_aliases)
+
+
+# --- revisions -----------------------------------------------------------------------
+
+def roster_revision_diff(spark: SparkSession, root: str) -> DataFrame:
+    t = RosterTables(spark, root)
+    return revisions.roster_revision_diff(documents.valid_revisions(t.roster_docs), t.duty_roles)
+
+
+def slot_holder_history(spark: SparkSession, root: str) -> DataFrame:
+    t = RosterTables(spark, root)
+    return revisions.slot_holder_history(documents.valid_revisions(t.roster_docs), t.duty_roles)
+
+
+# --- reports and documents -----------------------------------------------------------
+
+def render_notes(spark: SparkSession, root: str) -> DataFrame:
+    return render.render_notes(Roster(spark, root).notes)
+
+
+def render_load(spark: SparkSession, root: str) -> DataFrame:
+    return render.render_load(Roster(spark, root).declared_load)
+
+
+def render_services(spark: SparkSession, root: str) -> DataFrame:
+    r = Roster(spark, root)
+    return render.render_services(r.services, r.grid)
+
+
+def report_summary(spark: SparkSession, root: str) -> DataFrame:
+    return render.report_summary(jobs.monthly_reports(Roster(spark, root)))
+
+
+def publish_monthly_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Pages written per month; returns their paths and sizes."""
+    return jobs.publish_monthly_reports(spark, Roster(spark, root), store.output_dir(spark, root, "reports"))
+
+
+def export_schedules(spark: SparkSession, root: str) -> DataFrame:
+    """Month documents rebuilt from the flat tables; also written per team and month."""
+    return jobs.export_schedules(spark, Roster(spark, root), store.output_dir(spark, root, "documents"))
+
+
+def ingest_roster_docs(spark: SparkSession, root: str) -> DataFrame:
+    """Per current month, the rows written to each flat table."""
+    return jobs.ingest_roster_docs(spark, Roster(spark, root), store.output_dir(spark, root, "ingested"))

@@ -50,6 +50,16 @@ _STRING_MAP = "map<string,string>"
 
 
 # --- small expression helpers ------------------------------------------------
+#
+# Each checked member is first reduced to a kind code, computed once: its
+# VARIANT type name ("STRING", "BIGINT", "OBJECT<...>", ...), "VOID" for a
+# JSON null or MISSING when absent. Problems are then cheap comparisons on
+# those codes.
+
+MISSING_KIND = "MISSING"
+NULL_KIND = "VOID"
+OTHER_KIND = "OTHER"
+
 
 def _flag(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
@@ -74,49 +84,38 @@ def _member(parent: Column, name: str) -> Column:
 
 
 def _kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
+    """Kind code of a VARIANT value that may be SQL NULL (absent)."""
+    return F.coalesce(F.schema_of_variant(v), F.lit(MISSING_KIND))
 
-def _is_object(v: Column) -> Column:
-    return _flag(_kind(v).startswith("OBJECT"))
 
+def _raw_kind(present: Column, raw: Column, ok_kind: Column) -> Column:
+    """Kind code from a string map entry: absent, JSON null or ``ok_kind``."""
+    return (F.when(~_flag(present), F.lit(MISSING_KIND))
+            .when(raw.isNull(), F.lit(NULL_KIND))
+            .otherwise(ok_kind))
 
-def _is_array(v: Column) -> Column:
-    return _flag(_kind(v).startswith("ARRAY"))
 
-
-def _is_string(v: Column) -> Column:
-    return _flag(_kind(v) == "STRING")
+def _is_object_kind(kind: Column) -> Column:
+    return kind.startswith("OBJECT")
 
 
 def _is_int(v: Column) -> Column:
-    return _flag(_kind(v).isin(_INT_KINDS) & F.try_variant_get(v, "$", "int").isNotNull())
-
-
-class _Slot:
-    """Presence, nullness and kind of one required member."""
+    """A JSON integer that fits a 32-bit int."""
+    return _flag(F.schema_of_variant(v).isin(_INT_KINDS) & F.try_variant_get(v, "$", "int").isNotNull())
 
-    def __init__(self, field: Column | str, present: Column, is_null: Column, kind_ok: Column):
-        self.field = field
-        self.present = _flag(present)
-        self.is_null = self.present & _flag(is_null)
-        self.kind_ok = _flag(kind_ok)
 
-    @property
-    def ok(self) -> Column:
-        return self.present & ~self.is_null & self.kind_ok
+def _member_problems(field: Column | str, kind: Column, ok: Column) -> list[Column]:
+    """missing_field, null_field or wrong_type for one required member."""
+    given = ~kind.isin(MISSING_KIND, NULL_KIND)
+    return [
+        _problem(kind == MISSING_KIND, field, "missing_field"),
+        _problem(kind == NULL_KIND, field, "null_field"),
+        _problem(given & ~_flag(ok), field, "wrong_type"),
+    ]
 
-    def problems(self) -> list[Column]:
-        return [
-            _problem(~self.present, self.field, "missing_field"),
-            _problem(self.is_null, self.field, "null_field"),
-            _problem(self.present & ~self.is_null & ~self.kind_ok, self.field, "wrong_type"),
-        ]
 
-
-def _variant_slot(parent: Column, name: str, field: Column | str, kind_check) -> tuple[_Slot, Column]:
-    v = _member(parent, name)
-    return _Slot(field, v.isNotNull(), F.is_variant_null(v), kind_check(v)), v
+def _member_ok(kind: Column, ok: Column) -> Column:
+    return ~kind.isin(MISSING_KIND, NULL_KIND) & _flag(ok)
 
 
 def _indexed(prefix: str, i: Column, suffix: str = "") -> Column:
@@ -126,109 +125,153 @@ def _indexed(prefix: str, i: Column, suffix: str = "") -> Column:
 # --- per-section checks -------------------------------------------------------
 #
 # Checks run in staged projections: every parse is its own column, computed
-# once per row, and later stages only read those columns. Catalyst does not
-# inline an expensive expression that is read more than once, so no part of a
-# body is parsed twice.
-
-def _meta_checks(vmeta: Column) -> tuple[list[Column], Column]:
-    """Problems of ``meta`` and its members, and the document's period."""
-    problems: list[Column] = []
-    mes, v_mes = _variant_slot(vmeta, "mes", "meta.mes", _is_string)
-    anio, v_anio = _variant_slot(vmeta, "anio", "meta.anio", _is_int)
-    problems += mes.problems() + anio.problems()
-    for name in ("horario_domingo", "horario_jueves", "verso", "ubicacion"):
-        slot, _ = _variant_slot(vmeta, name, f"meta.{name}", _is_string)
-        problems += slot.problems()
-    stats, v_stats = _variant_slot(vmeta, "stats", "meta.stats", _is_object)
-    problems += stats.problems()
-    for name in ("cultos", "servidores", "roles", "turnos"):
-        slot, _ = _variant_slot(v_stats, name, f"meta.stats.{name}", _is_int)
-        problems += [F.when(stats.ok, p) for p in slot.problems()]
-    month_text = F.try_variant_get(v_mes, "$", "string")
-    known_month = F.array_contains(F.array(*[F.lit(m) for m in MONTH_NAMES]), month_text)
-    problems.append(_problem(mes.ok & ~known_month, "meta.mes", "unknown_month"))
-    period = F.when(mes.ok & anio.ok, period_of(month_text, F.try_variant_get(v_anio, "$", "int")))
+# once per row, and later stages only read those columns. Lambda bodies read
+# only their own arguments (outer values enter through ``zip_with``), so
+# Catalyst cannot inline an outer expression into a per-element loop.
+
+_META_STRINGS = ("horario_domingo", "horario_jueves", "verso", "ubicacion")
+_STATS = ("cultos", "servidores", "roles", "turnos")
+
+
+def _meta_facts(vmeta: Column) -> list[Column]:
+    """Kind codes and values of meta's members, as columns."""
+    facts = [_kind(_member(vmeta, m)).alias(f"_k_{m}") for m in ("mes", "anio", *_META_STRINGS, "stats")]
+    facts += [_is_int(_member(vmeta, "anio")).alias("_int_anio"),
+              F.try_variant_get(vmeta, "$.mes", "string").alias("_t_mes"),
+              F.try_variant_get(vmeta, "$.anio", "int").alias("_i_anio")]
+    stats = _member(vmeta, "stats")
+    facts += [_kind(_member(stats, m)).alias(f"_k_stats_{m}") for m in _STATS]
+    facts += [_is_int(_member(stats, m)).alias(f"_int_stats_{m}") for m in _STATS]
+    return facts
+
+
+def _meta_problems() -> tuple[list[Column], Column]:
+    """Problems of meta's members and the period, from ``_meta_facts`` columns."""
+    k = lambda m: F.col(f"_k_{m}")
+    problems = _member_problems("meta.mes", k("mes"), k("mes") == "STRING")
+    problems += _member_problems("meta.anio", k("anio"), F.col("_int_anio"))
+    for m in _META_STRINGS:
+        problems += _member_problems(f"meta.{m}", k(m), k(m) == "STRING")
+    problems += _member_problems("meta.stats", k("stats"), _is_object_kind(k("stats")))
+    stats_ok = _member_ok(k("stats"), _is_object_kind(k("stats")))
+    for m in _STATS:
+        problems += [F.when(stats_ok, p) for p in _member_problems(
+            f"meta.stats.{m}", F.col(f"_k_stats_{m}"), F.col(f"_int_stats_{m}"))]
+    mes_ok = _member_ok(k("mes"), k("mes") == "STRING")
+    known_month = F.array_contains(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.col("_t_mes"))
+    problems.append(_problem(mes_ok & ~known_month, "meta.mes", "unknown_month"))
+    anio_ok = _member_ok(k("anio"), F.col("_int_anio"))
+    period = F.when(mes_ok & anio_ok, period_of(F.col("_t_mes"), F.col("_i_anio")))
     return problems, period
 
 
-def _element_checks(elements: Column, prefix: str, members: list[tuple[str, object]]) -> Column:
-    """Problems of every element of a list of objects with required members."""
-
-    def one(e: Column, i: Column) -> Column:
-        whole = _Slot(_indexed(prefix, i), F.lit(True), F.is_variant_null(e), _is_object(e))
-        items = whole.problems()
-        for name, check in members:
-            slot, _ = _variant_slot(e, name, _indexed(prefix, i, f".{name}"), check)
-            items += [F.when(whole.ok, p) for p in slot.problems()]
-        return _array(items)
+def _element_checks(elements: Column, prefix: str, members: list[tuple[str, str]]) -> Column:
+    """Problems of every element of a list of objects with required members.
 
-    return _or_empty(F.flatten(F.transform(elements, one)))
+    ``members`` pairs a member name with "string" or "int".
+    """
 
+    def facts(e: Column) -> Column:
+        items = [_kind(e).alias("k")]
+        for name, kind in members:
+            v = _member(e, name)
+            items.append(_kind(v).alias(f"k_{name}"))
+            if kind == "int":
+                items.append(_is_int(v).alias(f"int_{name}"))
+        return F.struct(*items)
+
+    def one(f: Column, i: Column) -> Column:
+        whole_ok = _is_object_kind(f["k"])
+        items = _member_problems(_indexed(prefix, i), f["k"], whole_ok)
+        for name, kind in members:
+            ok = f[f"k_{name}"] == "STRING" if kind == "string" else f[f"int_{name}"]
+            items += [F.when(whole_ok, p) for p in _member_problems(
+                _indexed(prefix, i, f".{name}"), f[f"k_{name}"], ok)]
+        return _array(items)
 
-def _parsed_days(days_raw: Column) -> Column:
-    """Each raw day as (raw, v: VARIANT or null, m: string map, roles: string map)."""
-    first = F.transform(days_raw, lambda d: F.struct(
-        d.alias("raw"), F.try_parse_json(d).alias("v"), F.from_json(d, _STRING_MAP).alias("m")))
-    return F.transform(first, lambda p: F.struct(
-        p["raw"].alias("raw"), p["v"].alias("v"), p["m"].alias("m"),
-        F.from_json(p["m"]["asignados"], _STRING_MAP).alias("roles")))
+    return _or_empty(F.flatten(F.transform(F.transform(elements, facts), one)))
 
 
-def _day_checks(days: Column, period: Column) -> Column:
-    """Problems of every service, from the output of ``_parsed_days``.
+def _parsed_days(days_raw: Column, period: Column) -> Column:
+    """Facts of each raw day text, computed once per day.
 
-    Lambda bodies read only their own arguments: the period is handed to each
-    day through ``array_repeat``, so it is computed once per document even if
-    Catalyst inlines it.
+    The day is read both as a VARIANT (exact kinds, null when a role map
+    repeats a key) and as a string map (presence, raw text, repeated keys).
     """
-    with_period = F.zip_with(days, F.array_repeat(period, F.size(days)), lambda d, p: F.struct(
-        d["raw"].alias("raw"), d["v"].alias("v"), d["m"].alias("m"), d["roles"].alias("roles"),
+    first = F.zip_with(days_raw, F.array_repeat(period, F.size(days_raw)), lambda d, p: F.struct(
+        d.alias("raw"), F.try_parse_json(d).alias("v"), F.from_json(d, _STRING_MAP).alias("m"),
         p.alias("period")))
 
-    def one(day: Column, i: Column) -> Column:
-        v, m, roles, period = day["v"], day["m"], day["roles"], day["period"]
+    def facts(day: Column) -> Column:
+        v, m = day["v"], day["m"]
         exact = v.isNotNull()
-        whole = _Slot(_indexed("dias", i), F.lit(True), day["raw"].isNull(), m.isNotNull())
-
-        def slot(name: str, exact_kind, loose_kind: Column) -> _Slot:
-            vm = _member(v, name)
-            return _Slot(
-                _indexed("dias", i, f".{name}"),
-                F.when(exact, vm.isNotNull()).otherwise(F.map_contains_key(m, F.lit(name))),
-                F.when(exact, F.is_variant_null(vm)).otherwise(m[name].isNull()),
-                F.when(exact, exact_kind(vm)).otherwise(loose_kind),
-            )
-
-        roles_is_object = roles.isNotNull() & _flag(F.ltrim(m["asignados"]).startswith("{"))
-        tipo = slot("tipo", _is_string, F.lit(True))
-        fecha = slot("fecha", _is_string, F.lit(True))
-        asignados = slot("asignados", lambda _: roles_is_object, roles_is_object)
-
-        disp_v = _member(v, "disponibles")
-        disp_raw = m["disponibles"]
-        disp_given = F.when(exact, disp_v.isNotNull() & ~F.is_variant_null(disp_v)).otherwise(disp_raw.isNotNull())
-        disp_exact_ok = _is_array(disp_v) & _flag(F.forall(
-            F.try_variant_get(disp_v, "$", "array<variant>"), lambda e: _is_string(e)))
-        disp_ok = F.when(exact, disp_exact_ok).otherwise(F.from_json(disp_raw, "array<string>").isNotNull())
-
+        roles_raw = m["asignados"]
+        roles = F.from_json(roles_raw, _STRING_MAP)
         keys = F.map_keys(roles)
+
+        def string_kind(name: str) -> Column:
+            return F.when(exact, _kind(_member(v, name))).otherwise(
+                _raw_kind(F.map_contains_key(m, F.lit(name)), m[name], F.lit("STRING")))
+
+        roles_kind = _raw_kind(F.map_contains_key(m, F.lit("asignados")), roles_raw, F.when(
+            roles.isNotNull() & _flag(F.ltrim(roles_raw).startswith("{")), F.lit("OBJECT")).otherwise(OTHER_KIND))
+        disp_exact = F.forall(F.try_variant_get(_member(v, "disponibles"), "$", "array<variant>"),
+                              lambda e: _flag(F.schema_of_variant(e) == "STRING"))
+        disp_ok = F.when(exact, _flag(disp_exact)).otherwise(
+            F.from_json(m["disponibles"], "array<string>").isNotNull())
+        disp_kind = _raw_kind(F.map_contains_key(m, F.lit("disponibles")), m["disponibles"],
+                              F.when(disp_ok, F.lit("OK")).otherwise(OTHER_KIND))
         repeated = F.filter(F.array_distinct(keys), lambda k: F.size(F.filter(keys, lambda x: x == k)) > 1)
-        repeated_problems = F.transform(repeated, lambda k: F.struct(
+        return F.struct(
+            day["raw"].isNull().alias("is_null"),
+            m.isNotNull().alias("is_obj"),
+            string_kind("tipo").alias("k_tipo"), m["tipo"].alias("tipo"),
+            string_kind("fecha").alias("k_fecha"), m["fecha"].alias("fecha"),
+            roles_kind.alias("k_roles"),
+            disp_kind.alias("k_disp"),
+            repeated.alias("repeated"),
+            day["period"].alias("period"))
+
+    return F.transform(first, facts)
+
+
+def _day_checks(days: Column) -> Column:
+    """Problems of every service, from the facts of ``_parsed_days``."""
+
+    def one(f: Column, i: Column) -> Column:
+        whole_kind = F.when(f["is_null"], F.lit(NULL_KIND)).otherwise(F.lit("OBJECT"))
+        whole_ok = ~f["is_null"] & f["is_obj"]
+        tipo_ok = _member_ok(f["k_tipo"], f["k_tipo"] == "STRING")
+        fecha_ok = _member_ok(f["k_fecha"], f["k_fecha"] == "STRING")
+        roles_ok = _member_ok(f["k_roles"], f["k_roles"] == "OBJECT")
+        items = _member_problems(_indexed("dias", i), whole_kind, f["is_obj"])
+        items += [F.when(whole_ok, p) for p in
+                  _member_problems(_indexed("dias", i, ".tipo"), f["k_tipo"], f["k_tipo"] == "STRING")
+                  + _member_problems(_indexed("dias", i, ".fecha"), f["k_fecha"], f["k_fecha"] == "STRING")
+                  + _member_problems(_indexed("dias", i, ".asignados"), f["k_roles"], f["k_roles"] == "OBJECT")]
+        items.append(_problem(whole_ok & (f["k_disp"] == OTHER_KIND), _indexed("dias", i, ".disponibles"),
+                              "wrong_type"))
+        items.append(_problem(whole_ok & tipo_ok & ~f["tipo"].isin(SUNDAY_TYPE, THURSDAY_TYPE),
+                              _indexed("dias", i, ".tipo"), "odd_day_type", WARNING))
+        items.append(_problem(whole_ok & fecha_ok & f["period"].isNotNull()
+                              & day_in_period(f["period"], f["fecha"]).isNull(),
+                              _indexed("dias", i, ".fecha"), "invalid_date", WARNING))
+        repeated = F.transform(f["repeated"], lambda k: F.struct(
             F.concat(_indexed("dias", i, ".asignados."), k).alias("field"),
             F.lit("repeated_key").alias("problem"), F.lit(ERROR).alias("severity")))
+        return F.concat(_array(items), _or_empty(F.when(whole_ok & roles_ok, repeated)))
+
+    return _or_empty(F.flatten(F.transform(days, one)))
 
-        tipo_text = F.when(exact, F.try_variant_get(_member(v, "tipo"), "$", "string")).otherwise(m["tipo"])
-        fecha_text = F.when(exact, F.try_variant_get(_member(v, "fecha"), "$", "string")).otherwise(m["fecha"])
-        items = whole.problems()
-        items += [F.when(whole.ok, p) for p in tipo.problems() + fecha.problems() + asignados.problems()]
-        items.append(_problem(whole.ok & disp_given & ~disp_ok, _indexed("dias", i, ".disponibles"), "wrong_type"))
-        items.append(_problem(whole.ok & tipo.ok & ~tipo_text.isin(SUNDAY_TYPE, THURSDAY_TYPE),
-                              _indexed("dias", i, ".tipo"), "odd_day_type", WARNING))
-        items.append(_problem(whole.ok & fecha.ok & period.isNotNull() & day_in_period(period, fecha_text).isNull(),
-                              _indexed("dias", i, ".fecha"), "invalid_date", WARNING))
-        return F.concat(_array(items), _or_empty(F.when(whole.ok & asignados.ok, repeated_problems)))
 
-    return _or_empty(F.flatten(F.transform(with_period, one)))
+def _spread(roster_docs: DataFrame) -> DataFrame:
+    """Spread deliveries over the cluster's cores when the input arrives in
+    fewer partitions than that (a few large files); checks cost CPU per row.
+    Inputs that already have enough splits are left as they are."""
+    cores = roster_docs.sparkSession.sparkContext.defaultParallelism
+    if roster_docs.rdd.getNumPartitions() < cores:
+        return roster_docs.repartition(cores)
+    return roster_docs
 
 
 def check_deliveries(roster_docs: DataFrame) -> DataFrame:
@@ -238,44 +281,55 @@ def check_deliveries(roster_docs: DataFrame) -> DataFrame:
     ``problems`` is an array of (field, problem, severity) without the checks
     against the role catalogue (see ``unknown_role_warnings``); ``period`` is
     the first day of the document's month, null when meta cannot name it.
-    Runs row by row; nothing is shuffled.
+    Runs row by row; nothing is shuffled except to spread a few large splits.
     """
     base = ["doc_path", "team_id", "received_at", "body"]
-    top = roster_docs.select(*base, F.json_object_keys("body").alias("_keys"),
-                             F.from_json("body", _STRING_MAP).alias("_top"))
+    top = _spread(roster_docs).select(*base, F.json_object_keys("body").alias("_keys"),
+                                      F.from_json("body", _STRING_MAP).alias("_top"))
     keys, raw = F.col("_keys"), F.col("_top")
-    parts = top.select(
-        *base, "_keys", "_top",
-        F.try_parse_json(raw["meta"]).alias("_meta"),
-        F.from_json(raw["dias"], "array<string>").alias("_days_raw"),
-        F.try_parse_json(raw["notas"]).alias("_notes"),
-        F.try_parse_json(raw["turnos_por_persona"]).alias("_loads"))
-
-    def top_slot(name: str, kind_ok: Column) -> _Slot:
-        return _Slot(name, F.array_contains(keys, name), raw[name].isNull(), kind_ok)
 
-    meta = top_slot("meta", _is_object(F.col("_meta")))
-    dias = top_slot("dias", F.col("_days_raw").isNotNull() & _flag(F.ltrim(raw["dias"]).startswith("[")))
-    notas = top_slot("notas", _is_array(F.col("_notes")))
-    loads = top_slot("turnos_por_persona", _is_array(F.col("_loads")))
-    meta_problems, period = _meta_checks(F.col("_meta"))
+    def top_kind(name: str, ok: Column) -> Column:
+        return _raw_kind(F.array_contains(keys, name), raw[name],
+                         F.when(_flag(ok), F.lit("OK")).otherwise(OTHER_KIND))
 
-    sections = parts.select(
+    starts = lambda name, ch: _flag(F.ltrim(raw[name]).startswith(ch))
+    parts = top.select(
         *base, "_keys",
-        _array(meta.problems() + dias.problems() + notas.problems() + loads.problems()).alias("_top_problems"),
-        _or_empty(F.when(meta.ok, _array(meta_problems))).alias("_meta_problems"),
-        F.when(meta.ok, period).alias("period"),
-        F.when(dias.ok, _parsed_days(F.col("_days_raw"))).alias("_days"),
-        _or_empty(F.when(notas.ok, _element_checks(
-            F.try_variant_get(F.col("_notes"), "$", "array<variant>"), "notas",
-            [("label", _is_string), ("texto", _is_string)]))).alias("_note_problems"),
-        _or_empty(F.when(loads.ok, _element_checks(
-            F.try_variant_get(F.col("_loads"), "$", "array<variant>"), "turnos_por_persona",
-            [("nombre", _is_string), ("turnos", _is_int)]))).alias("_load_problems"))
+        F.try_parse_json(raw["meta"]).alias("_meta"),
+        F.from_json(raw["dias"], "array<string>").alias("_days_raw"),
+        F.try_variant_get(F.try_parse_json(raw["notas"]), "$", "array<variant>").alias("_notes"),
+        F.try_variant_get(F.try_parse_json(raw["turnos_por_persona"]), "$", "array<variant>").alias("_loads"),
+        top_kind("meta", starts("meta", "{") & F.try_parse_json(raw["meta"]).isNotNull()).alias("_k_meta"),
+        top_kind("dias", starts("dias", "[") & F.from_json(raw["dias"], "array<string>").isNotNull())
+        .alias("_k_dias"),
+        top_kind("notas", starts("notas", "[")).alias("_k_notas"),
+        top_kind("turnos_por_persona", starts("turnos_por_persona", "[")).alias("_k_loads"))
+    facts = parts.select("*", *_meta_facts(F.col("_meta")))
+
+    ok = lambda c: F.col(c) == "OK"
+    meta_problems, period = _meta_problems()
+    top_problems = (_member_problems("meta", F.col("_k_meta"), ok("_k_meta"))
+                    + _member_problems("dias", F.col("_k_dias"), ok("_k_dias"))
+                    + _member_problems("notas", F.col("_k_notas"), ok("_k_notas") & F.col("_notes").isNotNull())
+                    + _member_problems("turnos_por_persona", F.col("_k_loads"),
+                                       ok("_k_loads") & F.col("_loads").isNotNull()))
+    sections = facts.select(
+        *base, "_keys", "_days_raw",
+        _array(top_problems).alias("_top_problems"),
+        _or_empty(F.when(ok("_k_meta"), _array(meta_problems))).alias("_meta_problems"),
+        F.when(ok("_k_meta"), period).alias("period"),
+        ok("_k_dias").alias("_dias_ok"),
+        _or_empty(F.when(ok("_k_notas"), _element_checks(
+            F.col("_notes"), "notas", [("label", "string"), ("texto", "string")]))).alias("_note_problems"),
+        _or_empty(F.when(ok("_k_loads"), _element_checks(
+            F.col("_loads"), "turnos_por_persona", [("nombre", "string"), ("turnos", "int")])))
+        .alias("_load_problems"))
+    days = sections.select("*", F.when(F.col("_dias_ok"), _parsed_days(F.col("_days_raw"), F.col("period")))
+                           .alias("_days"))
 
     is_object = F.col("_keys").isNotNull()
     found = F.filter(F.concat(
-        "_top_problems", "_meta_problems", _or_empty(_day_checks(F.col("_days"), F.col("period"))),
+        "_top_problems", "_meta_problems", _or_empty(_day_checks(F.col("_days"))),
         "_note_problems", "_load_problems"), lambda p: p.isNotNull())
     malformed = _array([_problem(F.lit(True), "$", "malformed_json")])
     # A one-row generator fences the checks off: filters on validity and
@@ -283,7 +337,7 @@ def check_deliveries(roster_docs: DataFrame) -> DataFrame:
     # copy of the whole check expression, so each body is checked once.
     checked = F.struct(F.when(is_object, F.col("period")).alias("period"),
                        F.when(is_object, found).otherwise(malformed).alias("problems"))
-    return (sections
+    return (days
             .select(*base, F.inline(F.array(checked)))
             .withColumn("is_valid", ~F.exists("problems", lambda p: p["severity"] == ERROR)))
 
