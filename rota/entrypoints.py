@@ -16,6 +16,7 @@ from rota.plans import jobs
 from rota.plans.roster import Roster
 from rota.sources import documents, store
 from rota.sources.tables import RosterTables
+from rota.streaming import jobs as streams
 
 ROLE_COLUMNS = ["obs", "cam1", "cam2", "proy1", "proy2"]
 
@@ -362,3 +363,30 @@ def export_schedules(spark: SparkSession, root: str) -> DataFrame:
 def ingest_roster_docs(spark: SparkSession, root: str) -> DataFrame:
     """Per current month, the rows written to each flat table."""
     return jobs.ingest_roster_docs(spark, Roster(spark, root), store.output_dir(spark, root, "ingested"))
+
+
+# --- streams -------------------------------------------------------------------------
+
+def stream_roster_docs(spark: SparkSession, root: str) -> DataFrame:
+    """Current revision per team and month, kept by a stream over deliveries."""
+    return streams.stream_roster_docs(spark, root, store.output_dir(spark, root, "streams/roster_docs"))
+
+
+def stream_availability(spark: SparkSession, root: str) -> DataFrame:
+    """Current availability per team, name and date, kept by a stream over replies."""
+    return streams.stream_availability(spark, root, store.output_dir(spark, root, "streams/availability"))
+
+
+def stream_swap_status(spark: SparkSession, root: str) -> DataFrame:
+    """Slot holders and swap outcomes, kept by a stream over swap requests."""
+    return streams.stream_swap_status(spark, root, store.output_dir(spark, root, "streams/swaps"))
+
+
+def stream_violation_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Rule violations of current revisions, kept by a stream over deliveries."""
+    return streams.stream_violation_feed(spark, root, store.output_dir(spark, root, "streams/violations"))
+
+
+def stream_arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries per arrival day and how many were late, kept by a stream."""
+    return streams.stream_arrival_lateness(spark, root, store.output_dir(spark, root, "streams/lateness"))

@@ -18,9 +18,13 @@ from rota.sources.tables import RosterTables
 
 
 class Roster:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, current_documents: DataFrame | None = None):
+        """``current_documents`` replaces the revisions picked from
+        ``roster_docs``, e.g. the documents of one streamed batch."""
         self.spark = spark
         self.tables = RosterTables(spark, root)
+        if current_documents is not None:
+            self.__dict__["current_documents"] = current_documents
 
     # documents
     @cached_property

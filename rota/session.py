@@ -17,9 +17,16 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(app_name: str = "rota", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session for scripts and tests; clusters bring their own."""
+def local_session(app_name: str = "rota", cores: str = "*", shuffle_partitions: int = 8,
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session for scripts and tests; clusters bring their own.
+
+    ``checkpoint_dir`` gives the run its own checkpoint folder; otherwise the
+    configured one is used, or a fresh one when none is configured.
+    """
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -268,6 +268,8 @@ def _spread(roster_docs: DataFrame) -> DataFrame:
     """Spread deliveries over the cluster's cores when the input arrives in
     fewer partitions than that (a few large files); checks cost CPU per row.
     Inputs that already have enough splits are left as they are."""
+    if roster_docs.isStreaming:
+        return roster_docs
     cores = roster_docs.sparkSession.sparkContext.defaultParallelism
     if roster_docs.rdd.getNumPartitions() < cores:
         return roster_docs.repartition(cores)

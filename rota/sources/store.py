@@ -21,6 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from rota.session import ensure_checkpoint_dir
 
 
+# Bumped whenever the layout of written tables changes, so a new version
+# never resumes from files or stream checkpoints written by an older one.
+LAYOUT_VERSION = 2
+
+
 def output_dir(spark: SparkSession, source_root: str, name: str) -> str:
     """A stable folder for a job's output, under the shared checkpoint folder.
 
@@ -28,7 +33,7 @@ def output_dir(spark: SparkSession, source_root: str, name: str) -> str:
     place and different inputs never collide.
     """
     tag = hashlib.sha1(source_root.encode("utf-8")).hexdigest()[:12]
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/rota-output/{tag}/{name}"
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/rota-output-v{LAYOUT_VERSION}/{tag}/{name}"
 
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:

@@ -1,4 +1,5 @@
 import os
+import tempfile
 import sys
 from pathlib import Path
 
@@ -33,6 +34,8 @@ def sf01(data_root) -> str:
 @pytest.fixture(scope="session")
 def spark():
     from rota.session import local_session
-    session = local_session(app_name="rota-tests", cores="4", shuffle_partitions=8)
+    # Tests own their session, so each run writes under its own checkpoint folder.
+    session = local_session(app_name="rota-tests", cores="4", shuffle_partitions=8,
+                            checkpoint_dir=tempfile.mkdtemp(prefix="rota-test-"))
     yield session
     session.stop()
