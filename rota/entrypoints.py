@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rota.operators import (availability, flatten, history, people, quality, render, replacements, revisions,
+from rota.operators import (availability, flatten, history, people, quality, render, replacements, revisions, risk,
                             workload)
 from rota.plans import jobs
 from rota.plans.roster import Roster
@@ -390,3 +390,12 @@ def stream_violation_feed(spark: SparkSession, root: str) -> DataFrame:
 def stream_arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
     """Deliveries per arrival day and how many were late, kept by a stream."""
     return streams.stream_arrival_lateness(spark, root, store.output_dir(spark, root, "streams/lateness"))
+
+
+# --- swap risk -----------------------------------------------------------------------
+
+def swap_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Per filled slot: whether it ended up swapped and the model's risk score."""
+    r = Roster(spark, root)
+    features = risk.slot_features(_applied(r), r.services, r.tables.availability_replies).checkpoint()
+    return risk.swap_risk_model(features)
