@@ -39,3 +39,34 @@ def spark():
                             checkpoint_dir=tempfile.mkdtemp(prefix="rota-test-"))
     yield session
     session.stop()
+
+
+MODEL_FOLDERS = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=MODEL_FOLDERS)
+def case(request, spark, data_root):
+    """A folder's tables with the row-by-row model's current documents and
+    flat tables, for comparing jobs against the model."""
+    import brute_force as bf
+    from rota.sources.tables import RosterTables
+
+    root = os.path.join(data_root, request.param)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {request.param} folder")
+    t = RosterTables(spark, root)
+    docs = [(r.doc_path, r.team_id, r.received_at, r.body) for r in t.roster_docs.collect()]
+    roles = sorted((r.role_pos, r.role, r.label, r.css) for r in t.duty_roles.collect())
+    current = bf.current_rows(docs, {r[1] for r in roles})
+    flat = bf.flatten(current, roles)
+
+    def rows(name):
+        return [tuple(r) for r in t.table(name).collect()]
+
+    return {"spark": spark, "root": root, "current": current, "flat": flat, "rows": rows, "docs": docs,
+            "roles": roles}
+
+
+def got(case, name):
+    from rota import entrypoints as E
+    return {tuple(r) for r in getattr(E, name)(case["spark"], case["root"]).collect()}

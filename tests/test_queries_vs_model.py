@@ -4,36 +4,10 @@ The model reads the same Parquet tables row by row; rows are compared as
 sets of tuples with the job's columns in order.
 """
 
-import os
-
-import pytest
-
 import brute_force as bf
 from rota import entrypoints as E
-from rota.sources.tables import RosterTables
-
-FOLDERS = ["sf0.01", "odd"]
-
-
-@pytest.fixture(scope="module", params=FOLDERS)
-def case(request, spark, data_root):
-    root = os.path.join(data_root, request.param)
-    if not os.path.isdir(root):
-        pytest.skip(f"no {request.param} folder")
-    t = RosterTables(spark, root)
-    docs = [(r.doc_path, r.team_id, r.received_at, r.body) for r in t.roster_docs.collect()]
-    roles = sorted((r.role_pos, r.role, r.label, r.css) for r in t.duty_roles.collect())
-    current = bf.current_rows(docs, {r[1] for r in roles})
-    flat = bf.flatten(current, roles)
-
-    def rows(name):
-        return [tuple(r) for r in t.table(name).collect()]
-
-    return {"spark": spark, "root": root, "current": current, "flat": flat, "rows": rows}
-
 
-def got(case, name):
-    return {tuple(r) for r in getattr(E, name)(case["spark"], case["root"]).collect()}
+from conftest import got
 
 
 def test_explode_services(case):
