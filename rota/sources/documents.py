@@ -276,18 +276,17 @@ def _spread(roster_docs: DataFrame) -> DataFrame:
     return roster_docs
 
 
-def check_deliveries(roster_docs: DataFrame) -> DataFrame:
-    """Every delivery with its problems, its period and whether it is valid.
+_BASE = ["doc_path", "team_id", "received_at", "body"]
+_STAGES: dict[int, list[list[Column]]] = {}
 
-    Columns: doc_path, team_id, received_at, body, period, problems, is_valid.
-    ``problems`` is an array of (field, problem, severity) without the checks
-    against the role catalogue (see ``unknown_role_warnings``); ``period`` is
-    the first day of the document's month, null when meta cannot name it.
-    Runs row by row; nothing is shuffled except to spread a few large splits.
+
+def _check_stages() -> list[list[Column]]:
+    """The projections that check a delivery, one list of columns per stage.
+
+    They refer to columns by name only, so they are built once per Spark
+    context and applied to any deliveries table.
     """
-    base = ["doc_path", "team_id", "received_at", "body"]
-    top = _spread(roster_docs).select(*base, F.json_object_keys("body").alias("_keys"),
-                                      F.from_json("body", _STRING_MAP).alias("_top"))
+    base = _BASE
     keys, raw = F.col("_keys"), F.col("_top")
 
     def top_kind(name: str, ok: Column) -> Column:
@@ -295,7 +294,8 @@ def check_deliveries(roster_docs: DataFrame) -> DataFrame:
                          F.when(_flag(ok), F.lit("OK")).otherwise(OTHER_KIND))
 
     starts = lambda name, ch: _flag(F.ltrim(raw[name]).startswith(ch))
-    parts = top.select(
+    top = [*base, F.json_object_keys("body").alias("_keys"), F.from_json("body", _STRING_MAP).alias("_top")]
+    parts = [
         *base, "_keys",
         F.try_parse_json(raw["meta"]).alias("_meta"),
         F.from_json(raw["dias"], "array<string>").alias("_days_raw"),
@@ -305,8 +305,8 @@ def check_deliveries(roster_docs: DataFrame) -> DataFrame:
         top_kind("dias", starts("dias", "[") & F.from_json(raw["dias"], "array<string>").isNotNull())
         .alias("_k_dias"),
         top_kind("notas", starts("notas", "[")).alias("_k_notas"),
-        top_kind("turnos_por_persona", starts("turnos_por_persona", "[")).alias("_k_loads"))
-    facts = parts.select("*", *_meta_facts(F.col("_meta")))
+        top_kind("turnos_por_persona", starts("turnos_por_persona", "[")).alias("_k_loads")]
+    facts = [F.col("*"), *_meta_facts(F.col("_meta"))]
 
     ok = lambda c: F.col(c) == "OK"
     meta_problems, period = _meta_problems()
@@ -315,7 +315,7 @@ def check_deliveries(roster_docs: DataFrame) -> DataFrame:
                     + _member_problems("notas", F.col("_k_notas"), ok("_k_notas") & F.col("_notes").isNotNull())
                     + _member_problems("turnos_por_persona", F.col("_k_loads"),
                                        ok("_k_loads") & F.col("_loads").isNotNull()))
-    sections = facts.select(
+    sections = [
         *base, "_keys", "_days_raw",
         _array(top_problems).alias("_top_problems"),
         _or_empty(F.when(ok("_k_meta"), _array(meta_problems))).alias("_meta_problems"),
@@ -325,9 +325,9 @@ def check_deliveries(roster_docs: DataFrame) -> DataFrame:
             F.col("_notes"), "notas", [("label", "string"), ("texto", "string")]))).alias("_note_problems"),
         _or_empty(F.when(ok("_k_loads"), _element_checks(
             F.col("_loads"), "turnos_por_persona", [("nombre", "string"), ("turnos", "int")])))
-        .alias("_load_problems"))
-    days = sections.select("*", F.when(F.col("_dias_ok"), _parsed_days(F.col("_days_raw"), F.col("period")))
-                           .alias("_days"))
+        .alias("_load_problems")]
+    days = [F.col("*"), F.when(F.col("_dias_ok"), _parsed_days(F.col("_days_raw"), F.col("period")))
+            .alias("_days")]
 
     is_object = F.col("_keys").isNotNull()
     found = F.filter(F.concat(
@@ -339,9 +339,29 @@ def check_deliveries(roster_docs: DataFrame) -> DataFrame:
     # copy of the whole check expression, so each body is checked once.
     checked = F.struct(F.when(is_object, F.col("period")).alias("period"),
                        F.when(is_object, found).otherwise(malformed).alias("problems"))
-    return (days
-            .select(*base, F.inline(F.array(checked)))
-            .withColumn("is_valid", ~F.exists("problems", lambda p: p["severity"] == ERROR)))
+    fenced = [*base, F.inline(F.array(checked))]
+    valid = [F.col("*"), (~F.exists("problems", lambda p: p["severity"] == ERROR)).alias("is_valid")]
+    return [[F.col(c) if isinstance(c, str) else c for c in stage]
+            for stage in (top, parts, facts, sections, days, fenced, valid)]
+
+
+def check_deliveries(roster_docs: DataFrame) -> DataFrame:
+    """Every delivery with its problems, its period and whether it is valid.
+
+    Columns: doc_path, team_id, received_at, body, period, problems, is_valid.
+    ``problems`` is an array of (field, problem, severity) without the checks
+    against the role catalogue (see ``unknown_role_warnings``); ``period`` is
+    the first day of the document's month, null when meta cannot name it.
+    Runs row by row; nothing is shuffled except to spread a few large splits.
+    """
+    context = id(roster_docs.sparkSession.sparkContext._jsc)
+    if context not in _STAGES:
+        _STAGES.clear()
+        _STAGES[context] = _check_stages()
+    df = _spread(roster_docs)
+    for stage in _STAGES[context]:
+        df = df.select(*stage)
+    return df
 
 
 def unknown_role_warnings(checked: DataFrame, duty_roles: DataFrame) -> DataFrame:

@@ -37,7 +37,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     filter pushdown reach the scan.
     """
     df = spark.read.parquet(table_path(root, name))
-    return df.select(*[F.col(c).cast(t).alias(c) for c, t in TABLE_COLUMNS[name]])
+    have = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    # Cast only where the stored type differs: a no-op cast leaves an alias
+    # that keeps Spark from recognising two reads of the same table as one.
+    return df.select(*[F.col(c) if have.get(c) == t else F.col(c).cast(t).alias(c)
+                       for c, t in TABLE_COLUMNS[name]])
 
 
 class RosterTables:
