@@ -103,3 +103,28 @@ def standby_pool(services: DataFrame, assignments: DataFrame, replies: DataFrame
     kept = free.join(leave, away, "left_anti")
     order = Window.partitionBy(*SK).orderBy("person")
     return kept.select(*SK, (F.row_number().over(order) - 1).cast("int").alias("standby_pos"), "person")
+
+
+# The same results in plain SQL (DuckDB dialect), over the raw tables.
+LATE_REPLIES_SQL = """
+SELECT reply_id, team_id, person, service_date, answered_at,
+       CAST(date_diff('day', service_date, CAST(answered_at AS DATE)) AS INTEGER) AS days_late
+FROM availability_replies
+WHERE CAST(answered_at AS DATE) >= service_date
+"""
+
+CURRENT_AVAILABILITY_SQL = r"""
+WITH keyed AS (
+  SELECT *, lower(regexp_replace(person, '^\s+|\s+$', '', 'g')) AS name_key
+  FROM availability_replies
+), ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY team_id, name_key, service_date
+                            ORDER BY answered_at DESC, reply_id DESC) AS rn,
+         count(*) OVER (PARTITION BY team_id, name_key, service_date) AS replies
+  FROM keyed
+)
+SELECT team_id, person, service_date, answered_at, reply_id, replies
+FROM ranked
+WHERE rn = 1
+"""

@@ -128,3 +128,20 @@ def staffing_audit(current: DataFrame, parts: dict[str, DataFrame]) -> DataFrame
     counts = tagged.groupBy(*K).agg(*[F.count_if(F.col("kind") == n).alias(n) for n in AUDIT_COUNTS])
     return current.select(*K).join(counts, K, "left").select(
         *K, *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in AUDIT_COUNTS])
+
+
+# The same result as ``duplicate_deliveries`` in plain SQL (DuckDB dialect).
+REPEATED_DELIVERIES_SQL = """
+WITH pairs AS (
+  SELECT doc_path, count(*) AS pairs
+  FROM (SELECT DISTINCT doc_path, received_at, body FROM roster_docs)
+  GROUP BY doc_path
+)
+SELECT d.doc_path, min(d.team_id) AS team_id, count(*) AS rows,
+       count(DISTINCT d.received_at) AS revisions, count(DISTINCT d.body) AS distinct_bodies,
+       count(*) - any_value(p.pairs) AS exact_repeats,
+       min(d.received_at) AS first_at, max(d.received_at) AS last_at
+FROM roster_docs d JOIN pairs p USING (doc_path)
+GROUP BY d.doc_path
+HAVING count(*) >= 2
+"""
