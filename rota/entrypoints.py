@@ -140,23 +140,23 @@ def pending_confirmations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rule_violations(spark: SparkSession, root: str) -> DataFrame:
-    return Roster(spark, root).violations
+    return Roster(spark, root, shared=True).violations
 
 
 # --- quality checks ----------------------------------------------------------------
 
 def reconcile_totals(spark: SparkSession, root: str) -> DataFrame:
-    r = Roster(spark, root)
+    r = Roster(spark, root, shared=True)
     return quality.reconcile_totals(r.header, r.stats, r.declared_load, r.load)
 
 
 def calendar_gaps(spark: SparkSession, root: str) -> DataFrame:
-    r = Roster(spark, root)
+    r = Roster(spark, root, shared=True)
     return quality.calendar_gaps(r.current_documents, r.services)
 
 
 def band_mismatches(spark: SparkSession, root: str) -> DataFrame:
-    r = Roster(spark, root)
+    r = Roster(spark, root, shared=True)
     return quality.band_mismatches(r.declared_load, r.bands)
 
 
@@ -170,7 +170,7 @@ def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def staffing_audit(spark: SparkSession, root: str) -> DataFrame:
     """Audit counts per current month, written to a table partitioned by period."""
-    return jobs.staffing_audit(spark, Roster(spark, root), store.output_dir(spark, root, "staffing_audit"))
+    return jobs.staffing_audit(spark, Roster(spark, root, shared=True), store.output_dir(spark, root, "staffing_audit"))
 
 
 # --- replacements --------------------------------------------------------------------
@@ -184,30 +184,30 @@ def _applied(r: Roster) -> DataFrame:
 
 
 def replacement_candidates(spark: SparkSession, root: str) -> DataFrame:
-    return _candidates(Roster(spark, root))
+    return _candidates(Roster(spark, root, shared=True))
 
 
 def apply_replacements(spark: SparkSession, root: str) -> DataFrame:
-    return _applied(Roster(spark, root))
+    return _applied(Roster(spark, root, shared=True))
 
 
 def candidate_shortage(spark: SparkSession, root: str) -> DataFrame:
-    r = Roster(spark, root)
+    r = Roster(spark, root, shared=True)
     return replacements.candidate_shortage(r.assignments, _candidates(r), r.services)
 
 
 def open_slot_candidates(spark: SparkSession, root: str) -> DataFrame:
-    r = Roster(spark, root)
+    r = Roster(spark, root, shared=True)
     return replacements.open_slot_candidates(r.open_slots, r.assignments, r.standby, r.tables.role_restrictions)
 
 
 def swap_outcomes_by_person(spark: SparkSession, root: str) -> DataFrame:
-    return replacements.swap_outcomes_by_person(_applied(Roster(spark, root)))
+    return replacements.swap_outcomes_by_person(_applied(Roster(spark, root, shared=True)))
 
 
 def reissue_swapped_rosters(spark: SparkSession, root: str) -> DataFrame:
     """Swap outcomes per month; writes updated assignments and documents."""
-    return jobs.reissue_swapped_rosters(spark, Roster(spark, root), store.output_dir(spark, root, "reissued"))
+    return jobs.reissue_swapped_rosters(spark, Roster(spark, root, shared=True), store.output_dir(spark, root, "reissued"))
 
 
 # --- availability --------------------------------------------------------------------
@@ -224,7 +224,7 @@ def late_replies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def availability_coverage(spark: SparkSession, root: str) -> DataFrame:
-    r = Roster(spark, root)
+    r = Roster(spark, root, shared=True)
     return availability.availability_coverage(r.services, r.grid, r.tables.availability_replies)
 
 
@@ -234,7 +234,7 @@ def reply_after_publication(spark: SparkSession, root: str) -> DataFrame:
 
 
 def standby_pool(spark: SparkSession, root: str) -> DataFrame:
-    r = Roster(spark, root)
+    r = Roster(spark, root, shared=True)
     t = r.tables
     return availability.standby_pool(r.services, r.assignments, t.availability_replies, t.dept_commitments,
                                      t.absences)
@@ -247,7 +247,7 @@ def person_load_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_month_over_month(spark: SparkSession, root: str) -> DataFrame:
-    r = Roster(spark, root)
+    r = Roster(spark, root, shared=True)
     return history.load_month_over_month(r.load, r.current_revisions)
 
 
@@ -256,17 +256,17 @@ def role_experience(spark: SparkSession, root: str) -> DataFrame:
 
 
 def service_streaks(spark: SparkSession, root: str) -> DataFrame:
-    r = Roster(spark, root)
+    r = Roster(spark, root, shared=True)
     return history.service_streaks(r.services, r.assignments)
 
 
 def standby_vs_assigned(spark: SparkSession, root: str) -> DataFrame:
-    r = Roster(spark, root)
+    r = Roster(spark, root, shared=True)
     return history.standby_vs_assigned(r.standby, r.assignments)
 
 
 def volunteer_churn(spark: SparkSession, root: str) -> DataFrame:
-    r = Roster(spark, root)
+    r = Roster(spark, root, shared=True)
     return history.volunteer_churn(r.load, r.current_revisions)
 
 
@@ -311,7 +311,7 @@ def people_directory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def alias_suggestions(spark: SparkSession, root: str) -> DataFrame:
-    r = Roster(spark, root)
+    r = Roster(spark, root, shared=True)
     return people.alias_suggestions(r.assignments, r.standby)
 
 
@@ -342,22 +342,22 @@ def render_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def render_services(spark: SparkSession, root: str) -> DataFrame:
-    r = Roster(spark, root)
+    r = Roster(spark, root, shared=True)
     return render.render_services(r.services, r.grid)
 
 
 def report_summary(spark: SparkSession, root: str) -> DataFrame:
-    return render.report_summary(jobs.monthly_reports(Roster(spark, root)))
+    return render.report_summary(jobs.monthly_reports(Roster(spark, root, shared=True)))
 
 
 def publish_monthly_reports(spark: SparkSession, root: str) -> DataFrame:
     """Pages written per month; returns their paths and sizes."""
-    return jobs.publish_monthly_reports(spark, Roster(spark, root), store.output_dir(spark, root, "reports"))
+    return jobs.publish_monthly_reports(spark, Roster(spark, root, shared=True), store.output_dir(spark, root, "reports"))
 
 
 def export_schedules(spark: SparkSession, root: str) -> DataFrame:
     """Month documents rebuilt from the flat tables; also written per team and month."""
-    return jobs.export_schedules(spark, Roster(spark, root), store.output_dir(spark, root, "documents"))
+    return jobs.export_schedules(spark, Roster(spark, root, shared=True), store.output_dir(spark, root, "documents"))
 
 
 def ingest_roster_docs(spark: SparkSession, root: str) -> DataFrame:
@@ -396,6 +396,6 @@ def stream_arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
 
 def swap_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """Per filled slot: whether it ended up swapped and the model's risk score."""
-    r = Roster(spark, root)
+    r = Roster(spark, root, shared=True)
     features = risk.slot_features(_applied(r), r.services, r.tables.availability_replies).checkpoint()
     return risk.swap_risk_model(features)

@@ -14,25 +14,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rota.operators import flatten, rules, workload
 from rota.sources import documents
+from rota.session import ensure_checkpoint_dir
 from rota.sources.tables import RosterTables
 
 
 class Roster:
-    def __init__(self, spark: SparkSession, root: str, current_documents: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, current_documents: DataFrame | None = None,
+                 shared: bool = False):
         """``current_documents`` replaces the revisions picked from
-        ``roster_docs``, e.g. the documents of one streamed batch."""
+        ``roster_docs``, e.g. the documents of one streamed batch.
+
+        ``shared`` is for jobs that read the documents along several branches
+        (every rule, say): the current documents are then validated once and
+        kept with a reliable checkpoint in the session's checkpoint folder,
+        instead of being recomputed per branch. The checkpoint keeps their
+        (team, month) partitioning, so later aggregates add no shuffle.
+        """
         self.spark = spark
         self.tables = RosterTables(spark, root)
+        self.shared = shared
         if current_documents is not None:
             self.__dict__["current_documents"] = current_documents
 
     # documents
     @cached_property
     def current_documents(self) -> DataFrame:
-        return documents.current_documents(self.tables.roster_docs)
+        docs = documents.current_documents(self.tables.roster_docs)
+        if self.shared:
+            ensure_checkpoint_dir(self.spark)
+            return docs.checkpoint()
+        return docs
 
     @cached_property
     def current_revisions(self) -> DataFrame:
+        if self.shared:
+            return self.current_documents.select("team_id", "period", "doc_path", "received_at", "deliveries")
         return documents.current_revisions(self.tables.roster_docs)
 
     # flattened tables

@@ -230,6 +230,7 @@ def _parsed_days(days_raw: Column, period: Column) -> Column:
             roles_kind.alias("k_roles"),
             disp_kind.alias("k_disp"),
             repeated.alias("repeated"),
+            F.array_distinct(keys).alias("keys"),
             day["period"].alias("period"))
 
     return F.transform(first, facts)
@@ -264,6 +265,17 @@ def _day_checks(days: Column) -> Column:
     return _or_empty(F.flatten(F.transform(days, one)))
 
 
+def _day_role_keys(days: Column) -> Column:
+    """(i, role) for every distinct role-map key of each well-formed day."""
+
+    def one(f: Column, i: Column) -> Column:
+        well_formed = ~f["is_null"] & f["is_obj"] & (f["k_roles"] == "OBJECT")
+        keys = F.transform(f["keys"], lambda k: F.struct(i.alias("i"), k.alias("role")))
+        return F.when(well_formed, keys).otherwise(F.array().cast("array<struct<i:int,role:string>>"))
+
+    return F.coalesce(F.flatten(F.transform(days, one)), F.array().cast("array<struct<i:int,role:string>>"))
+
+
 def _spread(roster_docs: DataFrame) -> DataFrame:
     """Spread deliveries over the cluster's cores when the input arrives in
     fewer partitions than that (a few large files); checks cost CPU per row.
@@ -338,7 +350,8 @@ def _check_stages() -> list[list[Column]]:
     # explodes of problems stay above it instead of being pushed down with a
     # copy of the whole check expression, so each body is checked once.
     checked = F.struct(F.when(is_object, F.col("period")).alias("period"),
-                       F.when(is_object, found).otherwise(malformed).alias("problems"))
+                       F.when(is_object, found).otherwise(malformed).alias("problems"),
+                       _day_role_keys(F.col("_days")).alias("role_keys"))
     fenced = [*base, F.inline(F.array(checked))]
     valid = [F.col("*"), (~F.exists("problems", lambda p: p["severity"] == ERROR)).alias("is_valid")]
     return [[F.col(c) if isinstance(c, str) else c for c in stage]
@@ -348,10 +361,12 @@ def _check_stages() -> list[list[Column]]:
 def check_deliveries(roster_docs: DataFrame) -> DataFrame:
     """Every delivery with its problems, its period and whether it is valid.
 
-    Columns: doc_path, team_id, received_at, body, period, problems, is_valid.
-    ``problems`` is an array of (field, problem, severity) without the checks
-    against the role catalogue (see ``unknown_role_warnings``); ``period`` is
-    the first day of the document's month, null when meta cannot name it.
+    Columns: doc_path, team_id, received_at, body, period, problems,
+    role_keys, is_valid. ``problems`` is an array of (field, problem,
+    severity) without the checks against the role catalogue, which
+    ``validate_schedules`` makes from ``role_keys`` (each well-formed day's
+    distinct role-map keys); ``period`` is the first day of the document's
+    month, null when meta cannot name it.
     Runs row by row; nothing is shuffled except to spread a few large splits.
     """
     context = id(roster_docs.sparkSession.sparkContext._jsc)
@@ -364,38 +379,25 @@ def check_deliveries(roster_docs: DataFrame) -> DataFrame:
     return df
 
 
-def unknown_role_warnings(checked: DataFrame, duty_roles: DataFrame) -> DataFrame:
-    """Warnings for role-map keys outside the role catalogue.
-
-    A left anti join against the catalogue, which Spark broadcasts when its
-    measured size allows.
-    """
-    days = (checked.filter(F.json_object_keys("body").isNotNull())
-            .select("doc_path", "team_id", "received_at",
-                    F.posexplode(F.from_json(F.from_json("body", _STRING_MAP)["dias"], "array<string>"))
-                    .alias("i", "day_raw")))
-    keys = days.select(
-        "doc_path", "team_id", "received_at", "i",
-        F.explode(F.array_distinct(F.map_keys(F.from_json(
-            F.from_json("day_raw", _STRING_MAP)["asignados"], _STRING_MAP)))).alias("role"))
-    unknown = keys.join(duty_roles.select("role"), "role", "left_anti")
-    return unknown.select(
-        "doc_path", "received_at", "team_id",
-        F.concat(_indexed("dias", F.col("i"), ".asignados."), F.col("role")).alias("field"),
-        F.lit("unknown_role").alias("problem"), F.lit(WARNING).alias("severity"))
-
-
 def validate_schedules(roster_docs: DataFrame, duty_roles: DataFrame) -> DataFrame:
     """One row per distinct delivery and problem found in it.
 
     Columns: doc_path, received_at, team_id, field, problem, severity.
-    Exact repeated deliveries report once.
+    Problems and role-map keys leave the checks in one explode; one anti
+    join with the catalogue then drops the keys it knows (problems carry no
+    role and always pass). Exact repeated deliveries report once.
     """
     checked = check_deliveries(roster_docs)
-    row_problems = checked.select(
-        "doc_path", "received_at", "team_id", F.explode("problems").alias("p")
-    ).select("doc_path", "received_at", "team_id", "p.field", "p.problem", "p.severity")
-    return (row_problems.unionByName(unknown_role_warnings(checked, duty_roles))
+    role_rows = F.transform("role_keys", lambda k: F.struct(
+        F.concat(_indexed("dias", k["i"], ".asignados."), k["role"]).alias("field"),
+        F.lit("unknown_role").alias("problem"), F.lit(WARNING).alias("severity"), k["role"].alias("role")))
+    problem_rows = F.transform("problems", lambda p: F.struct(
+        p["field"].alias("field"), p["problem"].alias("problem"), p["severity"].alias("severity"),
+        F.lit(None).cast("string").alias("role")))
+    rows = checked.select("doc_path", "received_at", "team_id",
+                          F.inline(F.concat(problem_rows, role_rows)))
+    found = rows.join(duty_roles.select("role"), "role", "left_anti")
+    return (found.select("doc_path", "received_at", "team_id", "field", "problem", "severity")
             .dropDuplicates(["doc_path", "received_at", "field", "problem"]))
 
 
