@@ -69,4 +69,5 @@ def case(request, spark, data_root):
 
 def got(case, name):
     from rota import entrypoints as E
-    return {tuple(r) for r in getattr(E, name)(case["spark"], case["root"]).collect()}
+    rows = getattr(E, name)(case["spark"], case["root"]).collect()
+    return {tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in rows}
