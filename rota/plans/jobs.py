@@ -144,9 +144,16 @@ def reissue_swapped_rosters(spark: SparkSession, roster: Roster, out: str) -> Da
     return summary
 
 
-def availability_upsert(spark: SparkSession, replies: DataFrame, base: str) -> DataFrame:
-    """Merge survey replies into the versioned availability table at ``base``."""
-    fresh = availability.availability_upsert(replies)
-    merged = availability.merge_availability(store.read_latest(spark, base), fresh)
-    store.write_version(spark, merged, base)
-    return store.read_latest(spark, base)
+def availability_upsert(spark: SparkSession, replies: DataFrame, path: str) -> DataFrame:
+    """Merge survey replies into the availability table at ``path``.
+
+    The table is partitioned by service month. Rows recomputed from the
+    replies replace stored rows of the same (team, name, date); other stored
+    rows stay. The merge is checkpointed before the partitions it read are
+    overwritten, and rerunning on the same input writes the same table.
+    """
+    fresh = availability.availability_upsert(replies).withColumn("month", F.trunc("service_date", "month"))
+    existing = store.read_table_if_present(spark, path)
+    merged = availability.merge_availability(existing, fresh).checkpoint()
+    store.replace_partitions(merged, path, ["month"])
+    return spark.read.parquet(path)

@@ -1,15 +1,10 @@
 """Writing tables so that a rerun, or a restart after a stop, converges.
 
-Two patterns, both on plain Parquet or text files:
-
-* Partition replace: ``dynamic`` partition overwrite rewrites only the
-  partitions present in the new data; a rerun on the same input writes the
-  same partitions again and duplicates nothing.
-* Versioned tables: each upsert writes a complete new version folder
-  ``v=<n>``; Spark's ``_SUCCESS`` marker, written at job commit, makes a
-  version visible. Readers take the newest committed version, so a stop
-  mid-write leaves the previous version in place, and a retry of the same
-  step rewrites the same version number.
+Tables are plain Parquet or text, partitioned, and written with ``dynamic``
+partition overwrite: only the partitions present in the new data are
+replaced, so a rerun on the same input writes the same partitions again and
+duplicates nothing. A merge that reads partitions it will overwrite is
+checkpointed first (reliable checkpoint in ``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -23,7 +18,7 @@ from rota.session import ensure_checkpoint_dir
 
 # Bumped whenever the layout of written tables changes, so a new version
 # never resumes from files or stream checkpoints written by an older one.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
 def output_dir(spark: SparkSession, source_root: str, name: str) -> str:
@@ -42,38 +37,17 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt:
      .partitionBy(*partition_cols).format(fmt).save(path))
 
 
+def read_table_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The partitioned table at ``path``, or None before its first write."""
+    fs, jpath, _ = _fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    if not any(s.isDirectory() and "=" in s.getPath().getName() for s in fs.listStatus(jpath)):
+        return None
+    return spark.read.parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
-
-
-def committed_versions(spark: SparkSession, base: str) -> list[int]:
-    """Version numbers under ``base`` whose write has committed."""
-    fs, jbase, jvm = _fs(spark, base)
-    if not fs.exists(jbase):
-        return []
-    found = []
-    for status in fs.listStatus(jbase):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                found.append(int(name[2:]))
-    return sorted(found)
-
-
-def read_latest(spark: SparkSession, base: str) -> DataFrame | None:
-    versions = committed_versions(spark, base)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{base}/v={versions[-1]}")
-
-
-def write_version(spark: SparkSession, df: DataFrame, base: str, version: int | None = None) -> int:
-    """Write ``df`` as version ``version`` (default: next after the newest)."""
-    if version is None:
-        versions = committed_versions(spark, base)
-        version = (versions[-1] + 1) if versions else 1
-    df.write.mode("overwrite").parquet(f"{base}/v={version}")
-    return version

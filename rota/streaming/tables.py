@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rota.sources.store import read_table_if_present
 from rota.sources.tables import TABLE_COLUMNS, table_path
 
 TOMBSTONE = "_tombstone"
@@ -23,18 +24,6 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     return reader.parquet(table_path(root, name) + "*")
 
 
-def _has_table(spark: SparkSession, path: str) -> bool:
-    """Whether a partitioned table has been written at ``path``.
-
-    Dynamic partition overwrite writes no ``_SUCCESS`` marker at the table
-    root; partition folders appear when the write commits.
-    """
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath) and any(s.isDirectory() and "=" in s.getPath().getName() for s in fs.listStatus(jpath))
-
-
 def replace_rows(spark: SparkSession, path: str, new_rows: DataFrame, replaced_keys: DataFrame,
                  key_cols: list[str], partition_col: str) -> None:
     """Replace every row of ``replaced_keys`` in the table at ``path``.
@@ -51,8 +40,9 @@ def replace_rows(spark: SparkSession, path: str, new_rows: DataFrame, replaced_k
     keys = replaced_keys.select(*columns).distinct()
     tombstones = keys.select(*columns, F.lit(True).alias(TOMBSTONE))
     fresh = new_rows.withColumn(TOMBSTONE, F.lit(False)).unionByName(tombstones, allowMissingColumns=True)
-    if _has_table(spark, path):
-        existing = spark.read.parquet(path).join(keys.select(partition_col).distinct(), partition_col, "left_semi")
+    stored = read_table_if_present(spark, path)
+    if stored is not None:
+        existing = stored.join(keys.select(partition_col).distinct(), partition_col, "left_semi")
         kept = existing.join(keys.select(*key_cols).distinct(), key_cols, "left_anti")
         merged = kept.unionByName(fresh, allowMissingColumns=True)
     else:
@@ -64,6 +54,7 @@ def replace_rows(spark: SparkSession, path: str, new_rows: DataFrame, replaced_k
 
 def read_rows(spark: SparkSession, path: str, columns: list[str], schema: str) -> DataFrame:
     """The live rows of a table written by ``replace_rows``; empty if none yet."""
-    if not _has_table(spark, path):
+    stored = read_table_if_present(spark, path)
+    if stored is None:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).filter(~F.col(TOMBSTONE)).select(*columns)
+    return stored.filter(~F.col(TOMBSTONE)).select(*columns)
