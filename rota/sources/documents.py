@@ -38,6 +38,8 @@ PROBLEM_TYPE = T.StructType([
 ])
 PROBLEMS_TYPE = T.ArrayType(PROBLEM_TYPE)
 
+K_COLUMNS = ["team_id", "period"]
+
 ERROR = "error"
 WARNING = "warning"
 
@@ -401,17 +403,27 @@ def validate_schedules(roster_docs: DataFrame, duty_roles: DataFrame) -> DataFra
             .dropDuplicates(["doc_path", "received_at", "field", "problem"]))
 
 
-def _ranked_valid(roster_docs: DataFrame) -> DataFrame:
-    """Valid deliveries ranked within their team and month, newest first."""
-    valid = (check_deliveries(roster_docs)
-             .filter(F.col("is_valid") & F.col("period").isNotNull())
-             .select("team_id", "period", "doc_path", "received_at", "body"))
-    order = Window.partitionBy("team_id", "period").orderBy(F.desc("received_at"), F.desc("doc_path"))
-    whole = Window.partitionBy("team_id", "period")
-    return (valid
-            .withColumn("rank", F.row_number().over(order))
-            .withColumn("revision", F.dense_rank().over(order))
-            .withColumn("deliveries", F.max("revision").over(whole).cast("bigint")))
+def _valid_deliveries(roster_docs: DataFrame) -> DataFrame:
+    return (check_deliveries(roster_docs)
+            .filter(F.col("is_valid") & F.col("period").isNotNull())
+            .select("team_id", "period", "doc_path", "received_at", "body"))
+
+
+def _current(roster_docs: DataFrame, with_body: bool) -> DataFrame:
+    """Per team and month: the latest valid delivery and the count of
+    distinct valid deliveries.
+
+    One aggregate with partial aggregation, so Spark collapses rows
+    map-side before the shuffle: ``max_by`` keeps one delivery per month and
+    map task, and the set of (doc_path, received_at) keys drops exact copies
+    as it grows. The set is bounded by a month's distinct revisions, so any
+    number of copies of one delivery never reaches a single task.
+    """
+    valid = _valid_deliveries(roster_docs)
+    fields = ["doc_path", "received_at", "body"] if with_body else ["doc_path", "received_at"]
+    return valid.groupBy(*K_COLUMNS).agg(
+        F.max_by(F.struct(*fields), F.struct("received_at", "doc_path")).alias("w"),
+        F.size(F.collect_set(F.struct("doc_path", "received_at"))).cast("bigint").alias("deliveries"))
 
 
 def current_revisions(roster_docs: DataFrame) -> DataFrame:
@@ -419,17 +431,17 @@ def current_revisions(roster_docs: DataFrame) -> DataFrame:
 
     Ties on arrival time go to the greater path; ``deliveries`` counts
     distinct valid (doc_path, received_at) pairs of that month, so exact
-    repeats count once. One shuffle, keyed by (team_id, period).
+    repeats count once.
     """
-    return (_ranked_valid(roster_docs).filter(F.col("rank") == 1)
-            .select("team_id", "period", "doc_path", "received_at", "deliveries"))
+    return _current(roster_docs, with_body=False).select(
+        *K_COLUMNS, "w.doc_path", "w.received_at", "deliveries")
 
 
 def current_documents(roster_docs: DataFrame) -> DataFrame:
     """Current revisions with their parsed document in column ``doc``."""
-    return (_ranked_valid(roster_docs).filter(F.col("rank") == 1)
-            .select("team_id", "period", "doc_path", "received_at", "deliveries",
-                    F.from_json("body", DOC_DDL).alias("doc")))
+    return _current(roster_docs, with_body=True).select(
+        *K_COLUMNS, "w.doc_path", "w.received_at", "deliveries",
+        F.from_json("w.body", DOC_DDL).alias("doc"))
 
 
 def valid_revisions(roster_docs: DataFrame) -> DataFrame:
