@@ -185,11 +185,14 @@ def _element_checks(elements: Column, prefix: str, members: list[tuple[str, str]
     def one(f: Column, i: Column) -> Column:
         whole_ok = _is_object_kind(f["k"])
         items = _member_problems(_indexed(prefix, i), f["k"], whole_ok)
+        clean = whole_ok
         for name, kind in members:
             ok = f[f"k_{name}"] == "STRING" if kind == "string" else f[f"int_{name}"]
             items += [F.when(whole_ok, p) for p in _member_problems(
                 _indexed(prefix, i, f".{name}"), f[f"k_{name}"], ok)]
-        return _array(items)
+            clean = clean & _member_ok(f[f"k_{name}"], ok)
+        # Problem structs are only built for an element that fails a check.
+        return F.when(clean, F.array().cast(PROBLEMS_TYPE)).otherwise(_array(items))
 
     return _or_empty(F.flatten(F.transform(F.transform(elements, facts), one)))
 
@@ -197,45 +200,59 @@ def _element_checks(elements: Column, prefix: str, members: list[tuple[str, str]
 def _parsed_days(days_raw: Column, period: Column) -> Column:
     """Facts of each raw day text, computed once per day.
 
-    The day is read both as a VARIANT (exact kinds, null when a role map
-    repeats a key) and as a string map (presence, raw text, repeated keys).
+    A day is read as a VARIANT, which gives exact kinds. Only when that
+    fails (a role map repeating a key) is it also read as a string map, which
+    keeps repeated keys and the presence and text of each member.
     """
     first = F.zip_with(days_raw, F.array_repeat(period, F.size(days_raw)), lambda d, p: F.struct(
-        d.alias("raw"), F.try_parse_json(d).alias("v"), F.from_json(d, _STRING_MAP).alias("m"),
-        p.alias("period")))
+        d.alias("raw"), F.try_parse_json(d).alias("v"), p.alias("period")))
+    second = F.transform(first, lambda p: F.struct(
+        p["raw"].alias("raw"), p["v"].alias("v"), p["period"].alias("period"),
+        F.when(p["v"].isNull(), F.from_json(p["raw"], _STRING_MAP)).alias("m")))
 
     def facts(day: Column) -> Column:
         v, m = day["v"], day["m"]
         exact = v.isNotNull()
-        roles_raw = m["asignados"]
-        roles = F.from_json(roles_raw, _STRING_MAP)
+        roles_v = _member(v, "asignados")
+        roles = F.when(exact, F.try_variant_get(roles_v, "$", _STRING_MAP)).otherwise(
+            F.from_json(m["asignados"], _STRING_MAP))
         keys = F.map_keys(roles)
 
         def string_kind(name: str) -> Column:
             return F.when(exact, _kind(_member(v, name))).otherwise(
                 _raw_kind(F.map_contains_key(m, F.lit(name)), m[name], F.lit("STRING")))
 
-        roles_kind = _raw_kind(F.map_contains_key(m, F.lit("asignados")), roles_raw, F.when(
-            roles.isNotNull() & _flag(F.ltrim(roles_raw).startswith("{")), F.lit("OBJECT")).otherwise(OTHER_KIND))
-        disp_exact = F.forall(F.try_variant_get(_member(v, "disponibles"), "$", "array<variant>"),
-                              lambda e: _flag(F.schema_of_variant(e) == "STRING"))
-        disp_ok = F.when(exact, _flag(disp_exact)).otherwise(
-            F.from_json(m["disponibles"], "array<string>").isNotNull())
-        disp_kind = _raw_kind(F.map_contains_key(m, F.lit("disponibles")), m["disponibles"],
-                              F.when(disp_ok, F.lit("OK")).otherwise(OTHER_KIND))
-        repeated = F.filter(F.array_distinct(keys), lambda k: F.size(F.filter(keys, lambda x: x == k)) > 1)
+        def text(name: str) -> Column:
+            return F.when(exact, F.try_variant_get(v, f"$.{name}", "string")).otherwise(m[name])
+
+        exact_roles_kind = _kind(roles_v)
+        roles_kind = F.when(exact, F.when(exact_roles_kind.isin(MISSING_KIND, NULL_KIND), exact_roles_kind)
+                            .when(_is_object_kind(exact_roles_kind), F.lit("OBJECT")).otherwise(OTHER_KIND)
+                            ).otherwise(_raw_kind(
+                                F.map_contains_key(m, F.lit("asignados")), m["asignados"],
+                                F.when(roles.isNotNull() & _flag(F.ltrim(m["asignados"]).startswith("{")),
+                                       F.lit("OBJECT")).otherwise(OTHER_KIND)))
+        disp_v = _member(v, "disponibles")
+        disp_exact = F.when(disp_v.isNull() | _flag(F.is_variant_null(disp_v)), F.lit(MISSING_KIND)).otherwise(
+            F.when(_flag(F.forall(F.try_variant_get(disp_v, "$", "array<variant>"),
+                                  lambda e: _flag(F.schema_of_variant(e) == "STRING"))), F.lit("OK"))
+            .otherwise(OTHER_KIND))
+        disp_loose = _raw_kind(F.map_contains_key(m, F.lit("disponibles")), m["disponibles"], F.when(
+            F.from_json(m["disponibles"], "array<string>").isNotNull(), F.lit("OK")).otherwise(OTHER_KIND))
+        repeated = F.when(exact, F.array().cast("array<string>")).otherwise(
+            F.filter(F.array_distinct(keys), lambda k: F.size(F.filter(keys, lambda x: x == k)) > 1))
         return F.struct(
             day["raw"].isNull().alias("is_null"),
-            m.isNotNull().alias("is_obj"),
-            string_kind("tipo").alias("k_tipo"), m["tipo"].alias("tipo"),
-            string_kind("fecha").alias("k_fecha"), m["fecha"].alias("fecha"),
+            (exact & _is_object_kind(_kind(v)) | m.isNotNull()).alias("is_obj"),
+            string_kind("tipo").alias("k_tipo"), text("tipo").alias("tipo"),
+            string_kind("fecha").alias("k_fecha"), text("fecha").alias("fecha"),
             roles_kind.alias("k_roles"),
-            disp_kind.alias("k_disp"),
+            F.when(exact, disp_exact).otherwise(disp_loose).alias("k_disp"),
             repeated.alias("repeated"),
             F.array_distinct(keys).alias("keys"),
             day["period"].alias("period"))
 
-    return F.transform(first, facts)
+    return F.transform(second, facts)
 
 
 def _day_checks(days: Column) -> Column:
@@ -262,7 +279,12 @@ def _day_checks(days: Column) -> Column:
         repeated = F.transform(f["repeated"], lambda k: F.struct(
             F.concat(_indexed("dias", i, ".asignados."), k).alias("field"),
             F.lit("repeated_key").alias("problem"), F.lit(ERROR).alias("severity")))
-        return F.concat(_array(items), _or_empty(F.when(whole_ok & roles_ok, repeated)))
+        dated = f["period"].isNull() | day_in_period(f["period"], f["fecha"]).isNotNull()
+        clean = (whole_ok & tipo_ok & fecha_ok & roles_ok & (f["k_disp"] != OTHER_KIND)
+                 & _flag(f["tipo"].isin(SUNDAY_TYPE, THURSDAY_TYPE)) & _flag(dated) & (F.size(f["repeated"]) == 0))
+        # Problem structs are only built for a day that fails a check.
+        return F.when(clean, F.array().cast(PROBLEMS_TYPE)).otherwise(
+            F.concat(_array(items), _or_empty(F.when(whole_ok & roles_ok, repeated))))
 
     return _or_empty(F.flatten(F.transform(days, one)))
 
