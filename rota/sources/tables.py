@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Columns each input table must provide, with the types the library works in.
 TABLE_COLUMNS: dict[str, list[tuple[str, str]]] = {
@@ -30,18 +29,17 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_schema(name: str) -> str:
+    return ", ".join(f"{c} {t}" for c, t in TABLE_COLUMNS[name])
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table and cast it to the library's column types.
+    """Read one table with its fixed schema.
 
-    Only the declared columns are selected, so Parquet column pruning and
-    filter pushdown reach the scan.
+    The schema is given, not inferred, so no file footer is read to plan the
+    query; Parquet column pruning and filter pushdown still reach the scan.
     """
-    df = spark.read.parquet(table_path(root, name))
-    have = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    # Cast only where the stored type differs: a no-op cast leaves an alias
-    # that keeps Spark from recognising two reads of the same table as one.
-    return df.select(*[F.col(c) if have.get(c) == t else F.col(c).cast(t).alias(c)
-                       for c, t in TABLE_COLUMNS[name]])
+    return spark.read.schema(table_schema(name)).parquet(table_path(root, name))
 
 
 class RosterTables:

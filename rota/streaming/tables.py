@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rota.sources.store import read_table_if_present
-from rota.sources.tables import TABLE_COLUMNS, table_path
+from rota.sources.tables import table_path, table_schema
 
 TOMBSTONE = "_tombstone"
 
@@ -17,8 +17,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     The pattern matches the table whether it is a single Parquet file or a
     folder of files; new files are picked up as they land.
     """
-    schema = ", ".join(f"{c} {t}" for c, t in TABLE_COLUMNS[name])
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(table_schema(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(table_path(root, name) + "*")
