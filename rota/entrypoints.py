@@ -17,6 +17,7 @@ from rota.plans.roster import Roster
 from rota.sources import documents, store
 from rota.sources.tables import RosterTables
 from rota.streaming import jobs as streams
+from rota.session import reliable_checkpoint
 
 ROLE_COLUMNS = ["obs", "cam1", "cam2", "proy1", "proy2"]
 
@@ -397,5 +398,5 @@ def stream_arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
 def swap_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """Per filled slot: whether it ended up swapped and the model's risk score."""
     r = Roster(spark, root, shared=True)
-    features = risk.slot_features(_applied(r), r.services, r.tables.availability_replies).checkpoint()
+    features = reliable_checkpoint(risk.slot_features(_applied(r), r.services, r.tables.availability_replies))
     return risk.swap_risk_model(features)

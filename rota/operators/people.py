@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rota.functions.names import folded_key, match_key
 from rota.operators.flatten import K, SK
+from rota.session import reliable_checkpoint
 
 
 def alias_table(aliases: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def alias_closure(spark: SparkSession, aliases: DataFrame, checkpoint_every: int
             (F.col("in_cycle") | cycle).alias("in_cycle"),
             (F.col("done") | ~advance).alias("done"))
         if step % checkpoint_every == 0:
-            state = state.checkpoint()
+            state = reliable_checkpoint(state)
         if state.filter(~F.col("done")).isEmpty():
             break
     return state.select(

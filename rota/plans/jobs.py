@@ -16,6 +16,7 @@ from rota.operators import availability, export, flatten, quality, render, repla
 from rota.operators.flatten import K, SK
 from rota.plans.roster import Roster
 from rota.sources import documents, store
+from rota.session import reliable_checkpoint
 
 INGESTED_TABLES = ["header", "services", "assignments", "standby", "notes", "declared_load"]
 
@@ -36,7 +37,7 @@ def ingest_roster_docs(spark: SparkSession, roster: Roster, out: str) -> DataFra
                   .join(rejected, ["doc_path", "received_at"], "left_semi"))
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
 
-    current = roster.current_documents.checkpoint()
+    current = reliable_checkpoint(roster.current_documents)
     svc = flatten.services(current)
     grid = flatten.role_grid(svc, t.duty_roles)
     written = {
@@ -96,7 +97,7 @@ def monthly_reports(roster: Roster) -> DataFrame:
 def publish_monthly_reports(spark: SparkSession, roster: Roster, out: str) -> DataFrame:
     """Write each month's page under month=<yyyy-mm>/team_id=<n>/, replacing
     earlier pages of the same months, and list what was written."""
-    pages = monthly_reports(roster).checkpoint()
+    pages = reliable_checkpoint(monthly_reports(roster))
     store.replace_partitions(pages.select(F.col("html").alias("value"), _month_text().alias("month"), "team_id"),
                              out, ["month", "team_id"], fmt="text")
     return pages.select(
@@ -118,7 +119,7 @@ def write_documents(docs: DataFrame, out: str) -> None:
 
 
 def export_schedules(spark: SparkSession, roster: Roster, out: str) -> DataFrame:
-    docs = export_documents(roster).checkpoint()
+    docs = reliable_checkpoint(export_documents(roster))
     write_documents(docs, out)
     return docs
 
@@ -128,7 +129,7 @@ def reissue_swapped_rosters(spark: SparkSession, roster: Roster, out: str) -> Da
     changed, re-export those months, and summarise every current month."""
     t = roster.tables
     candidates = replacements.replacement_candidates(roster.assignments, roster.standby, t.role_restrictions)
-    applied = replacements.apply_replacements(roster.assignments, t.swap_requests, candidates).checkpoint()
+    applied = reliable_checkpoint(replacements.apply_replacements(roster.assignments, t.swap_requests, candidates))
     summary = replacements.reissue_summary(applied, roster.current_revisions)
     changed_months = summary.filter(F.col("changed") > 0).select(*K)
     updated = applied.join(changed_months, K, "left_semi")
@@ -154,6 +155,6 @@ def availability_upsert(spark: SparkSession, replies: DataFrame, path: str) -> D
     """
     fresh = availability.availability_upsert(replies).withColumn("month", F.trunc("service_date", "month"))
     existing = store.read_table_if_present(spark, path)
-    merged = availability.merge_availability(existing, fresh).checkpoint()
+    merged = reliable_checkpoint(availability.merge_availability(existing, fresh))
     store.replace_partitions(merged, path, ["month"])
     return spark.read.parquet(path)

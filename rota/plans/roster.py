@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rota.operators import flatten, rules, workload
 from rota.sources import documents
-from rota.session import ensure_checkpoint_dir
+from rota.session import reliable_checkpoint
 from rota.sources.tables import RosterTables
 
 
@@ -41,8 +41,7 @@ class Roster:
     def current_documents(self) -> DataFrame:
         docs = documents.current_documents(self.tables.roster_docs)
         if self.shared:
-            ensure_checkpoint_dir(self.spark)
-            return docs.checkpoint()
+            return reliable_checkpoint(docs)
         return docs
 
     @cached_property

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that keep results and plans stable: UTC for every date derived
 # from a timestamp, adaptive execution for skewed joins and small shuffles.
@@ -54,6 +54,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Files in that folder outlive a lost executor, unlike cached or locally
+    checkpointed blocks.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A sub-folder of the checkpoint folder for tables a job writes itself."""
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}"

@@ -22,6 +22,7 @@ from rota.operators.flatten import K, SK
 from rota.plans.roster import Roster
 from rota.sources import documents
 from rota.streaming.tables import read_rows, replace_rows, stream_table
+from rota.session import reliable_checkpoint
 
 CURRENT_SCHEMA = "team_id bigint, period date, doc_path string, received_at timestamp, deliveries bigint"
 AVAILABILITY_SCHEMA = ("team_id bigint, person string, service_date date, answered_at timestamp, "
@@ -144,7 +145,8 @@ def stream_violation_feed(spark: SparkSession, root: str, out: str, max_files_pe
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         docs = batch.select(*K, "w.doc_path", "w.received_at", F.lit(1).cast("bigint").alias("deliveries"),
-                            F.from_json("w.body", documents.DOC_DDL).alias("doc")).checkpoint()
+                            F.from_json("w.body", documents.DOC_DDL).alias("doc"))
+        docs = reliable_checkpoint(docs)
         violations = Roster(spark, root, current_documents=docs).violations
         replace_rows(spark, f"{out}/violations", violations, docs.select(*K), K, "period")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rota.sources.store import read_table_if_present
 from rota.sources.tables import table_path, table_schema
+from rota.session import reliable_checkpoint
 
 TOMBSTONE = "_tombstone"
 
@@ -46,7 +47,7 @@ def replace_rows(spark: SparkSession, path: str, new_rows: DataFrame, replaced_k
         merged = kept.unionByName(fresh, allowMissingColumns=True)
     else:
         merged = fresh
-    merged = merged.checkpoint()
+    merged = reliable_checkpoint(merged)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
