@@ -46,8 +46,3 @@ def iso_weekday(date: Column) -> Column:
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
-def months_between_periods(later: Column, earlier: Column) -> Column:
-    """Whole calendar months from ``earlier`` to ``later`` (both first days)."""
-    return ((F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)).cast("int")

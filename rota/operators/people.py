@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rota.functions.names import folded_key, match_key
-from rota.operators.flatten import K, SK
+from rota.operators.flatten import SK
 from rota.session import reliable_checkpoint
 
 

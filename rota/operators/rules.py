@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rota.functions.names import match_key
-from rota.operators.flatten import K, SK
+from rota.operators.flatten import SK
 
 VIOLATION_COLUMNS = [*SK, "service_date", "role", "person", "rule"]
 BLOCKING_DEPARTMENT = "children"
@@ -121,7 +121,3 @@ def rule_violations(*violations: DataFrame) -> DataFrame:
     for v in violations[1:]:
         out = out.unionByName(v.select(*VIOLATION_COLUMNS))
     return out
-
-
-def count_by_month(df: DataFrame, name: str) -> DataFrame:
-    return df.groupBy(*K).agg(F.count(F.lit(1)).alias(name))

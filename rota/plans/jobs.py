@@ -18,9 +18,6 @@ from rota.plans.roster import Roster
 from rota.sources import documents, store
 from rota.session import reliable_checkpoint
 
-INGESTED_TABLES = ["header", "services", "assignments", "standby", "notes", "declared_load"]
-
-
 def _month_text(period: str = "period"):
     return F.date_format(F.col(period), "yyyy-MM")
 

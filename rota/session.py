@@ -62,8 +62,3 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
-
-
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A sub-folder of the checkpoint folder for tables a job writes itself."""
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}"
