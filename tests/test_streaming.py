@@ -62,3 +62,29 @@ def test_arrival_lateness_counts_each_delivery_once(spark, split_root):
         per_day[day] = (d + 1, n + int(late))
     assert got == {(day, d, n) for day, (d, n) in per_day.items()}
     assert sum(r[1] for r in got) == len(docs)
+
+
+@pytest.mark.parametrize("stream, batch, table, order", [
+    ("stream_roster_docs", "current_revisions", "roster_docs", "received_at"),
+    ("stream_availability", "availability_upsert", "availability_replies", "answered_at"),
+])
+def test_stream_resumes_when_more_files_land(spark, data_root, stream, batch, table, order):
+    """Half the files land, the stream runs and stops; the rest land and the
+    stream resumes from its checkpoint. The result is the batch result."""
+    src = os.path.join(data_root, "sf0.001")
+    root = tempfile.mkdtemp(prefix="rota-landing-")
+    for name in TABLE_COLUMNS:
+        if name != table:
+            read_table(spark, src, name).coalesce(1).write.parquet(os.path.join(root, f"{name}.parquet"))
+    rows = read_table(spark, src, table)
+    staged = os.path.join(tempfile.mkdtemp(prefix="rota-staged-"), "parts")
+    rows.repartitionByRange(4, order).write.parquet(staged)
+    parts = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
+    landing = os.path.join(root, f"{table}.parquet")
+    os.makedirs(landing)
+    out = tempfile.mkdtemp(prefix="rota-stream-")
+    for chunk in (parts[:len(parts) // 2], parts[len(parts) // 2:]):
+        for f in chunk:
+            os.link(os.path.join(staged, f), os.path.join(landing, f))
+        result = _rows(getattr(streams, stream)(spark, root, out, max_files_per_trigger=1))
+    assert result == _rows(getattr(E, batch)(spark, root))
