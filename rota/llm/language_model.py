@@ -25,7 +25,8 @@ from rota.session import reliable_checkpoint
 
 END = b" "  # stands for the end of a text; no word holds a blank
 OWN = 15  # frequent words with a class of their own
-CLASSES = 1 + OWN + 32  # the end, the frequent words, and 32 kinds of last bytes
+KINDS = 16  # of last bytes
+CLASSES = 1 + OWN + KINDS
 FEATURES = 5
 ROWS = 1 << 14  # rows of weights
 STEP_TOKENS = 4096
@@ -52,7 +53,7 @@ def history(words: Words, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     size = len(words.hashes) + n
     hashes, classes = np.zeros(size, np.uint64), np.zeros(size, np.int64)
     hashes[at] = words.hashes
-    kinds = 1 + OWN + (mix(words.last.astype(np.uint64) + np.uint64(1)) % np.uint64(32)).astype(np.int64)
+    kinds = 1 + OWN + (mix(words.last.astype(np.uint64) + np.uint64(1)) % np.uint64(KINDS)).astype(np.int64)
     if len(own):
         place = np.minimum(np.searchsorted(own, words.hashes), len(own) - 1)
         kinds = np.where(own[place] == words.hashes, 1 + place, kinds)
@@ -87,7 +88,7 @@ def learn(weights: np.ndarray, squares: np.ndarray, seen: np.ndarray, classes: n
         own, at = classes[i:i + STEP_TOKENS], rows[i:i + STEP_TOKENS]
         gradient = -np.exp(class_logs(weights, at))
         gradient[np.arange(len(own)), own] += 1
-        order = np.argsort(at.ravel(), kind="stable")
+        order = np.argsort(at.ravel().astype(np.uint16), kind="stable")
         flat = at.ravel()[order]
         first = np.flatnonzero(np.concatenate([[True], flat[1:] != flat[:-1]]))
         sums = np.add.reduceat(gradient[order // at.shape[1]], first, axis=0)

@@ -16,7 +16,7 @@ from itertools import chain
 SPACE = "▁"
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
-CHUNK_ENTRIES = 250_000
+CHUNK_ENTRIES = 600_000
 PAIR_ENTRIES = 500_000
 MEMO_CHUNK_CHARS = 64
 
