@@ -171,7 +171,7 @@ def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def staffing_audit(spark: SparkSession, root: str) -> DataFrame:
     """Audit counts per current month, written to a table partitioned by period."""
-    return jobs.staffing_audit(spark, Roster(spark, root, shared=True), store.output_dir(spark, root, "staffing_audit"))
+    return jobs.staffing_audit(spark, Roster(spark, root, shared=True), store.output_dir(spark, "staffing_audit"))
 
 
 # --- replacements --------------------------------------------------------------------
@@ -208,15 +208,15 @@ def swap_outcomes_by_person(spark: SparkSession, root: str) -> DataFrame:
 
 def reissue_swapped_rosters(spark: SparkSession, root: str) -> DataFrame:
     """Swap outcomes per month; writes updated assignments and documents."""
-    return jobs.reissue_swapped_rosters(spark, Roster(spark, root, shared=True), store.output_dir(spark, root, "reissued"))
+    return jobs.reissue_swapped_rosters(spark, Roster(spark, root, shared=True), store.output_dir(spark, "reissued"))
 
 
 # --- availability --------------------------------------------------------------------
 
 def availability_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Current availability per team, name and date, merged into a versioned table."""
+    """Current availability per team, name and date, merged into a table."""
     t = RosterTables(spark, root)
-    table = jobs.availability_upsert(spark, t.availability_replies, store.output_dir(spark, root, "availability"))
+    table = jobs.availability_upsert(spark, t.availability_replies, store.output_dir(spark, "availability"))
     return table.select("team_id", "person", "service_date", "answered_at", "reply_id", "replies")
 
 
@@ -353,44 +353,44 @@ def report_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_monthly_reports(spark: SparkSession, root: str) -> DataFrame:
     """Pages written per month; returns their paths and sizes."""
-    return jobs.publish_monthly_reports(spark, Roster(spark, root, shared=True), store.output_dir(spark, root, "reports"))
+    return jobs.publish_monthly_reports(spark, Roster(spark, root, shared=True), store.output_dir(spark, "reports"))
 
 
 def export_schedules(spark: SparkSession, root: str) -> DataFrame:
     """Month documents rebuilt from the flat tables; also written per team and month."""
-    return jobs.export_schedules(spark, Roster(spark, root, shared=True), store.output_dir(spark, root, "documents"))
+    return jobs.export_schedules(spark, Roster(spark, root, shared=True), store.output_dir(spark, "documents"))
 
 
 def ingest_roster_docs(spark: SparkSession, root: str) -> DataFrame:
     """Per current month, the rows written to each flat table."""
-    return jobs.ingest_roster_docs(spark, Roster(spark, root), store.output_dir(spark, root, "ingested"))
+    return jobs.ingest_roster_docs(spark, Roster(spark, root), store.output_dir(spark, "ingested"))
 
 
 # --- streams -------------------------------------------------------------------------
 
 def stream_roster_docs(spark: SparkSession, root: str) -> DataFrame:
     """Current revision per team and month, kept by a stream over deliveries."""
-    return streams.stream_roster_docs(spark, root, store.output_dir(spark, root, "streams/roster_docs"))
+    return streams.stream_roster_docs(spark, root, store.output_dir(spark, "streams/roster_docs"))
 
 
 def stream_availability(spark: SparkSession, root: str) -> DataFrame:
     """Current availability per team, name and date, kept by a stream over replies."""
-    return streams.stream_availability(spark, root, store.output_dir(spark, root, "streams/availability"))
+    return streams.stream_availability(spark, root, store.output_dir(spark, "streams/availability"))
 
 
 def stream_swap_status(spark: SparkSession, root: str) -> DataFrame:
     """Slot holders and swap outcomes, kept by a stream over swap requests."""
-    return streams.stream_swap_status(spark, root, store.output_dir(spark, root, "streams/swaps"))
+    return streams.stream_swap_status(spark, root, store.output_dir(spark, "streams/swaps"))
 
 
 def stream_violation_feed(spark: SparkSession, root: str) -> DataFrame:
     """Rule violations of current revisions, kept by a stream over deliveries."""
-    return streams.stream_violation_feed(spark, root, store.output_dir(spark, root, "streams/violations"))
+    return streams.stream_violation_feed(spark, root, store.output_dir(spark, "streams/violations"))
 
 
 def stream_arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
     """Deliveries per arrival day and how many were late, kept by a stream."""
-    return streams.stream_arrival_lateness(spark, root, store.output_dir(spark, root, "streams/lateness"))
+    return streams.stream_arrival_lateness(spark, root, store.output_dir(spark, "streams/lateness"))
 
 
 # --- swap risk -----------------------------------------------------------------------

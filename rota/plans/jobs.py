@@ -28,11 +28,7 @@ def ingest_roster_docs(spark: SparkSession, roster: Roster, out: str) -> DataFra
     per month the rows written to each table.
     """
     t = roster.tables
-    checked = documents.check_deliveries(t.roster_docs)
-    rejected = checked.filter(~F.col("is_valid")).select("doc_path", "received_at").distinct()
-    quarantine = (documents.validate_schedules(t.roster_docs, t.duty_roles)
-                  .join(rejected, ["doc_path", "received_at"], "left_semi"))
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    store.write_table(documents.rejected_deliveries(t.roster_docs), f"{out}/quarantine", "received_on")
 
     current = reliable_checkpoint(roster.current_documents)
     svc = flatten.services(current)
@@ -46,13 +42,12 @@ def ingest_roster_docs(spark: SparkSession, roster: Roster, out: str) -> DataFra
         "declared_load": flatten.explode_declared_load(current),
     }
     for name, df in written.items():
-        store.replace_partitions(df, f"{out}/{name}", ["period"])
+        store.write_table(df, f"{out}/{name}", "period")
 
     counts = current.select(*K, "doc_path", "received_at")
     for name, column in [("services", "services"), ("assignments", "filled"), ("standby", "standby"),
                          ("notes", "notes"), ("declared_load", "load_rows")]:
-        back = (spark.read.parquet(f"{out}/{name}").withColumn("period", F.col("period").cast("date"))
-                .groupBy(*K).agg(F.count(F.lit(1)).alias(column)))
+        back = (store.read_table(spark, f"{out}/{name}").groupBy(*K).agg(F.count(F.lit(1)).alias(column)))
         counts = counts.join(back, K, "left")
     return counts.select(*K, "doc_path", "received_at",
                          *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
@@ -78,10 +73,8 @@ def staffing_audit(spark: SparkSession, roster: Roster, out: str) -> DataFrame:
     """Count every kind of finding per current month and write the audit
     table partitioned by period."""
     audit = quality.staffing_audit(roster.current_revisions, staffing_audit_parts(roster))
-    store.replace_partitions(audit, out, ["period"])
-    back = spark.read.parquet(out).withColumn("period", F.col("period").cast("date"))
-    return back.join(roster.current_revisions.select(*K), K, "left_semi").select(
-        *K, *quality.AUDIT_COUNTS)
+    store.write_table(audit, out, "period")
+    return store.read_table(spark, out).select(*K, *quality.AUDIT_COUNTS)
 
 
 def monthly_reports(roster: Roster) -> DataFrame:
@@ -130,7 +123,7 @@ def reissue_swapped_rosters(spark: SparkSession, roster: Roster, out: str) -> Da
     summary = replacements.reissue_summary(applied, roster.current_revisions)
     changed_months = summary.filter(F.col("changed") > 0).select(*K)
     updated = applied.join(changed_months, K, "left_semi")
-    store.replace_partitions(updated, f"{out}/assignments", ["period"])
+    store.write_table(updated, f"{out}/assignments", "period")
     new_grid = (roster.grid.drop("person")
                 .join(updated.select(*SK, "role", "person"), [*SK, "role"], "left")
                 .join(changed_months, K, "left_semi"))
@@ -147,11 +140,10 @@ def availability_upsert(spark: SparkSession, replies: DataFrame, path: str) -> D
 
     The table is partitioned by service month. Rows recomputed from the
     replies replace stored rows of the same (team, name, date); other stored
-    rows stay. The merge is checkpointed before the partitions it read are
-    overwritten, and rerunning on the same input writes the same table.
+    rows stay. Only months that the replies name are written anew.
     """
     fresh = availability.availability_upsert(replies).withColumn("month", F.trunc("service_date", "month"))
-    existing = store.read_table_if_present(spark, path)
-    merged = reliable_checkpoint(availability.merge_availability(existing, fresh))
-    store.replace_partitions(merged, path, ["month"])
-    return spark.read.parquet(path)
+    months = store.part_names(replies.select(F.trunc("service_date", "month").alias("month")), "month")
+    existing = store.read_table(spark, path, months)
+    store.write_table(availability.merge_availability(existing, fresh), path, "month", months)
+    return store.read_table(spark, path)

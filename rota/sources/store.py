@@ -1,53 +1,92 @@
-"""Writing tables so that a rerun, or a restart after a stop, converges.
+"""Tables that a stopped or repeated write cannot damage.
 
-Tables are plain Parquet or text, partitioned, and written with ``dynamic``
-partition overwrite: only the partitions present in the new data are
-replaced, so a rerun on the same input writes the same partitions again and
-duplicates nothing. A merge that reads partitions it will overwrite is
-checkpointed first (reliable checkpoint in ``spark.checkpoint.dir``).
+A write never touches the files that readers use. It puts the new partitions
+in a folder of their own and then names them in a new manifest, a small file
+that appears under its number in one step. Until then, readers see the table
+as it was. Superseded folders stay until someone clears them away.
 """
 
 from __future__ import annotations
 
-import hashlib
+import json
+import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rota.session import ensure_checkpoint_dir
 
+PART = "_part"
+NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
-# Bumped whenever the layout of written tables changes, so a new version
-# never resumes from files or stream checkpoints written by an older one.
-LAYOUT_VERSION = 3
 
+def output_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's output, under the shared checkpoint folder.
 
-def output_dir(spark: SparkSession, source_root: str, name: str) -> str:
-    """A stable folder for a job's output, under the shared checkpoint folder.
-
-    Keyed by the input folder, so reruns on the same input land in the same
-    place and different inputs never collide.
+    What a run returns then depends on its input alone. Jobs that build on
+    earlier runs are given a lasting folder by their caller.
     """
-    tag = hashlib.sha1(source_root.encode("utf-8")).hexdigest()[:12]
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/rota-output-v{LAYOUT_VERSION}/{tag}/{name}"
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/rota-output/{uuid.uuid4()}/{name}"
 
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
-    """Write ``df`` replacing only the partitions it contains."""
+    """Write files for people to read, replacing only the partitions in ``df``."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).format(fmt).save(path))
 
 
-def read_table_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The partitioned table at ``path``, or None before its first write."""
-    fs, jpath, _ = _fs(spark, path)
-    if not fs.exists(jpath):
-        return None
-    if not any(s.isDirectory() and "=" in s.getPath().getName() for s in fs.listStatus(jpath)):
+def part_names(df: DataFrame, partition_col: str) -> set[str]:
+    """Names of the partitions of ``df``: as many as there are months, say."""
+    rows = df.select(F.col(partition_col).cast("string").alias("p")).distinct().collect()
+    return {f"{PART}={NULL_PART if r.p is None else r.p}" for r in rows}
+
+
+def write_table(df: DataFrame, path: str, partition_col: str, replaced: Iterable[str] | None = None) -> None:
+    """Make ``df`` the table at ``path``, or only the partitions in ``replaced`` and those in ``df``.
+
+    A replaced partition without rows in ``df`` is gone afterwards. ``df`` may
+    read the table itself. One writer at a time; of two, the later one fails.
+    """
+    spark = df.sparkSession
+    number, manifest = _manifest(spark, path)
+    folder = f"{path}/data-{uuid.uuid4()}"
+    df.withColumn(PART, F.col(partition_col).cast("string")).write.partitionBy(PART).parquet(folder)
+    fs, jpath = _fs(spark, folder)
+    kept = {} if replaced is None else {p: d for p, d in manifest.get("parts", {}).items() if p not in set(replaced)}
+    new = {s.getPath().getName(): folder.removeprefix(f"{path}/") for s in fs.listStatus(jpath) if s.isDirectory()}
+    text = json.dumps({"schema": df.schema.jsonValue(), "parts": kept | new})
+    draft, final = (_fs(spark, p)[1] for p in (f"{folder}/_manifest", f"{path}/manifests/{number + 1:08d}.json"))
+    out = fs.create(draft)
+    out.write(bytearray(text.encode()))
+    out.close()
+    fs.mkdirs(final.getParent())
+    if fs.exists(final) or not fs.rename(draft, final):
+        raise RuntimeError(f"{path} was changed by another writer meanwhile")
+
+
+def read_table(spark: SparkSession, path: str, parts: Iterable[str] | None = None) -> DataFrame | None:
+    """The table at ``path``, or only some of its partitions; None before its first write."""
+    number, manifest = _manifest(spark, path)
+    if not number:
         return None
-    return spark.read.parquet(path)
+    schema = T.StructType.fromJson(manifest["schema"])
+    wanted = [f"{path}/{d}/{p}" for p, d in manifest["parts"].items() if parts is None or p in set(parts)]
+    return spark.read.schema(schema).parquet(*wanted) if wanted else spark.createDataFrame([], schema)
+
+
+def _manifest(spark: SparkSession, path: str) -> tuple[int, dict]:
+    """The number and content of the newest manifest; 0 if there is none."""
+    fs, jpath = _fs(spark, f"{path}/manifests")
+    names = sorted(s.getPath().getName() for s in fs.listStatus(jpath)) if fs.exists(jpath) else []
+    names = [n for n in names if n.endswith(".json")]
+    if not names:
+        return 0, {}
+    row = spark.read.text(f"{path}/manifests/{names[-1]}", wholetext=True).first()
+    return int(names[-1][:-5]), json.loads(row.value)
 
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath

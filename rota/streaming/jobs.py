@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rota.functions.calendar import utc_date
+from rota.functions.names import match_key
 from rota.operators import replacements
 from rota.operators.flatten import K, SK
 from rota.plans.roster import Roster
 from rota.sources import documents
+from rota.sources.store import write_table
 from rota.streaming.tables import read_rows, replace_rows, stream_table
 from rota.session import reliable_checkpoint
 
@@ -78,7 +80,7 @@ def stream_availability(spark: SparkSession, root: str, out: str, max_files_per_
                         ) -> DataFrame:
     """Keep the current availability per team, name and date as replies arrive."""
     replies = stream_table(spark, root, "availability_replies", max_files_per_trigger)
-    keyed = replies.withColumn("name_key", F.lower(F.regexp_replace("person", r"^\s+|\s+$", "")))
+    keyed = replies.withColumn("name_key", match_key(F.col("person")))
     latest = keyed.groupBy("team_id", "name_key", "service_date").agg(
         F.max_by(F.struct("person", "answered_at", "reply_id"), F.struct("answered_at", "reply_id")).alias("w"),
         F.count(F.lit(1)).alias("replies"))
@@ -101,15 +103,14 @@ def stream_swap_status(spark: SparkSession, root: str, out: str, max_files_per_t
     outcomes of the services its requests touch (a candidate may be claimed
     by two slots of one service) and replaces them.
     """
-    roster = Roster(spark, root)
+    roster = Roster(spark, root, shared=True)
     slots = roster.assignments
     candidates = replacements.replacement_candidates(slots, roster.standby, roster.tables.role_restrictions)
     outcome_path, swaps_path = f"{out}/slots", f"{out}/latest_swaps"
     swap_cols = ["swap_id", "team_id", "service_date", "role", "from_person", "to_person"]
-    if read_rows(spark, outcome_path, ["team_id"], "team_id bigint").isEmpty():
-        no_swaps = spark.createDataFrame([], SWAP_SCHEMA)
-        initial = replacements.apply_replacements(slots, no_swaps, candidates)
-        replace_rows(spark, outcome_path, initial, initial, [*SK, "role"], "period")
+    # Rosters may have new revisions since the last run: start from them and the swaps known so far.
+    known = read_rows(spark, swaps_path, swap_cols, SWAP_SCHEMA)
+    write_table(replacements.apply_replacements(slots, known, candidates), outcome_path, "period")
 
     requests = stream_table(spark, root, "swap_requests", max_files_per_trigger)
     latest = requests.groupBy("team_id", "service_date", "role").agg(

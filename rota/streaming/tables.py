@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rota.sources.store import read_table_if_present
+from rota.sources.store import part_names, read_table, write_table
 from rota.sources.tables import table_path, table_schema
 from rota.session import reliable_checkpoint
 
-TOMBSTONE = "_tombstone"
-
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one input table as a file stream with its fixed schema.
@@ -28,33 +25,22 @@ def replace_rows(spark: SparkSession, path: str, new_rows: DataFrame, replaced_k
                  key_cols: list[str], partition_col: str) -> None:
     """Replace every row of ``replaced_keys`` in the table at ``path``.
 
-    Only the partitions holding a replaced key are read and rewritten
-    (dynamic partition overwrite). Each replaced key also gets a tombstone
-    row, so a key whose rows all disappear still rewrites its partition;
-    readers drop tombstones (``read_rows``). Replaying the same update gives
-    the same table, which makes a micro-batch safe to run twice. The merged
-    rows are checkpointed before the overwrite, so the partitions being
-    replaced are no longer read while they are written.
+    Only the partitions holding a replaced key are read and written anew, in
+    one step (``write_table``). Replaying the same update gives the same
+    table, which makes a micro-batch safe to run twice.
     """
-    columns = list(dict.fromkeys([*key_cols, partition_col]))
-    keys = replaced_keys.select(*columns).distinct()
-    tombstones = keys.select(*columns, F.lit(True).alias(TOMBSTONE))
-    fresh = new_rows.withColumn(TOMBSTONE, F.lit(False)).unionByName(tombstones, allowMissingColumns=True)
-    stored = read_table_if_present(spark, path)
+    same = replaced_keys is new_rows
+    new_rows = reliable_checkpoint(new_rows)
+    keys = new_rows if same else reliable_checkpoint(replaced_keys.select(*dict.fromkeys([*key_cols, partition_col])))
+    touched = part_names(keys, partition_col)
+    stored = read_table(spark, path, touched)
     if stored is not None:
-        existing = stored.join(keys.select(partition_col).distinct(), partition_col, "left_semi")
-        kept = existing.join(keys.select(*key_cols).distinct(), key_cols, "left_anti")
-        merged = kept.unionByName(fresh, allowMissingColumns=True)
-    else:
-        merged = fresh
-    merged = reliable_checkpoint(merged)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+        kept = stored.join(keys.select(*key_cols).distinct(), key_cols, "left_anti")
+        new_rows = kept.unionByName(new_rows)
+    write_table(new_rows, path, partition_col, touched)
 
 
 def read_rows(spark: SparkSession, path: str, columns: list[str], schema: str) -> DataFrame:
-    """The live rows of a table written by ``replace_rows``; empty if none yet."""
-    stored = read_table_if_present(spark, path)
-    if stored is None:
-        return spark.createDataFrame([], schema)
-    return stored.filter(~F.col(TOMBSTONE)).select(*columns)
+    """The rows of a table written by ``replace_rows``; empty if none yet."""
+    stored = read_table(spark, path)
+    return spark.createDataFrame([], schema) if stored is None else stored.select(*columns)
