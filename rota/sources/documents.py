@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rota.functions.calendar import MONTH_NAMES, day_in_period, period_of
+from rota.functions.calendar import MONTH_NAMES, day_in_period, period_of, utc_date
 
 # The month document, as delivered. Role maps keep every key as written.
 DOC_DDL = (
@@ -300,18 +300,6 @@ def _day_role_keys(days: Column) -> Column:
     return F.coalesce(F.flatten(F.transform(days, one)), F.array().cast("array<struct<i:int,role:string>>"))
 
 
-def _spread(roster_docs: DataFrame) -> DataFrame:
-    """Spread deliveries over the cluster's cores when the input arrives in
-    fewer partitions than that (a few large files); checks cost CPU per row.
-    Inputs that already have enough splits are left as they are."""
-    if roster_docs.isStreaming:
-        return roster_docs
-    cores = roster_docs.sparkSession.sparkContext.defaultParallelism
-    if roster_docs.rdd.getNumPartitions() < cores:
-        return roster_docs.repartition(cores)
-    return roster_docs
-
-
 _BASE = ["doc_path", "team_id", "received_at", "body"]
 _STAGES: dict[int, list[list[Column]]] = {}
 
@@ -325,16 +313,25 @@ def _check_stages() -> list[list[Column]]:
     base = _BASE
     keys, raw = F.col("_keys"), F.col("_top")
 
+    whole = F.col("_whole")
+
     def top_kind(name: str, ok: Column) -> Column:
+        # A string that holds JSON reads like the JSON itself in a string map, but not in a VARIANT.
+        ok = ok & ~_flag(F.schema_of_variant(_member(whole, name)) == "STRING")
         return _raw_kind(F.array_contains(keys, name), raw[name],
                          F.when(_flag(ok), F.lit("OK")).otherwise(OTHER_KIND))
 
     starts = lambda name, ch: _flag(F.ltrim(raw[name]).startswith(ch))
-    top = [*base, F.json_object_keys("body").alias("_keys"), F.from_json("body", _STRING_MAP).alias("_top")]
+    # In brackets, text after the document or a second one no longer passes unnoticed.
+    alone = F.size(F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<string>")) == 1
+    top = [*base, F.when(alone, F.json_object_keys("body")).alias("_keys"), F.from_json("body", _STRING_MAP).alias("_top"),
+           F.try_parse_json("body").alias("_whole")]
     parts = [
         *base, "_keys",
         F.try_parse_json(raw["meta"]).alias("_meta"),
-        F.from_json(raw["dias"], "array<string>").alias("_days_raw"),
+        F.coalesce(F.transform(F.try_variant_get(whole, "$.dias", "array<variant>"),
+                               lambda d: F.when(~F.is_variant_null(d), F.to_json(d))),
+                   F.from_json(raw["dias"], "array<string>")).alias("_days_raw"),
         F.try_variant_get(F.try_parse_json(raw["notas"]), "$", "array<variant>").alias("_notes"),
         F.try_variant_get(F.try_parse_json(raw["turnos_por_persona"]), "$", "array<variant>").alias("_loads"),
         top_kind("meta", starts("meta", "{") & F.try_parse_json(raw["meta"]).isNotNull()).alias("_k_meta"),
@@ -391,13 +388,13 @@ def check_deliveries(roster_docs: DataFrame) -> DataFrame:
     ``validate_schedules`` makes from ``role_keys`` (each well-formed day's
     distinct role-map keys); ``period`` is the first day of the document's
     month, null when meta cannot name it.
-    Runs row by row; nothing is shuffled except to spread a few large splits.
+    Runs row by row; nothing is shuffled.
     """
     context = id(roster_docs.sparkSession.sparkContext._jsc)
     if context not in _STAGES:
         _STAGES.clear()
         _STAGES[context] = _check_stages()
-    df = _spread(roster_docs)
+    df = roster_docs
     for stage in _STAGES[context]:
         df = df.select(*stage)
     return df
@@ -425,6 +422,16 @@ def validate_schedules(roster_docs: DataFrame, duty_roles: DataFrame) -> DataFra
             .dropDuplicates(["doc_path", "received_at", "field", "problem"]))
 
 
+def rejected_deliveries(roster_docs: DataFrame) -> DataFrame:
+    """Rejected deliveries with their text and problems, for someone to correct.
+
+    Exact repeats are kept once; ``received_on`` is the day of arrival.
+    """
+    return (check_deliveries(roster_docs).filter(~F.col("is_valid"))
+            .select("doc_path", "team_id", "received_at", "body", "problems", utc_date(F.col("received_at")).alias("received_on"))
+            .dropDuplicates(["doc_path", "received_at"]))
+
+
 def _valid_deliveries(roster_docs: DataFrame) -> DataFrame:
     return (check_deliveries(roster_docs)
             .filter(F.col("is_valid") & F.col("period").isNotNull())
