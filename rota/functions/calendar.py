@@ -32,7 +32,7 @@ def day_in_period(period: Column, day_text: Column) -> Column:
     that month; anything else (``00``, ``32``, ``31`` in June, letters) gives
     null instead of an error.
     """
-    digits = day_text.rlike(r"^[0-9]{1,2}$")
+    digits = day_text.rlike(r"\A[0-9]{1,2}\z")
     day = F.when(digits, day_text.cast("int"))
     ok = day.isNotNull() & (day >= 1) & (day <= F.dayofmonth(F.last_day(period)))
     return F.when(ok, F.date_add(period, day - 1))

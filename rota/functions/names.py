@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 def trimmed(name: Column) -> Column:
     """``name`` without surrounding white space of any kind."""
-    return F.regexp_replace(name, r"^\s+|\s+$", "")
+    return F.regexp_replace(name, r"(?U)^\s+|\s+$", "")
 
 
 def match_key(name: Column) -> Column:

@@ -16,6 +16,8 @@ from rota.functions.names import match_key
 from rota.operators.flatten import K, SK
 from rota.operators.rules import BLOCKING_DEPARTMENT, keyed
 
+REPLY_SALTS = 32  # keys over which one month's replies are spread
+
 
 def availability_upsert(replies: DataFrame) -> DataFrame:
     """One current row per team, name and date: the latest reply wins.
@@ -72,9 +74,15 @@ def availability_coverage(services: DataFrame, grid: DataFrame, replies: DataFra
 
 
 def reply_after_publication(replies: DataFrame, current: DataFrame) -> DataFrame:
-    """Replies answered after their month's current roster was received."""
-    r = replies.withColumn("period", F.trunc("service_date", "month"))
-    joined = r.join(current.select(*K, F.col("received_at").alias("doc_received_at")), K)
+    """Replies answered after their month's current roster was received.
+
+    One team may send a large share of all replies, so each month's replies
+    are spread over ``REPLY_SALTS`` keys and its one revision is repeated.
+    """
+    r = replies.withColumns({"period": F.trunc("service_date", "month"), "salt": F.pmod("reply_id", F.lit(REPLY_SALTS)).cast("int")})
+    revisions = current.select(*K, F.col("received_at").alias("doc_received_at"),
+                               F.explode(F.sequence(F.lit(0), F.lit(REPLY_SALTS - 1))).alias("salt"))
+    joined = r.join(revisions, [*K, "salt"])
     return joined.filter(F.col("answered_at") > F.col("doc_received_at")).select(
         "reply_id", "team_id", "period", "person", "service_date", "answered_at", "doc_received_at")
 

@@ -67,7 +67,9 @@ def service_streaks(services: DataFrame, assignments: DataFrame) -> DataFrame:
     best = runs.groupBy("team_id", "person").agg(
         F.max_by(F.struct("length", "start", "end"),
                  F.struct(F.col("length"), -F.col("first_idx"))).alias("b"))
-    return best.select("team_id", "person", F.col("b.length").cast("bigint").alias("longest_streak"),
+    # People whose services all have impossible dates have no run.
+    best = assignments.select("team_id", "person").distinct().join(best, ["team_id", "person"], "left")
+    return best.select("team_id", "person", F.coalesce("b.length", F.lit(0)).cast("bigint").alias("longest_streak"),
                        F.col("b.start").alias("streak_start"), F.col("b.end").alias("streak_end"))
 
 
