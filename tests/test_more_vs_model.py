@@ -136,8 +136,8 @@ def test_service_streaks(case):
                 run = [it]
         expected.add((t, p, len(best), best[0][1], best[-1][1]))
     people = {(t, p) for t, pe, pos, r, d, p in case["flat"]["assignments"]}
-    assert {r for r in got(case, "service_streaks") if (r[0], r[1]) in served} == expected
-    assert {(r[0], r[1]) for r in got(case, "service_streaks")} <= people
+    undated = {(t, p, 0, None, None) for t, p in people if (t, p) not in served}
+    assert set(got(case, "service_streaks")) == expected | undated
 
 
 def test_standby_pool(case):

@@ -10,6 +10,7 @@ from rota import entrypoints as E
 from rota.operators import render
 from rota.plans import jobs
 from rota.plans.roster import Roster
+from rota.sources import store
 
 
 @pytest.fixture(scope="module")
@@ -24,11 +25,11 @@ def test_cards_mark_open_slots_and_escape_names(spark, root):
     for s in r.grid.collect():
         html = cards[(s.team_id, s.period, s.service_pos)]
         if s.person is None:
-            assert '<div class="role-name">—</div>' in html
+            assert "<dd data-open>—</dd>" in html
         else:
             escaped = (s.person.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;")
                        .replace('"', "&quot;").replace("'", "&#x27;"))
-            assert f'<div class="role-name">{escaped}</div>' in html
+            assert f"<dd>{escaped}</dd>" in html
 
 
 def test_fill_template_never_expands_placeholders_found_in_data(spark):
@@ -63,7 +64,7 @@ def test_publish_and_ingest_rerun_write_the_same(spark, root):
     once = sorted(tuple(r) for r in jobs.ingest_roster_docs(spark, Roster(spark, root), ingest_out).collect())
     twice = sorted(tuple(r) for r in jobs.ingest_roster_docs(spark, Roster(spark, root), ingest_out).collect())
     assert once == twice
-    assert spark.read.parquet(f"{ingest_out}/assignments").count() == sum(r[5] for r in once)
+    assert store.read_table(spark, f"{ingest_out}/assignments").count() == sum(r[5] for r in once)
 
 
 def test_swap_risk_scores_every_filled_slot_and_is_calibrated_on_later_months(spark, data_root):
