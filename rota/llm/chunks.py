@@ -17,6 +17,9 @@ from collections.abc import Callable
 CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 OTHER_SPACE = re.compile(r"[^\S \n]")
 
+# Letters, digits and signs that all versions of Unicode class alike.
+PLAIN = re.compile("[\n -~\u00a1-\u024f]*")
+
 MEMO_ENTRIES = 300_000
 MEMO_CHUNK_CHARS = 64
 
@@ -32,6 +35,30 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+def byte_level_encoder(tokenizer) -> Callable[[list[str]], list[list[int]]]:
+    """Encodes like `tokenizer`, a byte-level BPE whose ids rise in the order of its merges, but faster.
+
+    Plain chunks go through tiktoken with the same vocabulary; chunks with
+    other characters or what may be a special token go through `tokenizer`.
+    """
+    import tiktoken
+
+    # The vocabulary writes printable Latin-1 bytes as themselves and the others from U+0100 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte_of = {chr(b): b for b in printable}
+    byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
+    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in tokenizer.get_vocab().items() if token not in special}
+    pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    fast = tiktoken.Encoding("chunks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(chunks: list[str]) -> list[list[int]]:
+        return [fast.encode_ordinary(c) if PLAIN.fullmatch(c) and not any(s in c for s in special)
+                else tokenizer.encode(c, add_special_tokens=False).ids for c in chunks]
+
+    return encode
+
+
 class ChunkMemo:
     """Maps chunks of text to what `encode` makes of each, a list at a time.
 

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rota.llm.chunks import ChunkMemo, load_tokenizer
+from rota.llm.chunks import ChunkMemo, byte_level_encoder, load_tokenizer
 
 PIECES_DDL = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
               "sequence_id long, offset long")
@@ -87,6 +87,8 @@ def pack(lengths: list[int], window: int) -> Iterator[tuple[int, int, int, int,
 def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 1024, end_id: int = 0) -> DataFrame:
     """One row per piece of each row of `docs`; `end_id` closes every document.
 
+    The tokenizers file holds a byte-level BPE.
+
     Null texts count as empty and consist of the end id alone. Repeated rows
     are packed as separate documents. Sequence ids are unique over all tasks.
     Other columns are ignored.
@@ -94,9 +96,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 1024, end
     end = array("I", [end_id]).tobytes()
 
     def run(batches):
-        tokenizer = load_tokenizer(tokenizer_path)
-        memo = ChunkMemo(lambda chunks: [array("I", e.ids).tobytes()
-                                         for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
+        encode = byte_level_encoder(load_tokenizer(tokenizer_path))
+        memo = ChunkMemo(lambda chunks: [array("I", ids).tobytes() for ids in encode(chunks)])
         base = TaskContext.get().partitionId() << 40
         docs_here: list = []
 
