@@ -20,7 +20,7 @@ OTHER_SPACE = re.compile(r"[^\S \n]")
 # Letters, digits and signs that all versions of Unicode class alike.
 PLAIN = re.compile("[\n -~\u00a1-\u024f]*")
 
-MEMO_ENTRIES = 300_000
+MEMO_ENTRIES = 600_000
 MEMO_CHUNK_CHARS = 64
 
 
