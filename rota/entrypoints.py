@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rota.operators import (availability, flatten, history, people, quality, render, replacements, revisions, risk,
-                            workload)
+from rota.operators import (availability, flatten, history, people, planning, quality, render, replacements,
+                            revisions, risk, workload)
 from rota.plans import jobs
 from rota.plans.roster import Roster
 from rota.sources import documents, store
@@ -36,6 +36,11 @@ def current_revisions(spark: SparkSession, root: str) -> DataFrame:
     return Roster(spark, root).current_revisions
 
 
+def rejected_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected documents with text, reasons and when a valid one followed; also kept as a table."""
+    return jobs.rejected_deliveries(spark, RosterTables(spark, root).roster_docs, store.output_dir(spark, "quarantine"))
+
+
 # --- flattened tables ------------------------------------------------------------
 
 def schedule_header(spark: SparkSession, root: str) -> DataFrame:
@@ -211,6 +216,42 @@ def reissue_swapped_rosters(spark: SparkSession, root: str) -> DataFrame:
     return jobs.reissue_swapped_rosters(spark, Roster(spark, root, shared=True), store.output_dir(spark, "reissued"))
 
 
+def swap_chains_report(spark: SparkSession, root: str) -> DataFrame:
+    """Swaps whose replacement handed on a slot later that month: unstable slots."""
+    t = RosterTables(spark, root)
+    return replacements.swap_chains(t.swap_requests, t.swap_followups)
+
+
+def volunteer_agendas(spark: SparkSession, root: str) -> DataFrame:
+    """Each volunteer's dates, times and roles of a month after swaps, ready to send."""
+    r = Roster(spark, root, shared=True)
+    slots = people.with_known_names(_applied(r), r.tables.name_aliases)
+    return people.volunteer_agendas(slots, r.services, r.tables.duty_roles)
+
+
+# --- planning ------------------------------------------------------------------------
+
+def role_coverage_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Services for which too few people offered before the month began, to recruit in time."""
+    t = RosterTables(spark, root)
+    return planning.role_coverage_forecast(t.availability_replies, t.duty_roles)
+
+
+def availability_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each person is to offer each service of the team's latest month."""
+    return planning.availability_forecast(RosterTables(spark, root).availability_replies)
+
+
+def draft_rosters(spark: SparkSession, root: str) -> DataFrame:
+    """Rosters drafted from the survey and the staffing rules; also written by month."""
+    return jobs.draft_rosters(spark, RosterTables(spark, root), store.output_dir(spark, "drafts"))
+
+
+def repair_rosters(spark: SparkSession, root: str) -> DataFrame:
+    """Open and rule-breaking slots with a helper from the day's standby list."""
+    return jobs.repair_rosters(spark, Roster(spark, root, shared=True), store.output_dir(spark, "repaired"))
+
+
 # --- availability --------------------------------------------------------------------
 
 def availability_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -261,6 +302,13 @@ def service_streaks(spark: SparkSession, root: str) -> DataFrame:
     return history.service_streaks(r.services, r.assignments)
 
 
+def standby_fatigue(spark: SparkSession, root: str) -> DataFrame:
+    """Each person's longest wait on standby without a slot, to find people being overlooked."""
+    r = Roster(spark, root, shared=True)
+    known = lambda df: people.with_known_names(df, r.tables.name_aliases)
+    return history.standby_fatigue(r.services, known(r.standby), known(r.assignments))
+
+
 def standby_vs_assigned(spark: SparkSession, root: str) -> DataFrame:
     r = Roster(spark, root, shared=True)
     return history.standby_vs_assigned(r.standby, r.assignments)

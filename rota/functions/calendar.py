@@ -43,6 +43,11 @@ def iso_weekday(date: Column) -> Column:
     return (F.weekday(date) + 1).cast("int")
 
 
+def meeting_days(period: Column) -> Column:
+    """All Sundays and Thursdays of the month that begins on ``period``."""
+    return F.filter(F.sequence(period, F.last_day(period)), lambda d: F.dayofweek(d).isin(1, 5))
+
+
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

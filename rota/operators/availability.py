@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rota.functions.calendar import utc_date
 from rota.functions.names import match_key
 from rota.operators.flatten import K, SK
-from rota.operators.rules import BLOCKING_DEPARTMENT, keyed
+from rota.operators.rules import BLOCKING_DEPARTMENT, keyed, not_away
 
 REPLY_SALTS = 32  # keys over which one month's replies are spread
 
@@ -102,13 +102,9 @@ def standby_pool(services: DataFrame, assignments: DataFrame, replies: DataFrame
     assigned = keyed(assignments).select(*SK, "name_key").distinct()
     blocked = (keyed(commitments).filter(F.col("department") == BLOCKING_DEPARTMENT)
                .select("team_id", "name_key", "service_date").distinct())
-    leave = (keyed(absences).filter(F.col("from_date") <= F.col("to_date"))
-             .select("team_id", F.col("name_key").alias("_l_key"), "from_date", "to_date").distinct().alias("l"))
     free = (pool.join(assigned, [*SK, "name_key"], "left_anti")
-            .join(blocked, ["team_id", "name_key", "service_date"], "left_anti").alias("p"))
-    away = [F.col("p.team_id") == F.col("l.team_id"), F.col("p.name_key") == F.col("l._l_key"),
-            F.col("p.service_date").between(F.col("l.from_date"), F.col("l.to_date"))]
-    kept = free.join(leave, away, "left_anti")
+            .join(blocked, ["team_id", "name_key", "service_date"], "left_anti"))
+    kept = not_away(free, absences)
     order = Window.partitionBy(*SK).orderBy("person")
     return kept.select(*SK, (F.row_number().over(order) - 1).cast("int").alias("standby_pos"), "person")
 

@@ -81,10 +81,13 @@ def classify_services(svc: DataFrame) -> DataFrame:
                       F.when(sunday, SUNDAY_NAME).otherwise(THURSDAY_NAME).alias("day_name"))
 
 
+def start_time() -> Column:
+    """The time that a service's month declares for its kind of day."""
+    return F.when(is_sunday(F.col("day_type")), F.col("sunday_time")).otherwise(F.col("thursday_time"))
+
+
 def service_times(svc: DataFrame) -> DataFrame:
-    sunday = is_sunday(F.col("day_type"))
-    return svc.select(*SK, sunday.alias("is_sunday"),
-                      F.when(sunday, F.col("sunday_time")).otherwise(F.col("thursday_time")).alias("start_time"))
+    return svc.select(*SK, is_sunday(F.col("day_type")).alias("is_sunday"), start_time().alias("start_time"))
 
 
 def schedule_header(current_docs: DataFrame) -> DataFrame:
@@ -159,6 +162,23 @@ def explode_declared_load(current_docs: DataFrame) -> DataFrame:
         F.coalesce(F.col("row.estilo"), F.lit("")).alias("band"))
 
 
+def _holders() -> Column:
+    """Everyone who holds a catalogue role in a document, once per slot."""
+    return F.flatten(F.transform(F.coalesce(F.col("doc.dias"), F.array()), lambda d: F.filter(
+        F.transform(F.col("catalogue"), lambda r: holder(d["asignados"], r["role"])),
+        lambda p: p.isNotNull())))
+
+
+def row_counts(docs: DataFrame, duty_roles: DataFrame) -> DataFrame:
+    """``docs`` with the number of rows that each document gives to every flat table."""
+    size = lambda items: F.coalesce(F.size(items), F.lit(0)).cast("bigint")
+    standby = F.aggregate(F.coalesce(F.col("doc.dias"), F.array()), F.lit(0).cast("bigint"),
+                          lambda n, d: n + F.greatest(size(d["disponibles"]), F.lit(0)))
+    return docs.crossJoin(F.broadcast(role_catalogue(duty_roles))).withColumns({
+        "services": size(F.col("doc.dias")), "filled": size(_holders()), "standby": standby,
+        "notes": size(F.col("doc.notas")), "load_rows": size(F.col("doc.turnos_por_persona"))}).drop("catalogue")
+
+
 def schedule_stats(current_docs: DataFrame, duty_roles: DataFrame) -> DataFrame:
     """Recount the header totals from each month's own document.
 
@@ -167,10 +187,7 @@ def schedule_stats(current_docs: DataFrame, duty_roles: DataFrame) -> DataFrame:
     slots. Computed inside each month's row, so nothing is shuffled.
     """
     docs = current_docs.crossJoin(F.broadcast(role_catalogue(duty_roles)))
-    days = F.coalesce(F.col("doc.dias"), F.array())
-    holders = F.flatten(F.transform(days, lambda d: F.filter(
-        F.transform(F.col("catalogue"), lambda r: holder(d["asignados"], r["role"])),
-        lambda p: p.isNotNull())))
+    days, holders = F.coalesce(F.col("doc.dias"), F.array()), _holders()
     n_services = F.size(days)
     return docs.select(
         *K,

@@ -46,33 +46,51 @@ def role_experience(assignments: DataFrame) -> DataFrame:
         F.max("service_date").alias("last_date"))
 
 
-def service_streaks(services: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Each person's longest run of consecutive team services served.
+def _longest_runs(services: DataFrame, present: DataFrame) -> DataFrame:
+    """Each person's longest run of consecutive team services in ``present``, the earliest of equal ones.
 
     Services are numbered per team in date order (the window holds one row
     per service of the team, bounded by its calendar); a run is a gap-free
-    stretch of numbers in the person's served services.
+    stretch of numbers in the person's services.
     """
     numbered = services.filter(F.col("service_date").isNotNull()).select(
         *SK, "service_date",
         F.row_number().over(Window.partitionBy("team_id").orderBy("service_date", "period", "service_pos"))
         .alias("idx"))
-    served = assignments.select(*SK, "person").distinct().join(numbered, SK)
+    served = present.select(*SK, "person").distinct().join(numbered, SK)
     island = F.col("idx") - F.row_number().over(Window.partitionBy("team_id", "person").orderBy("idx"))
     runs = served.withColumn("island", island).groupBy("team_id", "person", "island").agg(
         F.count(F.lit(1)).alias("length"),
         F.min_by("service_date", "idx").alias("start"),
         F.max_by("service_date", "idx").alias("end"),
         F.min("idx").alias("first_idx"))
-    best = runs.groupBy("team_id", "person").agg(
+    return runs.groupBy("team_id", "person").agg(
         F.max_by(F.struct("length", "start", "end"),
                  F.struct(F.col("length"), -F.col("first_idx"))).alias("b"))
+
+
+def service_streaks(services: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Each person's longest run of consecutive team services served."""
+    best = _longest_runs(services, assignments)
     # People whose services all have impossible dates have no run.
     best = assignments.select("team_id", "person").distinct().join(best, ["team_id", "person"], "left")
     return best.select("team_id", "person", F.coalesce("b.length", F.lit(0)).cast("bigint").alias("longest_streak"),
                        F.col("b.start").alias("streak_start"), F.col("b.end").alias("streak_end"))
 
 
+def standby_fatigue(services: DataFrame, standby: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Each person's longest run of consecutive team services on standby without a slot.
+
+    Names are compared as they are; resolve aliases first. Services without a
+    date take no part in runs, but a slot held in one counts as assigned.
+    """
+    waited = standby.select(*SK, "person").distinct().join(assignments, [*SK, "person"], "left_anti")
+    ever = assignments.select("team_id", "person").distinct().withColumn("held", F.lit(True))
+    return _longest_runs(services, waited).join(ever, ["team_id", "person"], "left").select(
+        "team_id", "person", F.col("b.length").alias("longest_wait"), F.col("b.start").alias("wait_start"),
+        F.col("b.end").alias("wait_end"), F.coalesce("held", F.lit(False)).alias("ever_assigned"))
+
+
 def standby_vs_assigned(standby: DataFrame, assignments: DataFrame) -> DataFrame:
     """Per person: standby entries, shifts, and services on standby only."""
     stood = standby.groupBy(*SK, "person").agg(F.count(F.lit(1)).alias("entries"))

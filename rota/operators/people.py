@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rota.functions.names import folded_key, match_key
-from rota.operators.flatten import SK
+from rota.operators.flatten import SK, start_time
 from rota.session import reliable_checkpoint
 
 
@@ -20,6 +20,28 @@ def alias_table(aliases: DataFrame) -> DataFrame:
             .groupBy("team_id", "alias_key").agg(F.min("person").alias("target")))
 
 
+def with_known_names(df: DataFrame, aliases: DataFrame) -> DataFrame:
+    """``df`` with each ``person`` replaced by the name that an alias row gives for it."""
+    known = df.withColumn("alias_key", match_key(F.col("person"))).join(
+        alias_table(aliases), ["team_id", "alias_key"], "left")
+    return known.withColumn("person", F.coalesce("target", "person")).select(df.columns)
+
+
+def volunteer_agendas(slots: DataFrame, services: DataFrame, duty_roles: DataFrame) -> DataFrame:
+    """Each person's duties of a month in order, as text: date, start time and role.
+
+    A service without a usable date shows its day as typed, after the dated ones.
+    """
+    when = services.select(*SK, "day_text", start_time().alias("start_time"))
+    day = F.coalesce(F.date_format("service_date", "yyyy-MM-dd"), "day_text")
+    duty = F.struct(F.col("service_date").isNull(), "service_date", "service_pos", "role_pos",
+                    F.concat_ws(" ", day, "start_time", "label").alias("text"))
+    return (slots.join(when, SK).join(duty_roles.select("role", "role_pos", "label"), "role")
+            .groupBy("team_id", "period", "person")
+            .agg(F.array_sort(F.collect_list(duty)).alias("d"))
+            .select("team_id", "period", "person", F.col("d.text").alias("duties"), F.size("d").cast("bigint").alias("shifts")))
+
+
 def resolve_people(assignments: DataFrame, aliases: DataFrame) -> DataFrame:
     """Slots with the name as typed (raw_person) and the person it denotes."""
     keyed = assignments.withColumn("alias_key", match_key(F.col("person")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rota.functions.calendar import day_in_period
+from rota.functions.calendar import day_in_period, meeting_days
 from rota.operators.flatten import K, SK
 
 MISSING = "missing"
@@ -48,9 +48,7 @@ def calendar_gaps(current_docs: DataFrame, services: DataFrame) -> DataFrame:
     dates = F.filter(
         F.transform(F.coalesce(F.col("doc.dias"), F.array()), lambda d: day_in_period(F.col("period"), d["fecha"])),
         lambda x: x.isNotNull())
-    month = F.sequence(F.col("period"), F.last_day(F.col("period")))
-    missing_days = F.filter(month, lambda x: F.dayofweek(x).isin(_SUNDAY, _THURSDAY))
-    missing = current_docs.select(*K, dates.alias("dates"), missing_days.alias("cal")).select(
+    missing = current_docs.select(*K, dates.alias("dates"), meeting_days(F.col("period")).alias("cal")).select(
         *K, F.explode(F.array_except("cal", "dates")).alias("d")).select(
         *K, F.lit(None).cast("int").alias("service_pos"),
         F.lpad(F.dayofmonth("d").cast("string"), 2, "0").alias("day_text"), F.lit(MISSING).alias("problem"))

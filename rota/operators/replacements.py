@@ -21,7 +21,7 @@ REJECTED = "rejected"
 NO_SWAP = "none"
 
 
-def _not_restricted(pairs: DataFrame, restrictions: DataFrame, name_key: str) -> DataFrame:
+def not_restricted(pairs: DataFrame, restrictions: DataFrame, name_key: str) -> DataFrame:
     """Drop pairs whose ``name_key`` is restricted for ``role`` on ``service_date``."""
     r = keyed(restrictions).select("team_id", F.col("name_key").alias("_r_key"), F.col("role").alias("_r_role"),
                                    "valid_until").distinct().alias("r")
@@ -45,7 +45,7 @@ def replacement_candidates(assignments: DataFrame, standby: DataFrame, restricti
     """
     slots = keyed(assignments)
     pairs = slots.join(_standby_keyed(standby), SK).filter(F.col("cand_key") != F.col("name_key"))
-    allowed = _not_restricted(pairs, restrictions, "cand_key")
+    allowed = not_restricted(pairs, restrictions, "cand_key")
     return allowed.select(*SK, "role", "person", "candidate", "standby_pos")
 
 
@@ -58,7 +58,7 @@ def open_slot_candidates(open_slots: DataFrame, assignments: DataFrame, standby:
     """
     pairs = open_slots.join(_standby_keyed(standby), SK)
     holders = keyed(assignments).select(*SK, F.col("name_key").alias("cand_key")).distinct()
-    free = _not_restricted(pairs, restrictions, "cand_key").join(holders, [*SK, "cand_key"], "left_anti")
+    free = not_restricted(pairs, restrictions, "cand_key").join(holders, [*SK, "cand_key"], "left_anti")
     return free.select(*SK, "role", "candidate", "standby_pos")
 
 
@@ -135,3 +135,25 @@ def reissue_summary(applied: DataFrame, current: DataFrame) -> DataFrame:
     return (current.select(*K).join(per_month, K, "left")
             .select(*K, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                           for c in ("changed", "filled_after", "people_after")]))
+
+
+def swap_chains(swaps: DataFrame, followups: DataFrame) -> DataFrame:
+    """Swaps whose replacement handed on a slot later in the same month.
+
+    Hand-overs are all reports of either table, accepted or not. They are
+    reduced to the last report per person and slot before the join, which is
+    enough to tell whether one is later and counts repeated reports once.
+    """
+    report = ["team_id", "service_date", "role", "from_person", "requested_at"]
+    month = F.trunc("service_date", "month")
+    left = (keyed(swaps.select(*report).unionByName(followups.select(*report)), "from_person")
+            .groupBy("team_id", month.alias("month"), "name_key", F.col("service_date").alias("left_date"),
+                     F.col("role").alias("left_role"))
+            .agg(F.max("requested_at").alias("left_at")))
+    later = (F.col("left_date") > F.col("service_date")) | (
+        (F.col("left_date") == F.col("service_date")) & (F.col("left_at") > F.col("requested_at")))
+    same = (F.col("left_date") == F.col("service_date")) & (F.col("left_role") == F.col("role"))
+    return (keyed(swaps, "to_person").withColumn("month", month)
+            .join(left, ["team_id", "month", "name_key"]).filter(later)
+            .groupBy("swap_id", "team_id", "service_date", "role", "to_person")
+            .agg(F.count(F.lit(1)).alias("slots_left"), F.some(same).alias("same_slot")))

@@ -85,6 +85,30 @@ def absence_conflicts(assignments: DataFrame, absences: DataFrame) -> DataFrame:
     return _violations(a.join(leave, cond, "left_semi"), AWAY)
 
 
+def not_away(people: DataFrame, absences: DataFrame) -> DataFrame:
+    """Rows of ``people`` (team_id, name_key, service_date) outside their own leave periods."""
+    p = people.alias("p")
+    leave = (keyed(absences).filter(F.col("from_date") <= F.col("to_date"))
+             .select("team_id", "name_key", "from_date", "to_date").distinct().alias("l"))
+    return p.join(leave, [F.col("p.team_id") == F.col("l.team_id"), F.col("p.name_key") == F.col("l.name_key"),
+                          F.col("p.service_date").between(F.col("l.from_date"), F.col("l.to_date"))], "left_anti")
+
+
+def free_people(people: DataFrame, commitments: DataFrame, confirm_rules: DataFrame, absences: DataFrame,
+                blocking: str = BLOCKING_DEPARTMENT) -> DataFrame:
+    """Rows of ``people`` (team_id, name_key, service_date) free to serve that day in some role.
+
+    Leaves out people on leave, booked by the blocking department, or booked
+    by a department that their shifts must be checked against.
+    """
+    day = ["team_id", "name_key", "service_date"]
+    booked = keyed(commitments).select(*day, "department").distinct()
+    to_check = keyed(confirm_rules).select("team_id", "name_key", "department").distinct()
+    busy = booked.filter(F.col("department") == blocking).select(*day).unionByName(
+        booked.join(to_check, ["team_id", "name_key", "department"], "left_semi").select(*day))
+    return not_away(people.join(busy, day, "left_anti"), absences)
+
+
 def double_bookings(assignments: DataFrame) -> DataFrame:
     """Every slot of a person (exact name) holding two or more in one service."""
     per_service = Window.partitionBy(*SK, "person")

@@ -12,31 +12,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rota.operators import availability, export, flatten, quality, render, replacements, rules
+from rota.operators import availability, export, flatten, planning, quality, render, replacements, rules
 from rota.operators.flatten import K, SK
 from rota.plans.roster import Roster
-from rota.sources import documents, store
+from rota.sources import documents, files, store
 from rota.session import reliable_checkpoint
+from rota.sources.tables import RosterTables
+
+ROW_COUNTS = ["services", "filled", "standby", "notes", "load_rows"]
+
 
 def _month_text(period: str = "period"):
     return F.date_format(F.col(period), "yyyy-MM")
 
 
-def ingest_roster_docs(spark: SparkSession, roster: Roster, out: str) -> DataFrame:
-    """Validate every delivery, quarantine rejected ones, write the current
-    revision of each month as flat tables partitioned by period, and report
-    per month the rows written to each table.
-    """
-    t = roster.tables
-    store.write_table(documents.rejected_deliveries(t.roster_docs), f"{out}/quarantine", "received_on")
-
-    current = reliable_checkpoint(roster.current_documents)
+def _write_flat_tables(current: DataFrame, duty_roles: DataFrame, out: str) -> None:
+    """Write the flat tables of ``current`` documents, each partitioned by period."""
     svc = flatten.services(current)
-    grid = flatten.role_grid(svc, t.duty_roles)
     written = {
         "header": flatten.schedule_header(current),
         "services": svc.select(*SK, "day_type", "day_text", "service_date"),
-        "assignments": flatten.explode_assignments(grid),
+        "assignments": flatten.explode_assignments(flatten.role_grid(svc, duty_roles)),
         "standby": flatten.explode_standby(svc),
         "notes": flatten.explode_notes(current),
         "declared_load": flatten.explode_declared_load(current),
@@ -44,14 +40,48 @@ def ingest_roster_docs(spark: SparkSession, roster: Roster, out: str) -> DataFra
     for name, df in written.items():
         store.write_table(df, f"{out}/{name}", "period")
 
+
+def ingest_roster_docs(spark: SparkSession, roster: Roster, out: str) -> DataFrame:
+    """Validate every delivery, quarantine rejected ones, write the current
+    revision of each month as flat tables partitioned by period, and report
+    per month the rows written to each table.
+    """
+    t = roster.tables
+    rejected_deliveries(spark, t.roster_docs, f"{out}/quarantine")
+    current = reliable_checkpoint(roster.current_documents)
+    _write_flat_tables(current, t.duty_roles, out)
+
     counts = current.select(*K, "doc_path", "received_at")
     for name, column in [("services", "services"), ("assignments", "filled"), ("standby", "standby"),
                          ("notes", "notes"), ("declared_load", "load_rows")]:
         back = (store.read_table(spark, f"{out}/{name}").groupBy(*K).agg(F.count(F.lit(1)).alias(column)))
         counts = counts.join(back, K, "left")
     return counts.select(*K, "doc_path", "received_at",
-                         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                           for c in ("services", "filled", "standby", "notes", "load_rows")])
+                         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ROW_COUNTS])
+
+
+def rejected_deliveries(spark: SparkSession, roster_docs: DataFrame, out: str) -> DataFrame:
+    """Write rejected deliveries with text and reasons to the table at ``out``, by day of arrival."""
+    rejected = documents.rejected_deliveries(documents.check_deliveries(roster_docs))
+    store.write_table(rejected, out, "received_on")
+    return store.read_table(spark, out).drop("received_on")
+
+
+def import_month_files(spark: SparkSession, folder: str, duty_roles: DataFrame, out: str) -> DataFrame:
+    """Load the month files below ``folder`` into flat tables, and report on each file.
+
+    Rejected files are kept with their reasons in ``quarantine``. Of two files
+    naming the same team and month, the tables take the one changed last; the
+    report counts the rows of each.
+    """
+    checked = reliable_checkpoint(documents.check_deliveries(files.read_month_files(spark, folder)))
+    store.write_table(documents.rejected_deliveries(checked), f"{out}/quarantine", "received_on")
+    _write_flat_tables(reliable_checkpoint(documents.latest_documents(checked)), duty_roles, out)
+    parsed = checked.withColumn("doc", F.when(F.col("is_valid"), F.from_json("body", documents.DOC_DDL)))
+    loaded = lambda c: F.when(F.col("is_valid"), F.col(c)).alias(c)
+    return flatten.row_counts(parsed, duty_roles).select(
+        "doc_path", "team_id", F.when(F.col("is_valid"), "loaded").otherwise("rejected").alias("status"),
+        *[loaded(c) for c in ("period", *ROW_COUNTS)])
 
 
 def staffing_audit_parts(roster: Roster) -> dict[str, DataFrame]:
@@ -85,16 +115,13 @@ def monthly_reports(roster: Roster) -> DataFrame:
 
 
 def publish_monthly_reports(spark: SparkSession, roster: Roster, out: str) -> DataFrame:
-    """Write each month's page under month=<yyyy-mm>/team_id=<n>/, replacing
+    """Write each month's page as month=<yyyy-mm>/team_id=<n>.html, replacing
     earlier pages of the same months, and list what was written."""
-    pages = reliable_checkpoint(monthly_reports(roster))
-    store.replace_partitions(pages.select(F.col("html").alias("value"), _month_text().alias("month"), "team_id"),
-                             out, ["month", "team_id"], fmt="text")
-    return pages.select(
-        *K, "title",
-        F.concat(F.lit(out.rstrip("/") + "/month="), _month_text(), F.lit("/team_id="),
-                 F.col("team_id").cast("string")).alias("path"),
-        F.length("html").cast("bigint").alias("chars"))
+    path = F.format_string("month=%s/team_id=%d.html", _month_text(), "team_id")
+    pages = reliable_checkpoint(monthly_reports(roster).withColumn("path", path))
+    files.write_files(pages.select("path", F.col("html").alias("content")), out)
+    return pages.select(*K, "title", F.concat(F.lit(out.rstrip("/") + "/"), "path").alias("path"),
+                        F.length("html").cast("bigint").alias("chars"))
 
 
 def export_documents(roster: Roster, grid: DataFrame | None = None) -> DataFrame:
@@ -103,9 +130,9 @@ def export_documents(roster: Roster, grid: DataFrame | None = None) -> DataFrame
 
 
 def write_documents(docs: DataFrame, out: str) -> None:
-    """One JSON document per team and month under team_id=<n>/month=<yyyy-mm>/."""
-    store.replace_partitions(docs.select(F.col("doc").alias("value"), "team_id", _month_text().alias("month")),
-                             out, ["team_id", "month"], fmt="text")
+    """One JSON document per team and month, as team_id=<n>/<yyyy>-<mm>.json."""
+    path = F.format_string("team_id=%d/%s.json", "team_id", _month_text())
+    files.write_files(docs.select(path.alias("path"), F.col("doc").alias("content")), out)
 
 
 def export_schedules(spark: SparkSession, roster: Roster, out: str) -> DataFrame:
@@ -147,3 +174,22 @@ def availability_upsert(spark: SparkSession, replies: DataFrame, path: str) -> D
     existing = store.read_table(spark, path, months)
     store.write_table(availability.merge_availability(existing, fresh), path, "month", months)
     return store.read_table(spark, path)
+
+
+def draft_rosters(spark: SparkSession, t: RosterTables, out: str) -> DataFrame:
+    """Draft every surveyed month and write the drafts by month, replacing earlier ones."""
+    eligible = reliable_checkpoint(planning.eligible_people(
+        t.availability_replies, t.duty_roles, t.role_restrictions, t.dept_commitments, t.confirm_rules, t.absences))
+    store.write_table(planning.draft_rosters(t.availability_replies, t.duty_roles, eligible), out, "period")
+    return store.read_table(spark, out)
+
+
+def repair_rosters(spark: SparkSession, roster: Roster, out: str) -> DataFrame:
+    """Refill open and rule-breaking slots; write all assignments of the months that change."""
+    t = roster.tables
+    refill = reliable_checkpoint(planning.slots_to_refill(roster.grid, roster.violations))
+    repairs = reliable_checkpoint(planning.repair_rosters(
+        refill, roster.assignments, roster.standby, t.availability_replies, t.role_restrictions,
+        t.dept_commitments, t.confirm_rules, t.absences))
+    store.write_table(planning.repaired_assignments(roster.grid, repairs), out, "period")
+    return repairs

@@ -149,7 +149,7 @@ def _meta_facts(vmeta: Column) -> list[Column]:
 
 def _meta_problems() -> tuple[list[Column], Column]:
     """Problems of meta's members and the period, from ``_meta_facts`` columns."""
-    k = lambda m: F.col(f"_k_{m}")
+    k = lambda m: F.col(f"_k_{m}")
     problems = _member_problems("meta.mes", k("mes"), k("mes") == "STRING")
     problems += _member_problems("meta.anio", k("anio"), F.col("_int_anio"))
     for m in _META_STRINGS:
@@ -321,7 +321,7 @@ def _check_stages() -> list[list[Column]]:
         return _raw_kind(F.array_contains(keys, name), raw[name],
                          F.when(_flag(ok), F.lit("OK")).otherwise(OTHER_KIND))
 
-    starts = lambda name, ch: _flag(F.ltrim(raw[name]).startswith(ch))
+    starts = lambda name, ch: _flag(F.ltrim(raw[name]).startswith(ch))
     # In brackets, text after the document or a second one no longer passes unnoticed.
     alone = F.size(F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<string>")) == 1
     top = [*base, F.when(alone, F.json_object_keys("body")).alias("_keys"), F.from_json("body", _STRING_MAP).alias("_top"),
@@ -341,7 +341,7 @@ def _check_stages() -> list[list[Column]]:
         top_kind("turnos_por_persona", starts("turnos_por_persona", "[")).alias("_k_loads")]
     facts = [F.col("*"), *_meta_facts(F.col("_meta"))]
 
-    ok = lambda c: F.col(c) == "OK"
+    ok = lambda c: F.col(c) == "OK"
     meta_problems, period = _meta_problems()
     top_problems = (_member_problems("meta", F.col("_k_meta"), ok("_k_meta"))
                     + _member_problems("dias", F.col("_k_dias"), ok("_k_dias"))
@@ -422,23 +422,33 @@ def validate_schedules(roster_docs: DataFrame, duty_roles: DataFrame) -> DataFra
             .dropDuplicates(["doc_path", "received_at", "field", "problem"]))
 
 
-def rejected_deliveries(roster_docs: DataFrame) -> DataFrame:
-    """Rejected deliveries with their text and problems, for someone to correct.
+def rejected_deliveries(checked: DataFrame) -> DataFrame:
+    """Rejected deliveries with their text and reasons, for someone to correct.
 
-    Exact repeats are kept once; ``received_on`` is the day of arrival.
+    ``checked`` comes from ``check_deliveries``. ``reasons`` names each field
+    and its problem; ``corrected_at`` is the arrival of the next valid
+    delivery of the same path, null while there is none; ``received_on`` is
+    the day of arrival. Exact repeats are kept once, and texts of valid
+    deliveries are not shuffled.
     """
-    return (check_deliveries(roster_docs).filter(~F.col("is_valid"))
-            .select("doc_path", "team_id", "received_at", "body", "problems", utc_date(F.col("received_at")).alias("received_on"))
-            .dropDuplicates(["doc_path", "received_at"]))
-
-
-def _valid_deliveries(roster_docs: DataFrame) -> DataFrame:
-    return (check_deliveries(roster_docs)
-            .filter(F.col("is_valid") & F.col("period").isNotNull())
+    errors = F.transform(F.filter("problems", lambda p: p["severity"] == ERROR),
+                         lambda p: F.concat_ws(" ", p["field"], p["problem"]))
+    once = checked.select(
+        "doc_path", "received_at", "team_id", F.when(~F.col("is_valid"), F.col("body")).alias("body"),
+        F.array_sort(F.array_distinct(errors)).alias("reasons"), "is_valid").dropDuplicates(["doc_path", "received_at"])
+    later = Window.partitionBy("doc_path").orderBy(F.desc("received_at")).rowsBetween(Window.unboundedPreceding, -1)
+    return (once.withColumn("corrected_at", F.min(F.when(F.col("is_valid"), F.col("received_at"))).over(later))
+            .filter(~F.col("is_valid"))
+            .select("doc_path", "received_at", "team_id", "body", "reasons", "corrected_at",
+                    utc_date(F.col("received_at")).alias("received_on")))
+
+
+def _valid_deliveries(checked: DataFrame) -> DataFrame:
+    return (checked.filter(F.col("is_valid") & F.col("period").isNotNull())
             .select("team_id", "period", "doc_path", "received_at", "body"))
 
 
-def _current(roster_docs: DataFrame, with_body: bool) -> DataFrame:
+def _current(checked: DataFrame, with_body: bool) -> DataFrame:
     """Per team and month: the latest valid delivery and the count of
     distinct valid deliveries.
 
@@ -448,7 +458,7 @@ def _current(roster_docs: DataFrame, with_body: bool) -> DataFrame:
     as it grows. The set is bounded by a month's distinct revisions, so any
     number of copies of one delivery never reaches a single task.
     """
-    valid = _valid_deliveries(roster_docs)
+    valid = _valid_deliveries(checked)
     fields = ["doc_path", "received_at", "body"] if with_body else ["doc_path", "received_at"]
     return valid.groupBy(*K_COLUMNS).agg(
         F.max_by(F.struct(*fields), F.struct("received_at", "doc_path")).alias("w"),
@@ -462,13 +472,18 @@ def current_revisions(roster_docs: DataFrame) -> DataFrame:
     distinct valid (doc_path, received_at) pairs of that month, so exact
     repeats count once.
     """
-    return _current(roster_docs, with_body=False).select(
+    return _current(check_deliveries(roster_docs), with_body=False).select(
         *K_COLUMNS, "w.doc_path", "w.received_at", "deliveries")
 
 
 def current_documents(roster_docs: DataFrame) -> DataFrame:
     """Current revisions with their parsed document in column ``doc``."""
-    return _current(roster_docs, with_body=True).select(
+    return latest_documents(check_deliveries(roster_docs))
+
+
+def latest_documents(checked: DataFrame) -> DataFrame:
+    """``current_documents`` of deliveries that ``check_deliveries`` has checked."""
+    return _current(checked, with_body=True).select(
         *K_COLUMNS, "w.doc_path", "w.received_at", "deliveries",
         F.from_json("w.body", DOC_DDL).alias("doc"))
 
@@ -479,9 +494,7 @@ def valid_revisions(roster_docs: DataFrame) -> DataFrame:
     ``revision_no`` counts from 1 for the oldest delivery of a team and month
     (by received_at, then doc_path); exact repeats are dropped.
     """
-    valid = (check_deliveries(roster_docs)
-             .filter(F.col("is_valid") & F.col("period").isNotNull())
-             .select("team_id", "period", "doc_path", "received_at", "body")
+    valid = (_valid_deliveries(check_deliveries(roster_docs))
              .dropDuplicates(["team_id", "period", "doc_path", "received_at"]))
     order = Window.partitionBy("team_id", "period").orderBy("received_at", "doc_path")
     return valid.select("team_id", "period", "doc_path", "received_at",

@@ -31,12 +31,6 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/rota-output/{uuid.uuid4()}/{name}"
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
-    """Write files for people to read, replacing only the partitions in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).format(fmt).save(path))
-
-
 def part_names(df: DataFrame, partition_col: str) -> set[str]:
     """Names of the partitions of ``df``: as many as there are months, say."""
     rows = df.select(F.col(partition_col).cast("string").alias("p")).distinct().collect()

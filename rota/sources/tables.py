@@ -19,6 +19,8 @@ TABLE_COLUMNS: dict[str, list[tuple[str, str]]] = {
     "absences": [("team_id", "bigint"), ("person", "string"), ("from_date", "date"), ("to_date", "date")],
     "swap_requests": [("swap_id", "bigint"), ("team_id", "bigint"), ("service_date", "date"), ("role", "string"),
                       ("from_person", "string"), ("to_person", "string"), ("requested_at", "timestamp")],
+    "swap_followups": [("followup_id", "bigint"), ("team_id", "bigint"), ("service_date", "date"), ("role", "string"),
+                       ("from_person", "string"), ("to_person", "string"), ("requested_at", "timestamp")],
     "name_aliases": [("team_id", "bigint"), ("alias", "string"), ("person", "string")],
     "availability_replies": [("reply_id", "bigint"), ("team_id", "bigint"), ("person", "string"),
                              ("service_date", "date"), ("answered_at", "timestamp")],
@@ -84,6 +86,10 @@ class RosterTables:
     def swap_requests(self) -> DataFrame:
         return self.table("swap_requests")
 
+    @cached_property
+    def swap_followups(self) -> DataFrame:
+        return self.table("swap_followups")
+
     @cached_property
     def name_aliases(self) -> DataFrame:
         return self.table("name_aliases")

@@ -91,4 +91,4 @@ def test_broken_documents_are_rejected_and_kept(spark, body, problems):
         "received_at", F.to_timestamp(F.lit("2025-02-20")))
     (found,) = documents.check_deliveries(docs).collect()
     assert {(p.field, p.problem) for p in found.problems} == problems
-    assert [r.body for r in documents.rejected_deliveries(docs).collect()] == ([body] if problems else [])
+    assert [r.body for r in documents.rejected_deliveries(documents.check_deliveries(docs)).collect()] == ([body] if problems else [])
