@@ -28,8 +28,9 @@ OWN = 15  # frequent words with a class of their own
 KINDS = 16  # of last bytes
 CLASSES = 1 + OWN + KINDS
 FEATURES = 5
-ROWS = 1 << 14  # rows of weights
+ROWS = 1 << 14  # rows of weights, a power of two
 STEP_TOKENS = 4096
+SHORT_RUN = 8
 ADDED = 0.1  # added to every count
 # Words with at least this share of all tokens are looked up in a dictionary, so it has 500,000 entries at most.
 FREQUENT = 1 / 500_000
@@ -69,33 +70,60 @@ def history(words: Words, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     c = classes.astype(np.uint64)
     known = [np.zeros(size, np.uint64), back(hashes, 1), back(c, 1) * np.uint64(64) + back(c, 2), back(hashes, 2),
              back(c, 3) * np.uint64(64) + back(c, 2)]
-    rows = np.stack([(mix(f * np.uint64(8) + np.uint64(i + 1)) % np.uint64(ROWS)).astype(np.int64) for i, f in enumerate(known)], 1)
+    rows = np.stack([(mix(f * np.uint64(8) + np.uint64(i + 1)) & np.uint64(ROWS - 1)).astype(np.int64) for i, f in enumerate(known)], 1)
     return classes, rows
 
 
-def class_logs(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Logarithms of the chances of all classes, a row for each token."""
-    sums = weights[rows[:, 0]]
+def class_sums(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each token the summed weights of all classes, less the largest of them."""
+    sums = np.take(weights, rows[:, 0], axis=0)
     for i in range(1, rows.shape[1]):
-        sums = sums + weights[rows[:, i]]
+        sums += np.take(weights, rows[:, i], axis=0)
     sums -= sums.max(1, keepdims=True)
-    return sums - np.log(np.exp(sums).sum(1, keepdims=True))
+    return sums
+
+
+def class_logs(weights: np.ndarray, classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The logarithm of the chance of each token's class."""
+    found = np.empty(len(classes), np.float32)
+    for i in range(0, len(classes), STEP_TOKENS):
+        own = classes[i:i + STEP_TOKENS]
+        sums = class_sums(weights, rows[i:i + STEP_TOKENS])
+        found[i:i + STEP_TOKENS] = sums[np.arange(len(own)), own] - np.log(np.exp(sums).sum(1))
+    return found
+
+
+def run_sums(x: np.ndarray, at: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of the rows `at` of `x` over runs that start at `first`; short runs, most of all, are summed side by side."""
+    sums = np.take(x, at[first], axis=0)
+    is_long = sizes > SHORT_RUN
+    for k in range(1, SHORT_RUN):
+        more = np.flatnonzero((sizes > k) & ~is_long)
+        sums[more] += np.take(x, at[first[more] + k], axis=0)
+    if is_long.any():
+        long = sizes[is_long]
+        sums[is_long] = np.add.reduceat(np.take(x, at[np.repeat(is_long, sizes)], axis=0), np.cumsum(long) - long, axis=0)
+    return sums
 
 
 def learn(weights: np.ndarray, squares: np.ndarray, seen: np.ndarray, classes: np.ndarray, rows: np.ndarray, rate: float = 0.15) -> None:
     """One gradient step for each run of tokens; changes the arrays."""
     for i in range(0, len(classes), STEP_TOKENS):
         own, at = classes[i:i + STEP_TOKENS], rows[i:i + STEP_TOKENS]
-        gradient = -np.exp(class_logs(weights, at))
+        gradient = np.exp(class_sums(weights, at))
+        gradient /= -gradient.sum(1, keepdims=True)
         gradient[np.arange(len(own)), own] += 1
-        order = np.argsort(at.ravel().astype(np.uint16), kind="stable")
-        flat = at.ravel()[order]
+        flat = at.ravel().astype(np.uint16)
+        order = np.argsort(flat, kind="stable")
+        flat = flat[order]
         first = np.flatnonzero(np.concatenate([[True], flat[1:] != flat[:-1]]))
-        sums = np.add.reduceat(gradient[order // at.shape[1]], first, axis=0)
-        hit = flat[first]
-        seen[hit] += np.diff(np.append(first, len(flat)))
-        squares[hit] += sums ** 2
-        weights[hit] += rate * sums / np.sqrt(squares[hit] + 1e-6)
+        sizes = np.diff(first, append=len(flat))
+        sums = run_sums(gradient, order // at.shape[1], first, sizes)
+        hit = flat[first].astype(np.int64)
+        seen[hit] += sizes
+        total = np.take(squares, hit, axis=0) + sums ** 2
+        squares[hit] = total
+        weights[hit] += rate * sums / np.sqrt(total + 1e-6)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -194,8 +222,7 @@ def score_texts(docs: DataFrame, learns) -> DataFrame:
             for part in slices(batch, 1):
                 words = hashed_words(part.column(1))
                 classes, rows = history(words, model.own)
-                logs = np.concatenate([class_logs(model.weights, rows[i:i + STEP_TOKENS])[np.arange(len(classes[i:i + STEP_TOKENS])), classes[i:i + STEP_TOKENS]]
-                                       for i in range(0, len(classes), STEP_TOKENS)]) / math.log(10) - share[classes]
+                logs = class_logs(model.weights, classes, rows) / math.log(10) - share[classes]
                 sizes = np.diff(words.bounds) + 1
                 by_model = np.add.reduceat(logs.astype(np.float64), np.concatenate([[0], np.cumsum(sizes)[:-1]]))
                 found = []
