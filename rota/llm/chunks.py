@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
+from functools import lru_cache
 
 CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 OTHER_SPACE = re.compile(r"[^\S \n]")
@@ -24,6 +25,20 @@ MEMO_ENTRIES = 600_000
 MEMO_CHUNK_CHARS = 64
 
 
+@lru_cache(maxsize=1)
+def _made(make: Callable[[str], object], path: str, changed: int):
+    return make(path)
+
+
+def kept_by_worker(make: Callable[[str], object], path: str):
+    """`make(path)`, which a Python worker keeps for its next tasks until the file changes.
+
+    `make` must be a class or function of a module. What tasks have encoded
+    before then stays known too, within the bounds that the encoder sets.
+    """
+    return _made(make, path, os.stat(path).st_mtime_ns)
+
+
 def load_tokenizer(path: str):
     """The tokenizers file at `path`, encoding on the calling thread only."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rota.llm.chunks import kept_by_worker
 from rota.llm.pieces import PieceEncoder
 
 
@@ -15,7 +16,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """doc_id and ids (array of int) for each row; null and empty texts have no ids."""
 
     def run(batches):
-        encoder = PieceEncoder(model_file)
+        encoder = kept_by_worker(PieceEncoder, model_file)
         for batch in batches:
             for part in slices(batch):
                 yield pa.RecordBatch.from_arrays(
@@ -48,7 +49,7 @@ def round_trip_digests(docs: DataFrame, model_file: str) -> DataFrame:
     """
 
     def run(batches):
-        encoder = PieceEncoder(model_file)
+        encoder = kept_by_worker(PieceEncoder, model_file)
         digest = lambda s: hashlib.sha256(s.encode()).hexdigest()
         for batch in batches:
             found = []

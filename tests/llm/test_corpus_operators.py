@@ -2,16 +2,19 @@
 
 import hashlib
 import itertools
+import os
 import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from rota.llm import jobs
+from rota.llm.chunks import kept_by_worker
 from rota.llm.encoding import decode_documents, encode_documents
 from rota.llm.language_model import score_texts
 from rota.llm.licenses import licenses, scan_licenses
@@ -66,6 +69,17 @@ def test_pieces_equal_the_library(texts):
         assert encoder.decode(ids) == encoder.model.decode(ids)
 
 
+def test_encoders_are_kept_until_their_file_changes(tmp_path):
+    file = tmp_path / "words"
+    file.write_text("one")
+    read = lambda path: [Path(path).read_text()]
+    first = kept_by_worker(read, str(file))
+    assert first == ["one"] and kept_by_worker(read, str(file)) is first
+    file.write_text("two")
+    os.utime(file, ns=(1, 1))
+    assert kept_by_worker(read, str(file)) == ["two"]
+
+
 def test_encoded_documents_decode_again(odd, empty, texts):
     path = jobs.tokenizer_file("piece_bpe_32k.model")
     found = {r.doc_id: r.text for r in decode_documents(encode_documents(odd, path), path).collect()}
