@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rota.llm.chunks import ChunkMemo, load_tokenizer
+from rota.llm.chunks import ChunkMemo, kept_by_worker, load_tokenizer
 
 CACHE_DDL = "tokenizer string, digest binary, n_tokens long"
 
@@ -62,7 +62,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
              .join(missing.hint("shuffle_hash"), ["doc_id", "digest"]))
 
     def encode(batches):
-        count = _counter(tokenizer_path)
+        count = kept_by_worker(_counter, tokenizer_path)
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([count(t.as_py()) for t in batch.column(1)], pa.int64())],
