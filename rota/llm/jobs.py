@@ -17,7 +17,7 @@ from rota.llm.language_model import score_texts
 from rota.llm.licenses import scan_licenses
 from rota.llm.near_documents import link_documents
 from rota.llm.near_vectors import link_vectors
-from rota.llm.packing import pack_documents
+from rota.llm.packing import digest_pieces, pack_documents
 from rota.llm.personal_data import KINDS, personal_spans
 from rota.llm.quality import CUT, learn_quality, score_quality
 from rota.llm.token_counts import count_tokens
@@ -104,5 +104,5 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as pieces of training sequences of 1,024 tokens."""
-    return pack_documents(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    """Where each piece of a document stands in training sequences of 1,024 tokens, and a digest of its ids."""
+    return digest_pieces(pack_documents(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json")))

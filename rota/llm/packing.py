@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 
 from rota.llm.chunks import ChunkMemo, byte_level_encoder, load_tokenizer
 
-PIECES_DDL = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
+PIECES_DDL = ("doc_id long, start long, length long, ids array<int>, doc_tokens long, "
               "sequence_id long, offset long")
+DIGESTS_DDL = PIECES_DDL.replace("ids array<int>", "ids_crc32 long")
 
-# Documents packed together in one task. It bounds the memory for open windows.
+# Rests packed together in one task. It bounds the memory for open windows.
 SHARE = 20_000
+BATCH_ROWS = 2_000
 
 
 def place(sizes: list[int], window: int) -> list[list[int]]:
@@ -85,48 +87,73 @@ def pack(lengths: list[int], window: int) -> Iterator[tuple[int, int, int, int,
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 1024, end_id: int = 0) -> DataFrame:
-    """One row per piece of each row of `docs`; `end_id` closes every document.
+    """One row per piece of each row of `docs`, with the piece's token ids; `end_id` closes every document.
 
     The tokenizers file holds a byte-level BPE.
 
     Null texts count as empty and consist of the end id alone. Repeated rows
-    are packed as separate documents. Sequence ids are unique over all tasks.
-    Other columns are ignored.
+    are packed as separate documents. Sequence ids are unique over all tasks,
+    and a sequence is its pieces' ids in the order of `offset`. Other columns
+    are ignored.
     """
-    end = array("I", [end_id]).tobytes()
+    end = array("i", [end_id]).tobytes()
 
     def run(batches):
         encode = byte_level_encoder(load_tokenizer(tokenizer_path))
-        memo = ChunkMemo(lambda chunks: [array("I", ids).tobytes() for ids in encode(chunks)])
-        base = TaskContext.get().partitionId() << 40
-        docs_here: list = []
-
-        def flush():
-            nonlocal base, docs_here
-            rows, last = [], -1
-            for d, start, length, number, offset in pack([n for _, n, _, _ in docs_here], window):
-                doc_id, n, full, rest = docs_here[d]
-                if length == window and start % window == 0:
-                    crc = full[start // window]
-                else:
-                    at = 4 * (start % window)
-                    crc = zlib.crc32(rest[at:at + 4 * length])
-                rows.append((doc_id, start, length, crc, n, base + number, offset))
-                last = max(last, number)
-            base, docs_here = base + last + 1, []
-            for i in range(0, len(rows), 50_000):
-                columns = zip(*rows[i:i + 50_000])
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+        memo = ChunkMemo(lambda chunks: [array("i", ids).tobytes() for ids in encode(chunks)])
+        number = TaskContext.get().partitionId() << 40
+        rows: list = []
+        rests: list = []
+
+        def place_rests():
+            nonlocal number
+            last = -1
+            for d, start, length, window_number, offset in pack([len(ids) // 4 for _, _, ids in rests], window):
+                doc_id, n, ids = rests[d]
+                rows.append((doc_id, n - len(ids) // 4 + start, length, ids[4 * start:4 * (start + length)], n, number + window_number, offset))
+                last = max(last, window_number)
+            number += last + 1
+            rests.clear()
+
+        def written():
+            for i in range(0, len(rows), BATCH_ROWS):
+                columns = dict(zip(names, zip(*rows[i:i + BATCH_ROWS])))
+                ids = pa.Array.from_buffers(pa.int32(), sum(columns["length"]), [None, pa.py_buffer(b"".join(columns["ids"]))])
+                bounds = pa.array(np.cumsum([0, *columns["length"]]), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.ListArray.from_arrays(bounds, ids) if c == "ids" else pa.array(x, pa.int64()) for c, x in columns.items()], names)
+            rows.clear()
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = b"".join(memo.of(text.as_py())) + end
-                whole = len(ids) - len(ids) % (4 * window)
-                full = [zlib.crc32(ids[i:i + 4 * window]) for i in range(0, whole, 4 * window)]
-                docs_here.append((doc_id.as_py(), len(ids) // 4, full, ids[whole:]))
-                if len(docs_here) == SHARE:
-                    yield from flush()
-        yield from flush()
+                n = len(ids) // 4
+                # Full windows are passed on at once; only rests wait for others.
+                for start in range(0, n - window + 1, window):
+                    rows.append((doc_id, start, window, ids[4 * start:4 * (start + window)], n, number, 0))
+                    number += 1
+                if n % window:
+                    rests.append((doc_id, n, ids[4 * (n - n % window):]))
+                if len(rests) == SHARE:
+                    place_rests()
+                if len(rows) >= BATCH_ROWS:
+                    yield from written()
+        place_rests()
+        yield from written()
 
     names = [c.split()[0] for c in PIECES_DDL.split(", ")]
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, PIECES_DDL)
+
+
+def digest_pieces(pieces: DataFrame) -> DataFrame:
+    """`pieces` with the CRC-32 of each piece's ids, as 32-bit little-endian numbers, in place of the ids."""
+    at = pieces.columns.index("ids")
+
+    def run(batches):
+        for batch in batches:
+            ids = batch.column(at)
+            values, bounds = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_pylist()
+            digests = pa.array([zlib.crc32(values[a:b]) for a, b in zip(bounds, bounds[1:])], pa.int64())
+            yield batch.set_column(at, "ids_crc32", digests)
+
+    return pieces.mapInArrow(run, DIGESTS_DDL)

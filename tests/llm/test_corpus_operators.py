@@ -20,7 +20,7 @@ from rota.llm.language_model import score_texts
 from rota.llm.licenses import licenses, scan_licenses
 from rota.llm.near_documents import link_documents
 from rota.llm.near_vectors import link_vectors
-from rota.llm.packing import pack, pack_documents
+from rota.llm.packing import digest_pieces, pack, pack_documents
 from rota.llm.personal_data import mask_personal_data, personal_spans
 from rota.llm.pieces import PieceEncoder
 from rota.llm.quality import keep_good, learn_quality, score_quality
@@ -114,14 +114,17 @@ def test_packing_holds_every_token_once(odd, empty, texts):
     path = jobs.tokenizer_file("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
     pieces, sequences = defaultdict(list), defaultdict(list)
-    for r in pack_documents(odd, path, window=64).collect():
+    packed = pack_documents(odd, path, window=64)
+    digests = {(r.doc_id, r.start): r.ids_crc32 for r in digest_pieces(packed).collect()}
+    for r in packed.collect():
         pieces[r.doc_id].append(r)
         sequences[r.sequence_id].append(r)
     for i, text in enumerate(texts):
         ids, at = tokenizer.encode(text, add_special_tokens=False).ids + [0], 0
         for r in sorted(pieces[i], key=lambda r: r.start):
             assert (r.start, r.doc_tokens) == (at, len(ids))
-            assert r.ids_crc32 == zlib.crc32(np.array(ids[at:at + r.length], "<u4").tobytes())
+            assert r.ids == ids[at:at + r.length]
+            assert digests[i, r.start] == zlib.crc32(np.array(ids[at:at + r.length], "<u4").tobytes())
             at += r.length
         assert at == len(ids)
     short = 0
@@ -337,3 +340,4 @@ def test_pipeline_keeps_clean_documents(spark, sf01):
     digest = lambda t: hashlib.sha256((t or "").encode()).digest()
     texts = Counter(digest(r.text) for r in docs.collect() if r.doc_id in kept)
     assert max(texts.values()) == 1
+    assert all(len(r.ids) == r.length for r in rows)
