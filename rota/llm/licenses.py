@@ -1,7 +1,9 @@
 """Recognise licences by their sentences.
 
-A text is cut into sentences; each is normalised and mapped to the identifier
-of a known licence sentence, if it is one. Rules then name the licence for a
+A text is cut into sentences, which may run over several lines; each is
+normalised and mapped to the identifier of a known licence sentence, if it is
+one. If not, its clauses and then their lines are tried, since titles and
+short notices often stand without a full stop. Rules then name the licence for a
 sequence of identifiers. Rules are tried in order, so the longer and more
 specific ones come first, and a sentence belongs to one licence only.
 """
@@ -16,7 +18,16 @@ from pyspark.sql import functions as F
 
 # Texts without any of these words hold no licence sentence.
 TELLING = re.compile(r"licen[sc]e|permission|redistribut|warrant|public domain|copyright", re.I)
-SENTENCE = re.compile(r"(?:[^.!?;:\n]|[.](?=[0-9A-Za-z])|:(?=\S))+|\n(?=\n)")
+
+# A full stop ends a sentence unless it is part of a number, a name or an abbreviation.
+FULL_STOP = (r"[.](?![0-9A-Za-z])(?!(?<=\b[Vv][.])[\s*#/]*[0-9])"
+             r"(?!(?:(?<=\b[Ii]nc[.])|(?<=\b[Ll]td[.])|(?<=\b[Cc]orp[.])|(?<=\b[Cc]o[.]))[,\s]*[a-z])")
+# Lines of a source file's comment count as blank if they hold its mark alone.
+BLANK_LINE = r"\n[ \t\r]*(?:[*#;]|//)?[ \t\r]*(?=\n)"
+NUMBER = r"\(?(?:[0-9]{1,2}|[a-z])[.)](?=\s)"
+LIST_MARK = rf"(?<![Vv]ersion)\n[ \t*#/]*{NUMBER}|(?<=[:;])\s+(?:[-*\u2022](?=\s)|{NUMBER})"
+# Where sentences end, then clauses, then lines.
+ENDS = [re.compile(f"{FULL_STOP}|{BLANK_LINE}|{LIST_MARK}"), re.compile(r"[!?;]|:(?=\s)"), re.compile(r"\n")]
 
 # Known sentences in normal form: lower case, words and version numbers parted by single blanks.
 SENTENCES = {
@@ -24,7 +35,7 @@ SENTENCES = {
     "mit-named": r"(?:this (?:software|work|project|file) is )?(?:released|licen[sc]ed|distributed|available) under the (?:terms of the )?mit licen[sc]e",
     "grant-software": r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files .*",
     "notice-included": r"the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
-    "isc-grant": r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted.*",
+    "isc-grant": r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted.*",
     "as-is": r"(?:the|this) software is provided as is .*",
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-source": r"(?:1 )?redistributions of source code must retain the above copyright notice.*",
@@ -50,6 +61,7 @@ RULES = [
     (("isc-grant", "as-is"), "ISC"),
     (("gpl-2", "or-later"), "GPL-2.0-or-later"),
     (("gpl-3", "or-later"), "GPL-3.0-or-later"),
+    (("lgpl-3", "or-later"), "LGPL-3.0-or-later"),
     (("gpl-2",), "GPL-2.0"),
     (("gpl-3",), "GPL-3.0"),
     (("lgpl-3",), "LGPL-3.0"),
@@ -67,18 +79,33 @@ def normal(sentence: str) -> str:
     return re.sub(r",(?= |$)|[.](?![0-9])", "", words).strip(" ,.")
 
 
-def identifiers(text: str) -> list[tuple[str, int, int]]:
-    """(identifier, start, end) of the licence sentences of `text`; a Creative Commons one carries its terms."""
+def identify(sentence: str) -> list[str]:
+    """The identifiers of a known sentence; a Creative Commons one carries its terms."""
+    sentence = normal(sentence)
+    for name, pattern in _KNOWN:
+        if hit := pattern.fullmatch(sentence):
+            if name == "cc":
+                return [f"CC-{hit[1].upper().replace(' ', '-')}-{hit[2]}"]
+            # The usual notice allows later versions in the same sentence.
+            return [name, "or-later"] if "gpl" in name and "any later version" in (hit[1] or "") else [name]
+    return []
+
+
+def identifiers(text: str, level: int = 0, start: int = 0, end: int | None = None) -> list[tuple[str, int, int]]:
+    """(identifier, start, end) of the licence sentences of `text` between `start` and `end`."""
+    end = len(text) if end is None else end
+    if level == 0 and not (TELLING.search(text) or "CC" in text):
+        return []
     found = []
-    for m in SENTENCE.finditer(text) if TELLING.search(text) or "CC" in text else ():
-        if len(m[0]) > 2000 or not (TELLING.search(m[0]) or "any later version" in m[0] or "software" in m[0].lower() or "CC0" in m[0]):
-            continue
-        sentence = normal(m[0])
-        for name, pattern in _KNOWN:
-            if hit := pattern.fullmatch(sentence):
-                name = f"CC-{hit[1].upper().replace(' ', '-')}-{hit[2]}" if name == "cc" else name
-                found.append((name, m.start() + len(m[0]) - len(m[0].lstrip()), m.end()))
-                break
+    for first, last in [*((m.start(), m.end()) for m in ENDS[level].finditer(text, start, end)), (end, end)]:
+        part = text[start:first]
+        if TELLING.search(part) or "any later version" in part or "software" in part.lower() or "CC" in part:
+            if names := identify(part):
+                at = start + re.search("[A-Za-z0-9]", part).start()
+                found += [(name, at, start + len(part.rstrip())) for name in names]
+            elif level + 1 < len(ENDS):
+                found += identifiers(text, level + 1, start, first)
+        start = last
     return found
 
 

@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -327,6 +328,48 @@ def test_licences_by_sentences(spark):
     assert found == dict(enumerate([*cases.values(), []]))
 
 
+AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY.'
+BSD = ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+       "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+       "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+       "in the documentation and/or other materials provided with the distribution."]
+NAMES = ("3. Neither the name of Example, Inc. nor the names of its contributors may be used to endorse or promote products derived from "
+         "this software without specific prior written permission.")
+GNU = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by "
+       "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+STANDARD = {
+    "MIT": ['Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the '
+            '"Software"), to deal in the Software without restriction, subject to the following conditions:',
+            "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.", AS_IS],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
+            "the above copyright notice and this permission notice appear in all copies.", AS_IS],
+    "BSD-2-Clause": BSD, "BSD-3-Clause": [*BSD, NAMES],
+    "GPL-2.0-or-later": [GNU.format("", 2)], "GPL-3.0-or-later": [GNU.format("", 3)], "LGPL-3.0-or-later": [GNU.format("Lesser ", 3)],
+    "Apache-2.0": ['Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with "
+                "this file, You can obtain one at http://mozilla.org/MPL/2.0/."],
+}
+
+
+@pytest.mark.parametrize("width", [40, 72, 80, 10_000])
+@pytest.mark.parametrize("name", STANDARD)
+def test_wrapped_licences_are_named(name, width):
+    paragraphs = [textwrap.fill(p, width) for p in STANDARD[name]]
+    text = "Copyright (c) 2020 Example\n\n" + "\n\n".join(paragraphs)
+    comment = "/*\n" + "".join(f" * {line}".rstrip() + "\n" for line in text.split("\n")) + " */\n"
+    for t in (text, text.replace("\n", "\r\n"), comment):
+        assert [f[0] for f in licenses(t)] == [name], t
+    if name.startswith("BSD"):
+        assert [f[0] for f in licenses("\n".join(paragraphs))] == [name]
+        assert [f[0] for f in licenses("\n".join(re.sub("^[0-9][.]", "*", p) for p in paragraphs))] == [name]
+
+
+def test_long_sentences_and_short_lines_are_read():
+    long = STANDARD["MIT"][0][:-1] + ", and so on" * 300 + ":"
+    assert [f[0] for f in licenses("\n\n".join([long, *STANDARD["MIT"][1:]]))] == ["MIT"]
+    assert [f[0] for f in licenses("Some project\nReleased under the MIT License\nNote: licensed under CC BY 4.0")] == ["MIT", "CC-BY-4.0"]
+
+
 def test_pipeline_keeps_clean_documents(spark, sf01):
     import corpus_pipeline
 
