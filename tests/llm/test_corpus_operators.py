@@ -185,6 +185,19 @@ def test_checksums_and_context_add_spans_and_masking_keeps_the_rest(spark):
     assert got[4] == ("é to [email], or [ip]!", 22) and got[5][0] is None and got[6] == ("", 0) and got[3][0] == texts[3]
 
 
+def test_account_numbers_end_before_the_next_word(spark):
+    # Account numbers from public examples of the format, in made-up sentences.
+    numbers = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947",
+               "FR14 2004 1010 0505 0001 3M02 606", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    after = [" BIC: COBADEFF", " Please pay", " 2020", " A", " GB82 WEST 1234 5698 7654 32", ". Next", "\n12", ""]
+    cases = [(f"To {n}{a}", [n, a.strip()] if a.startswith(" GB82") else [n]) for n in numbers for a in after]
+    cases += [(f"To {n}7", []) for n in numbers]
+    docs = documents(spark, [text for text, _ in cases])
+    found = {r.doc_id: [s.value for s in r.s if s.kind == "iban"] for r in docs.select("doc_id", personal_spans(F.col("text")).alias("s")).collect()}
+    assert [found[i] for i in range(len(cases))] == [values for _, values in cases]
+    assert mask_personal_data(docs).filter("doc_id = 0").first().text == "To [iban] BIC: COBADEFF"
+
+
 # --- language model and quality
 
 def test_language_model_counts_and_learns(spark, empty):
