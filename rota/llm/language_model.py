@@ -25,7 +25,7 @@ from rota.session import reliable_checkpoint
 
 END = b" "  # stands for the end of a text; no word holds a blank
 OWN = 15  # frequent words with a class of their own
-KINDS = 16  # of last bytes
+KINDS = 32  # of last bytes
 CLASSES = 1 + OWN + KINDS
 FEATURES = 5
 ROWS = 1 << 14  # rows of weights, a power of two

@@ -11,13 +11,14 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rota.llm import jobs
 from rota.llm.chunks import kept_by_worker
 from rota.llm.encoding import decode_documents, encode_documents
-from rota.llm.language_model import score_texts
+from rota.llm.language_model import history, score_texts
 from rota.llm.licenses import licenses, scan_licenses
 from rota.llm.near_documents import link_documents
 from rota.llm.near_vectors import link_vectors
@@ -27,6 +28,7 @@ from rota.llm.pieces import PieceEncoder
 from rota.llm.quality import keep_good, learn_quality, score_quality
 from rota.llm.token_counts import count_tokens
 from rota.llm.vector_search import top_k
+from rota.llm.words import hashed_words
 
 # Made up for the tests: odd white space, marks, signs of several scripts, and token strings inside texts.
 ODD_TEXTS = [None, "", " ", "\n\n a\n \nb", "a\tb \t c", "x<|endoftext|> y", "İΣΑΣ ẞ é", "q" * 3000, "　a\xa0b", "日本語 😀 ﬁ", "▁▁a ▁",
@@ -222,6 +224,12 @@ def test_language_model_counts_and_learns(spark, empty):
     assert score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_word_endings_have_enough_classes():
+    words = hashed_words(pa.array([b"a" + bytes([last]) for last in range(33, 256)], pa.binary()))
+    classes, _ = history(words, np.array([], np.uint64))
+    assert len(set(classes.tolist()) - {0}) >= 32
+
+
 def test_quality_ranks_held_out_documents(spark, empty):
     rng = random.Random(6)
     good = lambda: " ".join(rng.choice(["the", "river", "runs", "over", "old", "stones", "and", "sings."]) + rng.choice(["", "", "s"]) for _ in range(60))
