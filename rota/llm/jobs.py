@@ -1,6 +1,6 @@
 """Corpus jobs: each takes (spark, folder of input tables) and returns a DataFrame.
 
-The folder holds `documents`, `labels` and `embeddings` as Parquet. Tokenizer
+The folder holds `documents`, `labels`, `embeddings`, `benchmark` and `pages` as Parquet. Tokenizer
 files are looked up in the folder that TOKENIZER_DIR names, on every machine.
 """
 
@@ -12,9 +12,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rota.llm.alignment import align_documents, with_link_counts
 from rota.llm.encoding import round_trip_digests
 from rota.llm.language_model import score_texts
+from rota.llm.lexical_search import rank_documents
 from rota.llm.licenses import scan_licenses
+from rota.llm.main_text import main_texts
 from rota.llm.near_documents import link_documents
 from rota.llm.near_vectors import link_vectors
 from rota.llm.packing import digest_pieces, pack_documents
@@ -106,3 +109,22 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of a document stands in training sequences of 1,024 tokens, and a digest of its ids."""
     return digest_pieces(pack_documents(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json")))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by its words."""
+    items = table(spark, folder, "benchmark").select(F.col("item_id").alias("query"), "text")
+    return rank_documents(table(spark, folder, "documents"), items).withColumnRenamed("query", "item_id")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document: sizes, link counts over the corpus, and a digest of the groups."""
+    aligned = align_documents(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    return with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    return main_texts(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))

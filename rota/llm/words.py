@@ -1,7 +1,7 @@
 """Hash the words of many texts at once with numpy.
 
-A word is a run of bytes other than ASCII white space, with A to Z in lower
-case. Hashes depend on the word alone, so tasks on any machine agree.
+A word is a run of bytes other than ASCII white space, or than others that the
+caller names, with A to Z in lower case. Hashes depend on the word alone, so tasks on any machine agree.
 """
 
 from __future__ import annotations
@@ -58,15 +58,15 @@ def slices(batch: pa.RecordBatch, column: int, max_bytes: int = SLICE_BYTES) ->
         first = end
 
 
-def hashed_words(texts: pa.Array) -> Words:
-    """The words of `texts`, an array of strings or binaries without nulls."""
+def hashed_words(texts: pa.Array, apart: np.ndarray = IS_SPACE) -> Words:
+    """The words of `texts`, an array of strings or binaries without nulls; `apart` flags the bytes between words."""
     _, offsets, data = texts.buffers()
     wide = pa.types.is_large_string(texts.type) or pa.types.is_large_binary(texts.type)
     offsets = np.frombuffer(offsets, np.int64 if wide else np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     data = np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]]
     offsets -= offsets[0]
     n = len(data)
-    inner = ~IS_SPACE[data]
+    inner = ~apart[data]
     edge = np.zeros(n + 1, bool)
     edge[offsets] = True
     before, after = np.ones(n, bool), np.ones(n, bool)
