@@ -26,9 +26,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near duplicates."""
-    others = link_documents(docs).filter("doc_id <> class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document, the first, of each group of near duplicates.
+
+    Rows are told apart by their place in `docs`, which must read the same
+    rows in the same order each time, as files do: ids may be missing or
+    repeated. Texts without words are no duplicates of anything.
+    """
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    rows = docs.withColumn(row, F.monotonically_increasing_id())
+    classes = link_documents(rows.select(F.col(row).alias("doc_id"), "text"))
+    others = classes.filter("doc_id <> class_id").select(F.col("doc_id").alias(row))
+    return rows.join(others, row, "left_anti").select(docs.columns)
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
