@@ -15,7 +15,6 @@ from __future__ import annotations
 import pickle
 import re
 from functools import lru_cache, reduce
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -25,158 +24,167 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rota.llm.chunks import byte_level_encoder, load_tokenizer
-from rota.llm.pieces import SPACE, PieceEncoder
+from rota.llm.pieces import SPACE
 from rota.llm.stored import stored
 from rota.session import reliable_checkpoint
 
 PART_CHARS = 1 << 16  # longer texts are cut into parts of about this length
 FAN_IN = 16  # neighbouring fragments that one task composes
 BLOCK_SHIFT = 10  # 1,024 documents look up the counts of their links together
-SPACE_RUN = re.compile(r"(?<=\S)(?=[ \t-\r])")  # where tokens of a byte-level BPE may be cut
-MEMO_ENTRIES = 250_000
-MEMO_CHARS = 64
+# Where texts may be cut without changing their tokens: at white space for a byte-level BPE, for pieces at blanks that more text follows.
+EDGE_A = re.compile(r"(?<=\S)(?=[ \t-\r])")
+EDGE_B = re.compile(r"(?<=\S)(?= .)", re.S)
 
 ALIGNED_DDL = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, links array<long>, times array<int>"
 COUNTED = {"n_best": "long", "count_sum": "long"}
 
 
-class Open(NamedTuple):
-    """Tokens of both kinds as (id, offset of its end), in order."""
+class Tokens(NamedTuple):
+    ids: np.ndarray
+    ends: np.ndarray  # byte offsets, rising
 
-    a: list[tuple[int, int]]
-    b: list[tuple[int, int]]
+    def between(self, start: int, end: int) -> Tokens:
+        """The tokens that end after `start` and up to `end`."""
+        i, j = np.searchsorted(self.ends, (start, end), "right")
+        return Tokens(self.ids[i:j], self.ends[i:j])
+
+    def then(self, other: Tokens) -> Tokens:
+        return Tokens(np.concatenate([self.ids, other.ids]), np.concatenate([self.ends, other.ends]))
+
+
+class Both(NamedTuple):
+    """Tokens of both kinds over a stretch of text."""
+
+    a: Tokens
+    b: Tokens
+
+    def between(self, start: int, end: int) -> Both:
+        return Both(self.a.between(start, end), self.b.between(start, end))
+
+    def then(self, other: Both) -> Both:
+        return Both(self.a.then(other.a), self.b.then(other.b))
 
 
 class Groups(NamedTuple):
-    """Closed groups: numbers of tokens and groups, the groups as `a1,a2|b1;a3|b2`, and a link for each overlap."""
+    """Closed groups: numbers of tokens and groups, the groups as `a1,a2|b1;a3|b2`, and their links."""
 
     n_a: int = 0
     n_b: int = 0
     n: int = 0
     text: str = ""
-    links: bytes = b""
+    links: np.ndarray = np.empty(0, np.int64)
 
 
 class Fragment(NamedTuple):
     """What a stretch of text gives; without a common end all its tokens are in `first` and `closed` is None."""
 
-    first: Open
+    first: Both
     closed: Groups | None
-    last: Open
+    last: Both
 
 
-def joined(parts: list[Groups]) -> Groups:
-    if not parts:
+@lru_cache(maxsize=1)
+def _marked_ids(n: int) -> np.ndarray:
+    """The numbers below `n`, each followed by a comma, then all again with a bar and with a semicolon."""
+    return np.array([f"{i}{mark}" for mark in ",|;" for i in range(n)], object)
+
+
+def close(tokens: Both) -> Groups:
+    """The groups of tokens over a stretch that begins and ends at common ends."""
+    (a, ends_a), (b, ends_b) = tokens
+    if not len(a):
         return Groups()
+    common = np.intersect1d(ends_a, ends_b, assume_unique=True)
+    group_a, group_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
+    size = 1 << max(16, int(max(a.max(), b.max())).bit_length())
+    marks = np.concatenate([a + size * (common[group_a] == ends_a), b + 2 * size * (common[group_b] == ends_b)])
+    order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
+    text = "".join(_marked_ids(size)[marks[order]].tolist())[:-1]
+    # Two tokens share bytes up to the next end of either, so each end stands for one link.
+    ends = np.union1d(ends_a, ends_b)
+    links = a[np.searchsorted(ends_a, ends)] << 32 | b[np.searchsorted(ends_b, ends)]
+    return Groups(len(a), len(b), len(common), text, links)
+
+
+def joined(parts: list[Groups]) -> Groups:
     n_a, n_b, n, text, links = zip(*parts)
-    return Groups(sum(n_a), sum(n_b), sum(n), ";".join(filter(None, text)), b"".join(links))
-
-
-def group(tokens: Open) -> Groups:
-    """One closed group. A link is the id of `a` in the upper and that of `b` in the lower 32 bits."""
-    a, b = tokens
-    links, i, j = [], 0, 0
-    while i < len(a) and j < len(b):
-        links.append(a[i][0] << 32 | b[j][0])
-        end_a, end_b = a[i][1], b[j][1]
-        i += end_a <= end_b
-        j += end_b <= end_a
-    ids = lambda side: ",".join(str(t[0]) for t in side)
-    return Groups(len(a), len(b), 1, f"{ids(a)}|{ids(b)}", np.array(links, np.int64).tobytes())
-
-
-def fragment(tokens: Open) -> Fragment:
-    """Cut `tokens` wherever both kinds end."""
-    common = sorted({end for _, end in tokens.a} & {end for _, end in tokens.b})
-    if not common:
-        return Fragment(tokens, None, Open([], []))
-    runs, i, j = [], 0, 0
-    for end in common:
-        k, m = i, j
-        while tokens.a[k][1] < end:
-            k += 1
-        while tokens.b[m][1] < end:
-            m += 1
-        runs.append(Open(tokens.a[i:k + 1], tokens.b[j:m + 1]))
-        i, j = k + 1, m + 1
-    return Fragment(runs[0], joined([group(r) for r in runs[1:]]), Open(tokens.a[i:], tokens.b[j:]))
+    return Groups(sum(n_a), sum(n_b), sum(n), ";".join(filter(None, text)), np.concatenate(links))
+
+
+def fragment(tokens: Both) -> Fragment:
+    """Cut `tokens` at the first and at the last end that both kinds share."""
+    common = np.intersect1d(tokens.a.ends, tokens.b.ends, assume_unique=True)
+    if not len(common):
+        return Fragment(tokens, None, tokens.between(0, 0))
+    first, last, end = common[0], common[-1], np.iinfo(np.int64).max
+    return Fragment(tokens.between(-1, first), close(tokens.between(first, last)), tokens.between(last, end))
 
 
 def compose(left: Fragment, right: Fragment) -> Fragment:
     """The fragment of two neighbouring stretches."""
-    before = left.first if left.closed is None else left.last
-    between = fragment(Open(before.a + right.first.a, before.b + right.first.b))
+    between = fragment((left.first if left.closed is None else left.last).then(right.first))
     if between.closed is None:  # then `right` has no common end either
         return between if left.closed is None else Fragment(left.first, left.closed, between.first)
     first, closed = between.first, [between.closed]
     if left.closed is not None:
-        first, closed = left.first, [left.closed, group(between.first), between.closed]
+        first, closed = left.first, [left.closed, close(between.first), between.closed]
     if right.closed is not None:
         closed.append(right.closed)
     return Fragment(first, joined(closed), between.last if right.closed is None else right.last)
 
 
 def whole(text: Fragment) -> Groups:
-    """The groups of a whole text, at whose start both kinds begin and at whose end both end."""
-    return joined([group(text.first), text.closed]) if text.closed is not None else Groups()
+    """The groups of a whole text, at whose start both kinds begin; none if they do not end together."""
+    return Groups() if text.closed is None or len(text.last.a.ids) + len(text.last.b.ids) else joined([close(text.first), text.closed])
 
 
 class Aligner:
-    """Encodes texts with a byte-level BPE (a) and a SentencePiece BPE (b) and groups their tokens.
-
-    Texts are encoded with a blank before them. Neither kind of token spans
-    the start of a run of white space that begins with one of `breaks`, so
-    texts are cut there, and recurring words are aligned once.
-    """
+    """Encodes texts, a blank before them, with a byte-level BPE (a) and a SentencePiece BPE (b) and groups their tokens."""
 
     def __init__(self, byte_file: str, piece_file: str):
+        import sentencepiece
+
         tokenizer = load_tokenizer(byte_file)
         tokenizer.encode_special_tokens = True
         self.encode_a = byte_level_encoder(tokenizer)
-        self.pieces = PieceEncoder(piece_file)
-        if not self.pieces.cut:
-            raise ValueError(f"{piece_file} has pieces with a blank after another character")
-        self.bytes_a = {i: len(token) for token, i in tokenizer.get_vocab().items()}
-        self.bytes_b = {i: len(piece.replace(SPACE, " ").encode()) for piece, i in self.pieces.pieces.items()}
-        self.bytes_b |= dict.fromkeys(self.pieces.bytes.values(), 1)
-        breaks = " " if any("\n" in p for p in self.pieces.pieces) else " \n"
-        self.edge = re.compile(rf"(?<=\S)(?=[{breaks}])")
-        self.memo: dict[str, Groups] = {}
-
-    def tokens_a(self, text: str, at: int = 0) -> list[tuple[int, int]]:
-        return [(i, at := at + self.bytes_a[i]) for i in self.encode_a([text])[0]]
-
-    def tokens_b(self, text: str, at: int = 0) -> list[tuple[int, int]]:
-        ids = chain.from_iterable(self.pieces.encode_chunk(word.replace(" ", SPACE)) for word in self.edge.split(text))
-        return [(i, at := at + self.bytes_b[i]) for i in ids]
+        self.model = model = sentencepiece.SentencePieceProcessor(model_file=piece_file)
+        pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+        if any(SPACE in p.lstrip(SPACE) for p in pieces):
+            raise ValueError(f"{piece_file} has pieces with a blank after another character, where long texts are cut")
+        vocabulary = tokenizer.get_vocab()
+        self.bytes_a = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.bytes_a[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self.bytes_b = np.array([1 if model.is_byte(i) else len(p.replace(SPACE, " ").encode()) for i, p in enumerate(pieces)])
+
+    def tokens_a(self, text: str, at: int = 0) -> Tokens:
+        """Tokens of `text`, which begins `at` so many bytes."""
+        ids = np.array(self.encode_a([text])[0], np.int64)
+        return Tokens(ids, at + np.cumsum(self.bytes_a[ids]))
+
+    def tokens_b(self, text: str, at: int = 0) -> Tokens:
+        """Tokens of `text`, whose first blank the model adds by itself."""
+        ids = np.array(self.model.encode(text[1:]) if text else [], np.int64)
+        return Tokens(ids, at + np.cumsum(self.bytes_b[ids]))
 
     def align(self, text: str) -> Groups:
         if not text or SPACE in text:  # that sign would be read as a blank
             return Groups()
-        words = self.edge.split(" " + text)
-        found = list(map(self.memo.get, words))
-        if None in found:
-            for i, word in enumerate(words):
-                if found[i] is None:
-                    found[i] = whole(fragment(Open(self.tokens_a(word), self.tokens_b(word))))
-                    if len(word) <= MEMO_CHARS:
-                        if len(self.memo) >= MEMO_ENTRIES:
-                            self.memo.clear()
-                        self.memo[word] = found[i]
-        return joined(found)
+        text = " " + text
+        tokens = Both(self.tokens_a(text), self.tokens_b(text))
+        return close(tokens) if tokens.a.ends[-1:] == tokens.b.ends[-1:] else Groups()
 
     def fragment(self, at_a: int, text_a: str, at_b: int, text_b: str) -> Fragment:
         """What the tokens of kind a in one stretch and those of kind b in another, nearly the same, give."""
-        return fragment(Open(self.tokens_a(text_a, at_a), self.tokens_b(text_b, at_b)))
+        return fragment(Both(self.tokens_a(text_a, at_a), self.tokens_b(text_b, at_b)))
 
     def parts(self, text: str, chars: int) -> list[tuple[int, str, int, str]]:
         """Arguments of `fragment` for parts of `text`, each cut where its kind of token first may be cut."""
-        return [a + b for a, b in zip(*(_cut(" " + text, edge, chars) for edge in (SPACE_RUN, self.edge)))]
+        return [a + b for a, b in zip(*(_cut(" " + text, edge, chars) for edge in (EDGE_A, EDGE_B)))]
 
 
 @lru_cache(maxsize=1)
 def kept_aligner(byte_file: str, piece_file: str) -> Aligner:
-    """An aligner that a Python worker keeps, with the words it knows, for its next tasks."""
+    """An aligner that a Python worker keeps for its next tasks."""
     return Aligner(byte_file, piece_file)
 
 
@@ -190,8 +198,8 @@ def _cut(text: str, edge: re.Pattern, chars: int) -> list[tuple[int, str]]:
 
 
 def _written(ids: list[int | None], found: list[Groups]) -> pa.RecordBatch:
-    links = [np.unique(np.frombuffer(g.links, np.int64), return_counts=True) for g in found]
-    columns = [ids, [g.n_a for g in found], [g.n_b for g in found], [g.n for g in found], [len(g.links) // 8 for g in found],
+    links = [np.unique(g.links, return_counts=True) for g in found]
+    columns = [ids, [g.n_a for g in found], [g.n_b for g in found], [g.n for g in found], [len(g.links) for g in found],
                [g.text for g in found], [x for x, _ in links], [n for _, n in links]]
     types = [*[pa.int64()] * 5, pa.string(), pa.list_(pa.int64()), pa.list_(pa.int32())]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [c.split()[0] for c in ALIGNED_DDL.split(", ")])

@@ -70,7 +70,7 @@ def test_groups_match_the_libraries(plain):
     for text in ODD_TEXTS + mixed_texts(600):
         found = aligner.align(text or "")
         groups, links = plain.groups(text)
-        assert (found.text, len(found.links) // 8) == (groups, len(links)), repr(text)
+        assert (found.text, len(found.links)) == (groups, len(links)), repr(text)
 
 
 def test_fragments_compose_in_any_order(plain):
@@ -81,7 +81,7 @@ def test_fragments_compose_in_any_order(plain):
         if not text:
             continue
         parts = [aligner.fragment(*p) for p in aligner.parts(text, 7)]
-        open_ends += sum(bool(f.last.a or f.last.b) for f in parts)
+        open_ends += sum(bool(len(f.last.a.ids) + len(f.last.b.ids)) for f in parts)
         while len(parts) > 1:
             i = rng.randrange(len(parts) - 1)
             parts[i:i + 2] = [compose(*parts[i:i + 2])]
