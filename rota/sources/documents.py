@@ -6,10 +6,10 @@ row (no shuffle), so one broken document never stops the others. Problems
 are errors (the delivery is rejected) or warnings (it is kept). The current
 revision of a team and month is its latest valid delivery.
 
-Types are checked on Spark's VARIANT encoding of each part of a document,
-which keeps the JSON kind of every value. A role map written with a key
-twice cannot become a VARIANT, so role maps, and any day holding such a
-map, are also read as string maps, which keep repeated keys.
+Types are checked on Spark's VARIANT encoding of a document, which keeps the
+JSON kind of every value. Of a repeated key the last value counts, as for other
+readers of JSON. Only role maps must not repeat a key, so they are also read as
+string maps, which keep repeated keys.
 """
 
 from __future__ import annotations
@@ -90,11 +90,10 @@ def _kind(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v), F.lit(MISSING_KIND))
 
 
-def _raw_kind(present: Column, raw: Column, ok_kind: Column) -> Column:
-    """Kind code from a string map entry: absent, JSON null or ``ok_kind``."""
-    return (F.when(~_flag(present), F.lit(MISSING_KIND))
-            .when(raw.isNull(), F.lit(NULL_KIND))
-            .otherwise(ok_kind))
+def _shape(v: Column, ok: Column) -> Column:
+    """Kind code of a VARIANT member that may be large: absent, null, "OK" or another kind."""
+    return (F.when(v.isNull(), F.lit(MISSING_KIND)).when(F.is_variant_null(v), F.lit(NULL_KIND))
+            .when(_flag(ok), F.lit("OK")).otherwise(OTHER_KIND))
 
 
 def _is_object_kind(kind: Column) -> Column:
@@ -197,79 +196,43 @@ def _element_checks(elements: Column, prefix: str, members: list[tuple[str, str]
     return _or_empty(F.flatten(F.transform(F.transform(elements, facts), one)))
 
 
-def _parsed_days(days_raw: Column, period: Column) -> Column:
-    """Facts of each raw day text, computed once per day.
+def _day_facts(days: Column, role_maps: Column, period: Column) -> Column:
+    """Facts of each day, from its VARIANT and from its role map with repeated keys, computed once per day."""
 
-    A day is read as a VARIANT, which gives exact kinds. Only when that
-    fails (a role map repeating a key) is it also read as a string map, which
-    keeps repeated keys and the presence and text of each member.
-    """
-    first = F.zip_with(days_raw, F.array_repeat(period, F.size(days_raw)), lambda d, p: F.struct(
-        d.alias("raw"), F.try_parse_json(d).alias("v"), p.alias("period")))
-    second = F.transform(first, lambda p: F.struct(
-        p["raw"].alias("raw"), p["v"].alias("v"), p["period"].alias("period"),
-        F.when(p["v"].isNull(), F.from_json(p["raw"], _STRING_MAP)).alias("m")))
-
-    def facts(day: Column) -> Column:
-        v, m = day["v"], day["m"]
-        exact = v.isNotNull()
-        roles_v = _member(v, "asignados")
-        roles = F.when(exact, F.try_variant_get(roles_v, "$", _STRING_MAP)).otherwise(
-            F.from_json(m["asignados"], _STRING_MAP))
+    def facts(day: Column, roles: Column) -> Column:
+        role_kind = _kind(_member(day, "asignados"))
+        standby = _member(day, "disponibles")
+        names = F.try_variant_get(standby, "$", "array<variant>")
         keys = F.map_keys(roles)
-
-        def string_kind(name: str) -> Column:
-            return F.when(exact, _kind(_member(v, name))).otherwise(
-                _raw_kind(F.map_contains_key(m, F.lit(name)), m[name], F.lit("STRING")))
-
-        def text(name: str) -> Column:
-            return F.when(exact, F.try_variant_get(v, f"$.{name}", "string")).otherwise(m[name])
-
-        exact_roles_kind = _kind(roles_v)
-        roles_kind = F.when(exact, F.when(exact_roles_kind.isin(MISSING_KIND, NULL_KIND), exact_roles_kind)
-                            .when(_is_object_kind(exact_roles_kind), F.lit("OBJECT")).otherwise(OTHER_KIND)
-                            ).otherwise(_raw_kind(
-                                F.map_contains_key(m, F.lit("asignados")), m["asignados"],
-                                F.when(roles.isNotNull() & _flag(F.ltrim(m["asignados"]).startswith("{")),
-                                       F.lit("OBJECT")).otherwise(OTHER_KIND)))
-        disp_v = _member(v, "disponibles")
-        disp_exact = F.when(disp_v.isNull() | _flag(F.is_variant_null(disp_v)), F.lit(MISSING_KIND)).otherwise(
-            F.when(_flag(F.forall(F.try_variant_get(disp_v, "$", "array<variant>"),
-                                  lambda e: _flag(F.schema_of_variant(e) == "STRING"))), F.lit("OK"))
-            .otherwise(OTHER_KIND))
-        disp_loose = _raw_kind(F.map_contains_key(m, F.lit("disponibles")), m["disponibles"], F.when(
-            F.from_json(m["disponibles"], "array<string>").isNotNull(), F.lit("OK")).otherwise(OTHER_KIND))
-        repeated = F.when(exact, F.array().cast("array<string>")).otherwise(
-            F.filter(F.array_distinct(keys), lambda k: F.size(F.filter(keys, lambda x: x == k)) > 1))
         return F.struct(
-            day["raw"].isNull().alias("is_null"),
-            (exact & _is_object_kind(_kind(v)) | m.isNotNull()).alias("is_obj"),
-            string_kind("tipo").alias("k_tipo"), text("tipo").alias("tipo"),
-            string_kind("fecha").alias("k_fecha"), text("fecha").alias("fecha"),
-            roles_kind.alias("k_roles"),
-            F.when(exact, disp_exact).otherwise(disp_loose).alias("k_disp"),
-            repeated.alias("repeated"),
-            F.array_distinct(keys).alias("keys"),
-            day["period"].alias("period"))
+            _kind(day).alias("k"),
+            _kind(_member(day, "tipo")).alias("k_tipo"), F.try_variant_get(day, "$.tipo", "string").alias("tipo"),
+            _kind(_member(day, "fecha")).alias("k_fecha"), F.try_variant_get(day, "$.fecha", "string").alias("fecha"),
+            role_kind.alias("k_roles"),
+            (standby.isNull() | F.is_variant_null(standby)
+             | _flag(F.forall(names, lambda e: F.schema_of_variant(e) == "STRING"))).alias("standby_ok"),
+            F.filter(F.array_distinct(keys), lambda k: F.size(F.array_remove(keys, k)) < F.size(keys) - 1).alias("repeated"),
+            F.array_distinct(keys).alias("keys"))
 
-    return F.transform(second, facts)
+    # The period enters through its own argument, so that it is not worked out anew for each day.
+    return F.zip_with(F.zip_with(days, role_maps, facts), F.array_repeat(period, F.size(days)),
+                      lambda f, p: f.withField("period", p))
 
 
 def _day_checks(days: Column) -> Column:
-    """Problems of every service, from the facts of ``_parsed_days``."""
+    """Problems of every service, from the facts of ``_day_facts``."""
 
     def one(f: Column, i: Column) -> Column:
-        whole_kind = F.when(f["is_null"], F.lit(NULL_KIND)).otherwise(F.lit("OBJECT"))
-        whole_ok = ~f["is_null"] & f["is_obj"]
+        whole_ok = _is_object_kind(f["k"])
         tipo_ok = _member_ok(f["k_tipo"], f["k_tipo"] == "STRING")
         fecha_ok = _member_ok(f["k_fecha"], f["k_fecha"] == "STRING")
-        roles_ok = _member_ok(f["k_roles"], f["k_roles"] == "OBJECT")
-        items = _member_problems(_indexed("dias", i), whole_kind, f["is_obj"])
+        roles_ok = _is_object_kind(f["k_roles"])
+        items = _member_problems(_indexed("dias", i), f["k"], whole_ok)
         items += [F.when(whole_ok, p) for p in
                   _member_problems(_indexed("dias", i, ".tipo"), f["k_tipo"], f["k_tipo"] == "STRING")
                   + _member_problems(_indexed("dias", i, ".fecha"), f["k_fecha"], f["k_fecha"] == "STRING")
-                  + _member_problems(_indexed("dias", i, ".asignados"), f["k_roles"], f["k_roles"] == "OBJECT")]
-        items.append(_problem(whole_ok & (f["k_disp"] == OTHER_KIND), _indexed("dias", i, ".disponibles"),
+                  + _member_problems(_indexed("dias", i, ".asignados"), f["k_roles"], roles_ok)]
+        items.append(_problem(whole_ok & ~f["standby_ok"], _indexed("dias", i, ".disponibles"),
                               "wrong_type"))
         items.append(_problem(whole_ok & tipo_ok & ~f["tipo"].isin(SUNDAY_TYPE, THURSDAY_TYPE),
                               _indexed("dias", i, ".tipo"), "odd_day_type", WARNING))
@@ -280,7 +243,7 @@ def _day_checks(days: Column) -> Column:
             F.concat(_indexed("dias", i, ".asignados."), k).alias("field"),
             F.lit("repeated_key").alias("problem"), F.lit(ERROR).alias("severity")))
         dated = f["period"].isNull() | day_in_period(f["period"], f["fecha"]).isNotNull()
-        clean = (whole_ok & tipo_ok & fecha_ok & roles_ok & (f["k_disp"] != OTHER_KIND)
+        clean = (whole_ok & tipo_ok & fecha_ok & roles_ok & f["standby_ok"]
                  & _flag(f["tipo"].isin(SUNDAY_TYPE, THURSDAY_TYPE)) & _flag(dated) & (F.size(f["repeated"]) == 0))
         # Problem structs are only built for a day that fails a check.
         return F.when(clean, F.array().cast(PROBLEMS_TYPE)).otherwise(
@@ -293,7 +256,7 @@ def _day_role_keys(days: Column) -> Column:
     """(i, role) for every distinct role-map key of each well-formed day."""
 
     def one(f: Column, i: Column) -> Column:
-        well_formed = ~f["is_null"] & f["is_obj"] & (f["k_roles"] == "OBJECT")
+        well_formed = _is_object_kind(f["k"]) & _is_object_kind(f["k_roles"])
         keys = F.transform(f["keys"], lambda k: F.struct(i.alias("i"), k.alias("role")))
         return F.when(well_formed, keys).otherwise(F.array().cast("array<struct<i:int,role:string>>"))
 
@@ -311,45 +274,30 @@ def _check_stages() -> list[list[Column]]:
     context and applied to any deliveries table.
     """
     base = _BASE
-    keys, raw = F.col("_keys"), F.col("_top")
-
-    whole = F.col("_whole")
-
-    def top_kind(name: str, ok: Column) -> Column:
-        # A string that holds JSON reads like the JSON itself in a string map, but not in a VARIANT.
-        ok = ok & ~_flag(F.schema_of_variant(_member(whole, name)) == "STRING")
-        return _raw_kind(F.array_contains(keys, name), raw[name],
-                         F.when(_flag(ok), F.lit("OK")).otherwise(OTHER_KIND))
-
-    starts = lambda name, ch: _flag(F.ltrim(raw[name]).startswith(ch))
-    # In brackets, text after the document or a second one no longer passes unnoticed.
-    alone = F.size(F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<string>")) == 1
-    top = [*base, F.when(alone, F.json_object_keys("body")).alias("_keys"), F.from_json("body", _STRING_MAP).alias("_top"),
-           F.try_parse_json("body").alias("_whole")]
+    doc = F.col("_doc")
+    array_of = lambda name: F.try_variant_get(doc, f"$.{name}", "array<variant>")
+    # In brackets, text after the document or a second one does not pass unnoticed.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    top = [*base, F.when(alone, F.try_parse_json("body")).alias("_doc")]
+    # One odd day makes Spark give up on the typed array, so days are then read one by one.
+    role_maps = F.coalesce(
+        F.transform(F.from_json("body", "dias array<struct<asignados: map<string,string>>>")["dias"], lambda d: d["asignados"]),
+        F.transform(F.from_json("body", "dias array<string>")["dias"], lambda d: F.from_json(d, "asignados map<string,string>")["asignados"]))
     parts = [
-        *base, "_keys",
-        F.try_parse_json(raw["meta"]).alias("_meta"),
-        F.coalesce(F.transform(F.try_variant_get(whole, "$.dias", "array<variant>"),
-                               lambda d: F.when(~F.is_variant_null(d), F.to_json(d))),
-                   F.from_json(raw["dias"], "array<string>")).alias("_days_raw"),
-        F.try_variant_get(F.try_parse_json(raw["notas"]), "$", "array<variant>").alias("_notes"),
-        F.try_variant_get(F.try_parse_json(raw["turnos_por_persona"]), "$", "array<variant>").alias("_loads"),
-        top_kind("meta", starts("meta", "{") & F.try_parse_json(raw["meta"]).isNotNull()).alias("_k_meta"),
-        top_kind("dias", starts("dias", "[") & F.from_json(raw["dias"], "array<string>").isNotNull())
-        .alias("_k_dias"),
-        top_kind("notas", starts("notas", "[")).alias("_k_notas"),
-        top_kind("turnos_por_persona", starts("turnos_por_persona", "[")).alias("_k_loads")]
+        *base, F.try_variant_get(doc, "$", "map<string,variant>").isNotNull().alias("_is_object"),
+        _member(doc, "meta").alias("_meta"), array_of("dias").alias("_day_parts"), role_maps.alias("_role_maps"),
+        array_of("notas").alias("_notes"), array_of("turnos_por_persona").alias("_loads")]
+    parts += [_shape(_member(doc, name), ok).alias(kind) for name, kind, ok in (
+        ("meta", "_k_meta", F.try_variant_get(doc, "$.meta", "map<string,variant>").isNotNull()), ("dias", "_k_dias", array_of("dias").isNotNull()),
+        ("notas", "_k_notas", array_of("notas").isNotNull()), ("turnos_por_persona", "_k_loads", array_of("turnos_por_persona").isNotNull()))]
     facts = [F.col("*"), *_meta_facts(F.col("_meta"))]
 
     ok = lambda c: F.col(c) == "OK"
     meta_problems, period = _meta_problems()
-    top_problems = (_member_problems("meta", F.col("_k_meta"), ok("_k_meta"))
-                    + _member_problems("dias", F.col("_k_dias"), ok("_k_dias"))
-                    + _member_problems("notas", F.col("_k_notas"), ok("_k_notas") & F.col("_notes").isNotNull())
-                    + _member_problems("turnos_por_persona", F.col("_k_loads"),
-                                       ok("_k_loads") & F.col("_loads").isNotNull()))
+    top_problems = [p for name, kind in (("meta", "_k_meta"), ("dias", "_k_dias"), ("notas", "_k_notas"), ("turnos_por_persona", "_k_loads"))
+                    for p in _member_problems(name, F.col(kind), ok(kind))]
     sections = [
-        *base, "_keys", "_days_raw",
+        *base, "_is_object", "_day_parts", "_role_maps",
         _array(top_problems).alias("_top_problems"),
         _or_empty(F.when(ok("_k_meta"), _array(meta_problems))).alias("_meta_problems"),
         F.when(ok("_k_meta"), period).alias("period"),
@@ -359,10 +307,9 @@ def _check_stages() -> list[list[Column]]:
         _or_empty(F.when(ok("_k_loads"), _element_checks(
             F.col("_loads"), "turnos_por_persona", [("nombre", "string"), ("turnos", "int")])))
         .alias("_load_problems")]
-    days = [F.col("*"), F.when(F.col("_dias_ok"), _parsed_days(F.col("_days_raw"), F.col("period")))
-            .alias("_days")]
+    days = [F.col("*"), F.when(F.col("_dias_ok"), _day_facts(F.col("_day_parts"), F.col("_role_maps"), F.col("period"))).alias("_days")]
 
-    is_object = F.col("_keys").isNotNull()
+    is_object = F.col("_is_object")
     found = F.filter(F.concat(
         "_top_problems", "_meta_problems", _or_empty(_day_checks(F.col("_days"))),
         "_note_problems", "_load_problems"), lambda p: p.isNotNull())
@@ -390,6 +337,8 @@ def check_deliveries(roster_docs: DataFrame) -> DataFrame:
     month, null when meta cannot name it.
     Runs row by row; nothing is shuffled.
     """
+    # Otherwise a document that repeats any key would count as malformed.
+    roster_docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     context = id(roster_docs.sparkSession.sparkContext._jsc)
     if context not in _STAGES:
         _STAGES.clear()

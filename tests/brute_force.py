@@ -15,7 +15,7 @@ MONTHS = ["Enero", "Febrero", "Marzo", "Abril", "Mayo", "Junio",
 
 
 class _Obj(dict):
-    """A JSON object that remembers keys written more than once."""
+    """A JSON object with the last value of each key, which remembers keys written more than once."""
 
     def __init__(self, pairs):
         super().__init__()
@@ -25,8 +25,7 @@ class _Obj(dict):
             if k in seen and k not in self.repeated:
                 self.repeated.append(k)
             seen.add(k)
-            if k not in self:
-                self[k] = v
+            self[k] = v
 
 
 def _is_int(v):
