@@ -146,19 +146,18 @@ def pending_confirmations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rule_violations(spark: SparkSession, root: str) -> DataFrame:
-    return Roster(spark, root, shared=True).violations
+    return Roster(spark, root).violations
 
 
 # --- quality checks ----------------------------------------------------------------
 
 def reconcile_totals(spark: SparkSession, root: str) -> DataFrame:
-    r = Roster(spark, root, shared=True)
-    return quality.reconcile_totals(r.header, r.stats, r.declared_load, r.load)
+    r = Roster(spark, root)
+    return quality.reconcile_totals(r.current_documents, r.tables.duty_roles)
 
 
 def calendar_gaps(spark: SparkSession, root: str) -> DataFrame:
-    r = Roster(spark, root, shared=True)
-    return quality.calendar_gaps(r.current_documents, r.services)
+    return quality.calendar_gaps(Roster(spark, root).current_documents)
 
 
 def band_mismatches(spark: SparkSession, root: str) -> DataFrame:
@@ -182,19 +181,19 @@ def staffing_audit(spark: SparkSession, root: str) -> DataFrame:
 # --- replacements --------------------------------------------------------------------
 
 def _candidates(r: Roster) -> DataFrame:
-    return replacements.replacement_candidates(r.assignments, r.standby, r.tables.role_restrictions)
+    return replacements.replacement_candidates(r.services, r.tables.duty_roles, r.tables.role_restrictions)
 
 
 def _applied(r: Roster) -> DataFrame:
-    return replacements.apply_replacements(r.assignments, r.tables.swap_requests, _candidates(r))
+    return replacements.apply_replacements(r.services, r.tables.duty_roles, r.tables.swap_requests, r.tables.role_restrictions)
 
 
 def replacement_candidates(spark: SparkSession, root: str) -> DataFrame:
-    return _candidates(Roster(spark, root, shared=True))
+    return _candidates(Roster(spark, root))
 
 
 def apply_replacements(spark: SparkSession, root: str) -> DataFrame:
-    return _applied(Roster(spark, root, shared=True))
+    return _applied(Roster(spark, root))
 
 
 def candidate_shortage(spark: SparkSession, root: str) -> DataFrame:
@@ -203,8 +202,8 @@ def candidate_shortage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def open_slot_candidates(spark: SparkSession, root: str) -> DataFrame:
-    r = Roster(spark, root, shared=True)
-    return replacements.open_slot_candidates(r.open_slots, r.assignments, r.standby, r.tables.role_restrictions)
+    r = Roster(spark, root)
+    return replacements.open_slot_candidates(r.services, r.tables.duty_roles, r.tables.role_restrictions)
 
 
 def swap_outcomes_by_person(spark: SparkSession, root: str) -> DataFrame:
@@ -391,17 +390,17 @@ def render_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def render_services(spark: SparkSession, root: str) -> DataFrame:
-    r = Roster(spark, root, shared=True)
-    return render.render_services(r.services, r.grid)
+    r = Roster(spark, root)
+    return render.render_services(r.services, r.tables.duty_roles)
 
 
 def report_summary(spark: SparkSession, root: str) -> DataFrame:
-    return render.report_summary(jobs.monthly_reports(Roster(spark, root, shared=True)))
+    return render.report_summary(jobs.monthly_reports(Roster(spark, root)))
 
 
 def publish_monthly_reports(spark: SparkSession, root: str) -> DataFrame:
     """Pages written per month; returns their paths and sizes."""
-    return jobs.publish_monthly_reports(spark, Roster(spark, root, shared=True), store.output_dir(spark, "reports"))
+    return jobs.publish_monthly_reports(spark, Roster(spark, root), store.output_dir(spark, "reports"))
 
 
 def export_schedules(spark: SparkSession, root: str) -> DataFrame:

@@ -34,6 +34,17 @@ def role_catalogue(duty_roles: DataFrame) -> DataFrame:
         F.struct("role_pos", "role", "label", "css"))).alias("catalogue"))
 
 
+def with_catalogue(df: DataFrame, duty_roles: DataFrame) -> DataFrame:
+    """``df`` with the role catalogue in every row, for lookups within the row."""
+    return df.crossJoin(F.broadcast(role_catalogue(duty_roles)))
+
+
+def filled_slots() -> Column:
+    """(role, person) for each catalogue role that a service's ``role_map`` fills, in catalogue order."""
+    slots = F.transform("catalogue", lambda r: F.struct(r["role"].alias("role"), holder(F.col("role_map"), r["role"]).alias("person")))
+    return F.filter(slots, lambda s: s["person"].isNotNull())
+
+
 def holder(role_map: Column, role: Column) -> Column:
     """The person typed for ``role``, or null when the slot is open."""
     return F.nullif(F.try_element_at(role_map, role), F.lit(""))
@@ -90,10 +101,10 @@ def service_times(svc: DataFrame) -> DataFrame:
     return svc.select(*SK, is_sunday(F.col("day_type")).alias("is_sunday"), start_time().alias("start_time"))
 
 
-def schedule_header(current_docs: DataFrame) -> DataFrame:
+def header_fields() -> list[Column]:
+    """A document's title, times, motto, location and declared totals."""
     meta = F.col("doc.meta")
-    return current_docs.select(
-        *K,
+    return [
         F.concat(meta["mes"], F.lit(" "), meta["anio"].cast("string")).alias("title"),
         meta["horario_domingo"].alias("sunday_time"),
         meta["horario_jueves"].alias("thursday_time"),
@@ -102,7 +113,11 @@ def schedule_header(current_docs: DataFrame) -> DataFrame:
         meta["stats"]["cultos"].alias("declared_services"),
         meta["stats"]["servidores"].alias("declared_people"),
         meta["stats"]["roles"].alias("declared_roles"),
-        meta["stats"]["turnos"].alias("declared_shifts"))
+        meta["stats"]["turnos"].alias("declared_shifts")]
+
+
+def schedule_header(current_docs: DataFrame) -> DataFrame:
+    return current_docs.select(*K, *header_fields())
 
 
 def role_grid(svc: DataFrame, duty_roles: DataFrame) -> DataFrame:
@@ -111,7 +126,7 @@ def role_grid(svc: DataFrame, duty_roles: DataFrame) -> DataFrame:
     Columns: team_id, period, service_pos, service_date, role_pos, role,
     label, css, person.
     """
-    with_roles = svc.crossJoin(F.broadcast(role_catalogue(duty_roles)))
+    with_roles = with_catalogue(svc, duty_roles)
     cells = F.transform("catalogue", lambda r: F.struct(
         r["role_pos"].alias("role_pos"), r["role"].alias("role"), r["label"].alias("label"),
         r["css"].alias("css"), holder(F.col("role_map"), r["role"]).alias("person")))
@@ -133,7 +148,7 @@ def role_matrix(svc: DataFrame, duty_roles: DataFrame, role_keys: list[str]) ->
 
     A role outside the catalogue gives an all-null column.
     """
-    with_roles = svc.crossJoin(F.broadcast(role_catalogue(duty_roles)))
+    with_roles = with_catalogue(svc, duty_roles)
     by_role = F.map_from_entries(F.transform("catalogue", lambda r: F.struct(
         r["role"], holder(F.col("role_map"), r["role"]))))
     return with_roles.select(*SK, *[F.try_element_at(by_role, F.lit(k)).alias(k) for k in role_keys])
@@ -162,7 +177,7 @@ def explode_declared_load(current_docs: DataFrame) -> DataFrame:
         F.coalesce(F.col("row.estilo"), F.lit("")).alias("band"))
 
 
-def _holders() -> Column:
+def holders() -> Column:
     """Everyone who holds a catalogue role in a document, once per slot."""
     return F.flatten(F.transform(F.coalesce(F.col("doc.dias"), F.array()), lambda d: F.filter(
         F.transform(F.col("catalogue"), lambda r: holder(d["asignados"], r["role"])),
@@ -174,24 +189,23 @@ def row_counts(docs: DataFrame, duty_roles: DataFrame) -> DataFrame:
     size = lambda items: F.coalesce(F.size(items), F.lit(0)).cast("bigint")
     standby = F.aggregate(F.coalesce(F.col("doc.dias"), F.array()), F.lit(0).cast("bigint"),
                           lambda n, d: n + F.greatest(size(d["disponibles"]), F.lit(0)))
-    return docs.crossJoin(F.broadcast(role_catalogue(duty_roles))).withColumns({
-        "services": size(F.col("doc.dias")), "filled": size(_holders()), "standby": standby,
+    return with_catalogue(docs, duty_roles).withColumns({
+        "services": size(F.col("doc.dias")), "filled": size(holders()), "standby": standby,
         "notes": size(F.col("doc.notas")), "load_rows": size(F.col("doc.turnos_por_persona"))}).drop("catalogue")
 
 
-def schedule_stats(current_docs: DataFrame, duty_roles: DataFrame) -> DataFrame:
-    """Recount the header totals from each month's own document.
+def recounted() -> dict[str, Column]:
+    """The header totals of a document as its services give them.
 
     services: services listed; people: distinct holders as typed; roles:
-    catalogue roles on the grid (zero without services); shifts: filled
-    slots. Computed inside each month's row, so nothing is shuffled.
+    catalogue roles on the grid (zero without services); shifts: filled slots.
     """
-    docs = current_docs.crossJoin(F.broadcast(role_catalogue(duty_roles)))
-    days, holders = F.coalesce(F.col("doc.dias"), F.array()), _holders()
-    n_services = F.size(days)
-    return docs.select(
-        *K,
-        n_services.cast("bigint").alias("services"),
-        F.size(F.array_distinct(holders)).cast("bigint").alias("people"),
-        F.when(n_services > 0, F.size("catalogue")).otherwise(0).cast("bigint").alias("roles"),
-        F.size(holders).cast("bigint").alias("shifts"))
+    n_services = F.size(F.coalesce(F.col("doc.dias"), F.array()))
+    totals = {"services": n_services, "people": F.size(F.array_distinct(holders())),
+              "roles": F.when(n_services > 0, F.size("catalogue")).otherwise(0), "shifts": F.size(holders())}
+    return {name: total.cast("bigint") for name, total in totals.items()}
+
+
+def schedule_stats(current_docs: DataFrame, duty_roles: DataFrame) -> DataFrame:
+    """Recount the header totals from each month's own document; nothing is shuffled."""
+    return with_catalogue(current_docs, duty_roles).select(*K, *[c.alias(name) for name, c in recounted().items()])

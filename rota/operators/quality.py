@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rota.functions.calendar import day_in_period, meeting_days
-from rota.operators.flatten import K, SK
+from rota.operators import flatten
+from rota.operators.flatten import K
+from rota.sources.documents import SUNDAY_TYPE, THURSDAY_TYPE
 
 MISSING = "missing"
 UNEXPECTED = "unexpected"
@@ -17,48 +19,56 @@ INVALID_DATE = "invalid_date"
 _SUNDAY, _THURSDAY = 1, 5
 
 
-def reconcile_totals(header: DataFrame, stats: DataFrame, declared_load: DataFrame,
-                     load: DataFrame) -> DataFrame:
+def reconcile_totals(current_docs: DataFrame, duty_roles: DataFrame) -> DataFrame:
     """Typed totals and shift counts that differ from the recounted ones.
 
     Month rows compare the four header totals; person rows compare the sum
     of a name's typed counts with its recounted shifts, with null on the
-    side where the name is missing. Only differing rows are kept.
+    side where the name is missing. Only differing rows are kept. Everything
+    is in the month's own document, so nothing is joined.
     """
-    months = header.join(stats, K).select(*K, F.explode(F.array(*[
-        F.struct(F.lit(m).alias("metric"), F.col(f"declared_{m}").cast("bigint").alias("declared"),
-                 F.col(m).cast("bigint").alias("computed"))
-        for m in ("services", "people", "roles", "shifts")])).alias("m")).select(
-        *K, "m.metric", F.lit(None).cast("string").alias("person"), "m.declared", "m.computed")
-    typed = declared_load.groupBy(*K, "person").agg(F.sum("shifts").cast("bigint").alias("declared"))
-    counted = load.select(*K, "person", F.col("shifts").cast("bigint").alias("computed"))
-    people = typed.join(counted, [*K, "person"], "full").select(
-        *K, F.lit("person_shifts").alias("metric"), "person", "declared", "computed")
-    both = months.unionByName(people)
-    return both.filter(~F.col("declared").eqNullSafe(F.col("computed")))
-
-
-def calendar_gaps(current_docs: DataFrame, services: DataFrame) -> DataFrame:
+    stats = F.col("doc.meta.stats")
+    typed_totals = {"services": stats["cultos"], "people": stats["servidores"], "roles": stats["roles"], "shifts": stats["turnos"]}
+    counted = flatten.with_catalogue(current_docs, duty_roles).select(
+        *K, F.array(*[_comparison(F.lit(m), F.lit(None), typed_totals[m], n) for m, n in flatten.recounted().items()]).alias("totals"),
+        flatten.holders().alias("holders"), F.coalesce("doc.turnos_por_persona", F.array()).alias("typed"))
+
+    def person(name: Column) -> Column:
+        rows = F.filter("typed", lambda t: t["nombre"] == name)
+        declared = F.aggregate(rows, F.lit(0).cast("bigint"), lambda n, t: n + t["turnos"])
+        return _comparison(F.lit("person_shifts"), name, F.when(F.size(rows) > 0, declared),
+                           F.nullif(F.size(F.filter("holders", lambda h: h == name)), F.lit(0)))
+
+    names = F.array_distinct(F.concat(F.transform("typed", lambda t: t["nombre"]), "holders"))
+    differing = F.filter(F.concat("totals", F.transform(names, person)), lambda c: ~c["declared"].eqNullSafe(c["computed"]))
+    return counted.select(*K, F.inline(differing))
+
+
+def _comparison(metric: Column, person: Column, declared: Column, computed: Column) -> Column:
+    return F.struct(metric.alias("metric"), person.cast("string").alias("person"), declared.cast("bigint").alias("declared"),
+                    computed.cast("bigint").alias("computed"))
+
+
+def calendar_gaps(current_docs: DataFrame) -> DataFrame:
     """Services against the month's Sundays and Thursdays.
 
-    ``missing`` calendar days are found inside each month's own row (its
-    service dates as an array), so only the per-service problems touch the
-    service rows; nothing is joined.
+    Calendar days without a service and odd services both come from the
+    month's own row, which is read once.
     """
-    dates = F.filter(
-        F.transform(F.coalesce(F.col("doc.dias"), F.array()), lambda d: day_in_period(F.col("period"), d["fecha"])),
-        lambda x: x.isNotNull())
-    missing = current_docs.select(*K, dates.alias("dates"), meeting_days(F.col("period")).alias("cal")).select(
-        *K, F.explode(F.array_except("cal", "dates")).alias("d")).select(
-        *K, F.lit(None).cast("int").alias("service_pos"),
-        F.lpad(F.dayofmonth("d").cast("string"), 2, "0").alias("day_text"), F.lit(MISSING).alias("problem"))
-    dow = F.dayofweek("service_date")
-    problem = (F.when(F.col("service_date").isNull(), F.lit(INVALID_DATE))
-               .when(~dow.isin(_SUNDAY, _THURSDAY), F.lit(UNEXPECTED))
-               .when((dow == _SUNDAY) & ~F.coalesce(F.col("day_type") == "domingo", F.lit(False)), F.lit(WRONG_TYPE))
-               .when((dow == _THURSDAY) & ~F.coalesce(F.col("day_type") == "jueves", F.lit(False)), F.lit(WRONG_TYPE)))
-    per_service = services.select(*SK, "day_text", problem.alias("problem")).filter(F.col("problem").isNotNull())
-    return missing.unionByName(per_service).select(*SK, "day_text", "problem")
+    days = F.coalesce("doc.dias", F.array())
+    date = lambda d: day_in_period(F.col("period"), d["fecha"])
+    finding = lambda pos, text, problem: F.struct(pos.cast("int").alias("service_pos"), text.alias("day_text"), problem.alias("problem"))
+
+    def odd(day: Column, pos: Column) -> Column:
+        weekday, kind = F.dayofweek(date(day)), F.coalesce(day["tipo"], F.lit(""))
+        return finding(pos, day["fecha"], (
+            F.when(weekday.isNull(), F.lit(INVALID_DATE))
+            .when(~weekday.isin(_SUNDAY, _THURSDAY), F.lit(UNEXPECTED))
+            .when(kind != F.when(weekday == _SUNDAY, SUNDAY_TYPE).otherwise(THURSDAY_TYPE), F.lit(WRONG_TYPE))))
+
+    missing = F.transform(F.array_except(meeting_days(F.col("period")), F.transform(days, date)), lambda d: finding(
+        F.lit(None), F.lpad(F.dayofmonth(d).cast("string"), 2, "0"), F.lit(MISSING)))
+    return current_docs.select(*K, F.inline(F.concat(missing, F.filter(F.transform(days, odd), lambda f: f["problem"].isNotNull()))))
 
 
 def band_mismatches(declared_load: DataFrame, bands: DataFrame) -> DataFrame:

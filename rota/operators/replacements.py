@@ -1,19 +1,17 @@
 """Replacement candidates and reported swaps.
 
-A slot's candidates are the standby entries of its own service, so every
-join here is keyed by the service (team, month, position) and fans out by at
-most the catalogue size: linear in the standby rows, never all pairs of a
-team. Slots and standby come from the same month-partitioned documents, so
-these joins need no further shuffle.
+A slot's candidates are the standby entries of its own service, so slots and
+entries are paired, and competing swaps settled, within the service's row. Only
+what other tables know of a person or a day is joined.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rota.functions.names import match_key
-from rota.operators.flatten import K, SK
+from rota.operators.flatten import K, SK, filled_slots, holder, with_catalogue
 from rota.operators.rules import keyed
 
 APPLIED = "applied"
@@ -32,34 +30,36 @@ def not_restricted(pairs: DataFrame, restrictions: DataFrame, name_key: str) ->
     return p.join(r, cond, "left_anti")
 
 
-def _standby_keyed(standby: DataFrame) -> DataFrame:
-    return standby.select(*SK, "standby_pos", F.col("person").alias("candidate"),
-                          match_key(F.col("person")).alias("cand_key"))
+def _standby() -> Column:
+    """A service's standby entries with their position and name key."""
+    return F.transform(F.coalesce("standby_list", F.array()), lambda name, pos: F.struct(
+        pos.alias("standby_pos"), name.alias("candidate"), match_key(name).alias("cand_key")))
 
 
-def replacement_candidates(assignments: DataFrame, standby: DataFrame, restrictions: DataFrame) -> DataFrame:
+def replacement_candidates(services: DataFrame, duty_roles: DataFrame, restrictions: DataFrame) -> DataFrame:
     """Per filled slot, the day's standby entries who may take the role.
 
     Entries naming the holder and entries restricted for the role on the
     service date are left out; repeated standby names stay separate rows.
     """
-    slots = keyed(assignments)
-    pairs = slots.join(_standby_keyed(standby), SK).filter(F.col("cand_key") != F.col("name_key"))
-    allowed = not_restricted(pairs, restrictions, "cand_key")
-    return allowed.select(*SK, "role", "person", "candidate", "standby_pos")
+    slots = with_catalogue(services, duty_roles).select(*SK, "service_date", _standby().alias("entries"), F.inline(filled_slots()))
+    pairs = slots.select(*SK, "service_date", "role", "person", F.inline(F.filter("entries", lambda e: e["cand_key"] != match_key(F.col("person")))))
+    return not_restricted(pairs, restrictions, "cand_key").select(*SK, "role", "person", "candidate", "standby_pos")
 
 
-def open_slot_candidates(open_slots: DataFrame, assignments: DataFrame, standby: DataFrame,
-                         restrictions: DataFrame) -> DataFrame:
+def open_slot_candidates(services: DataFrame, duty_roles: DataFrame, restrictions: DataFrame) -> DataFrame:
     """Per open slot, the day's standby entries who may fill it.
 
     Leaves out entries restricted for the role on the date and entries
     naming someone who already holds a slot in that service.
     """
-    pairs = open_slots.join(_standby_keyed(standby), SK)
-    holders = keyed(assignments).select(*SK, F.col("name_key").alias("cand_key")).distinct()
-    free = not_restricted(pairs, restrictions, "cand_key").join(holders, [*SK, "cand_key"], "left_anti")
-    return free.select(*SK, "role", "candidate", "standby_pos")
+    busy = F.transform(filled_slots(), lambda s: match_key(s["person"]))
+    free = F.filter(_standby(), lambda e: ~F.array_contains("busy", e["cand_key"]))
+    open_roles = F.filter(F.transform("catalogue", lambda r: r["role"]), lambda r: holder(F.col("role_map"), r).isNull())
+    pairs = (with_catalogue(services, duty_roles).withColumn("busy", busy)
+             .select(*SK, "service_date", free.alias("free"), F.explode(open_roles).alias("role"))
+             .select(*SK, "service_date", "role", F.inline("free")))
+    return not_restricted(pairs, restrictions, "cand_key").select(*SK, "role", "candidate", "standby_pos")
 
 
 def candidate_shortage(assignments: DataFrame, candidates: DataFrame, services: DataFrame) -> DataFrame:
@@ -81,33 +81,49 @@ def latest_swaps(swaps: DataFrame) -> DataFrame:
             .select("team_id", "service_date", "role", "s.swap_id", "s.from_person", "s.to_person"))
 
 
-def apply_replacements(assignments: DataFrame, swaps: DataFrame, candidates: DataFrame) -> DataFrame:
+def swap_claims(swaps: DataFrame, restrictions: DataFrame) -> DataFrame:
+    """The swaps that count for each team and date, as ``claims``, with whether the replacement may take the role."""
+    until = keyed(restrictions).groupBy("team_id", F.col("name_key").alias("to_key"), "role").agg(
+        F.max("valid_until").alias("until"), F.some(F.col("valid_until").isNull()).alias("always"))
+    counted = latest_swaps(swaps).withColumns({"from_key": match_key(F.col("from_person")), "to_key": match_key(F.col("to_person"))})
+    restricted = F.coalesce(F.col("always") | (F.col("until") >= F.col("service_date")), F.col("always"), F.lit(False))
+    return (counted.join(until, ["team_id", "to_key", "role"], "left")
+            .groupBy("team_id", "service_date").agg(F.collect_list(F.struct(
+                "role", "swap_id", "from_key", "to_key", (~restricted).alias("may_serve"))).alias("claims")))
+
+
+def apply_replacements(services: DataFrame, duty_roles: DataFrame, swaps: DataFrame, restrictions: DataFrame) -> DataFrame:
     """Apply the counted swap of every filled slot, in one pass.
 
     A swap is valid when its from_person is the holder and its to_person is
     one of the slot's candidates; when valid swaps hand one candidate two
     slots of a service, the lowest swap_id keeps it. Swaps never chain.
     """
-    slots = keyed(assignments).join(latest_swaps(swaps), ["team_id", "service_date", "role"], "left")
-    cand = (candidates.withColumn("to_key", match_key(F.col("candidate")))
-            .groupBy(*SK, "role", "to_key")
-            .agg(F.min_by("candidate", "standby_pos").alias("candidate")))
-    with_cand = (slots.withColumn("to_key", match_key(F.col("to_person")))
-                 .join(cand, [*SK, "role", "to_key"], "left"))
-    valid = (F.col("swap_id").isNotNull() & (match_key(F.col("from_person")) == F.col("name_key"))
-             & F.col("candidate").isNotNull())
-    marked = with_cand.withColumn("_valid", F.coalesce(valid, F.lit(False)))
-    per_candidate = Window.partitionBy(*SK, "to_key", "_valid").orderBy("swap_id")
-    ranked = marked.withColumn("_first", F.row_number().over(per_candidate) == 1)
-    status = (F.when(F.col("swap_id").isNull(), F.lit(NO_SWAP))
-              .when(F.col("_valid") & F.col("_first"), F.lit(APPLIED))
-              .otherwise(F.lit(REJECTED)))
-    out = ranked.withColumn("swap_status", status)
-    return out.select(
-        *SK, "role", "service_date",
-        F.when(F.col("swap_status") == APPLIED, F.col("candidate")).otherwise(F.col("person")).alias("person"),
-        F.col("person").alias("original_person"),
-        "swap_id", "swap_status")
+    claimed = services.join(swap_claims(swaps, restrictions), ["team_id", "service_date"], "left")
+
+    def with_claim(slot: Column) -> Column:
+        claim = F.try_element_at(F.filter("claims", lambda c: c["role"] == slot["role"]), F.lit(1))
+        return F.struct(slot["role"].alias("role"), slot["person"].alias("person"), match_key(slot["person"]).alias("name_key"), claim.alias("claim"))
+
+    def with_candidate(slot: Column) -> Column:
+        claim = slot["claim"]
+        fits = F.filter("entries", lambda e: (e["cand_key"] == claim["to_key"]) & (e["cand_key"] != slot["name_key"]))
+        fair = (claim["from_key"] == slot["name_key"]) & claim["may_serve"]
+        return slot.withField("candidate", F.when(fair, F.try_element_at(fits, F.lit(1))["candidate"]))
+
+    def outcome(slot: Column) -> Column:
+        claim = slot["claim"]
+        beaten = F.exists("slots", lambda o: o["candidate"].isNotNull() & (o["claim"]["to_key"] == claim["to_key"])
+                          & (o["claim"]["swap_id"] < claim["swap_id"]))
+        applied = slot["candidate"].isNotNull() & ~F.coalesce(beaten, F.lit(False))
+        status = F.when(claim["swap_id"].isNull(), NO_SWAP).when(applied, APPLIED).otherwise(REJECTED)
+        return F.struct(slot["role"].alias("role"), F.when(applied, slot["candidate"]).otherwise(slot["person"]).alias("person"),
+                        slot["person"].alias("original_person"), claim["swap_id"].alias("swap_id"), status.alias("swap_status"))
+
+    slots = F.transform(F.transform(filled_slots(), with_claim), with_candidate)
+    settled = with_catalogue(claimed, duty_roles).withColumn("entries", _standby()).select(*SK, "service_date", slots.alias("slots"))
+    return settled.select(*SK, "service_date", F.inline(F.transform("slots", outcome))).select(
+        *SK, "role", "service_date", "person", "original_person", "swap_id", "swap_status")
 
 
 def swap_outcomes_by_person(applied: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rota.functions.names import match_key
-from rota.operators.flatten import SK
+from rota.operators.flatten import SK, filled_slots, with_catalogue
 
 VIOLATION_COLUMNS = [*SK, "service_date", "role", "person", "rule"]
 BLOCKING_DEPARTMENT = "children"
@@ -133,15 +133,46 @@ def pending_confirmations(assignments: DataFrame, confirm_rules: DataFrame,
     return checked.select(*SK, "service_date", "role", "person", "department", status.alias("status"))
 
 
-def confirmation_conflicts(pending: DataFrame) -> DataFrame:
-    """One violation per slot with at least one confirmation conflict."""
-    conflicts = pending.filter(F.col("status") == CONFLICT).dropDuplicates([*SK, "role"])
-    return _violations(conflicts, CONFIRM_CONFLICT)
+def person_rules(restrictions: DataFrame, commitments: DataFrame, replies: DataFrame, absences: DataFrame,
+                 confirm_rules: DataFrame) -> DataFrame:
+    """One row per team and person with all that the rule tables say of them, as sets.
 
-
-def rule_violations(*violations: DataFrame) -> DataFrame:
-    """All rule breaches in one table, one row per slot and rule."""
-    out = violations[0].select(*VIOLATION_COLUMNS)
-    for v in violations[1:]:
-        out = out.unionByName(v.select(*VIOLATION_COLUMNS))
-    return out
+    The sets hold distinct roles, days and departments, so they stay small
+    however often a table repeats itself.
+    """
+    facts = {
+        "restricted": (restrictions, F.struct("role", "valid_until")),
+        "booked": (commitments, F.struct("service_date", "department")),
+        "offered": (replies, F.col("service_date")),
+        "away": (absences, F.struct("from_date", "to_date")),
+        "checked_by": (confirm_rules, F.col("department")),
+    }
+    rows = None
+    for name, (table, fact) in facts.items():
+        some = keyed(table).select("team_id", "name_key", fact.alias(name))
+        rows = some if rows is None else rows.unionByName(some, allowMissingColumns=True)
+    return rows.groupBy("team_id", "name_key").agg(*[F.collect_set(name).alias(name) for name in facts])
+
+
+def rule_violations(services: DataFrame, duty_roles: DataFrame, people: DataFrame, blocking: str = BLOCKING_DEPARTMENT) -> DataFrame:
+    """All rule breaches in one table, one row per slot and rule.
+
+    ``people`` comes from ``person_rules``. Slots meet all rules of their
+    holder in one join; double bookings show within the service's own row.
+    """
+    holders = F.col("holders")
+    slots = (with_catalogue(services, duty_roles).select(*SK, "service_date", filled_slots().alias("holders"))
+             .select(*SK, "service_date", F.inline(F.transform(holders, lambda s: s.withField(
+                 "doubled", F.size(F.filter(holders, lambda o: o["person"] == s["person"])) > 1)))))
+    day, role = F.col("service_date"), F.col("role")
+    broken = {
+        RESTRICTED: F.exists("restricted", lambda r: (r["role"] == role) & (r["valid_until"].isNull() | (r["valid_until"] >= day))),
+        OVERLAP: F.exists("booked", lambda b: (b["service_date"] == day) & (b["department"] == blocking)),
+        UNAVAILABLE: day.isNotNull() & ~F.coalesce(F.array_contains("offered", day), F.lit(False)),
+        AWAY: F.exists("away", lambda a: day.between(a["from_date"], a["to_date"])),
+        DOUBLE_BOOKING: F.col("doubled"),
+        CONFIRM_CONFLICT: F.exists("booked", lambda b: (b["service_date"] == day) & F.array_contains("checked_by", b["department"])),
+    }
+    found = F.array_compact(F.array(*[F.when(c, F.lit(rule)) for rule, c in broken.items()]))
+    return keyed(slots).join(people, ["team_id", "name_key"], "left").select(
+        *SK, "service_date", "role", "person", F.explode(found).alias("rule"))

@@ -94,8 +94,8 @@ def staffing_audit_parts(roster: Roster) -> dict[str, DataFrame]:
         "double_booked": roster.double_booked,
         "conflicts": roster.pending.filter(F.col("status") == rules.CONFLICT),
         "to_confirm": roster.pending.filter(F.col("status") == rules.TO_CONFIRM),
-        "gaps": quality.calendar_gaps(roster.current_documents, roster.services),
-        "mismatches": quality.reconcile_totals(roster.header, roster.stats, roster.declared_load, roster.load),
+        "gaps": quality.calendar_gaps(roster.current_documents),
+        "mismatches": quality.reconcile_totals(roster.current_documents, roster.tables.duty_roles),
     }
 
 
@@ -109,9 +109,7 @@ def staffing_audit(spark: SparkSession, roster: Roster, out: str) -> DataFrame:
 
 def monthly_reports(roster: Roster) -> DataFrame:
     """One HTML page per current month: team_id, period, title, html."""
-    cards = render.render_services(roster.services, roster.grid)
-    return render.render_reports(roster.header, cards, render.render_notes(roster.notes),
-                                 render.render_load(roster.declared_load))
+    return render.render_reports(roster.current_documents, roster.tables.duty_roles)
 
 
 def publish_monthly_reports(spark: SparkSession, roster: Roster, out: str) -> DataFrame:
@@ -145,8 +143,7 @@ def reissue_swapped_rosters(spark: SparkSession, roster: Roster, out: str) -> Da
     """Apply reported swaps, write the updated assignments of months that
     changed, re-export those months, and summarise every current month."""
     t = roster.tables
-    candidates = replacements.replacement_candidates(roster.assignments, roster.standby, t.role_restrictions)
-    applied = reliable_checkpoint(replacements.apply_replacements(roster.assignments, t.swap_requests, candidates))
+    applied = reliable_checkpoint(replacements.apply_replacements(roster.services, t.duty_roles, t.swap_requests, t.role_restrictions))
     summary = replacements.reissue_summary(applied, roster.current_revisions)
     changed_months = summary.filter(F.col("changed") > 0).select(*K)
     updated = applied.join(changed_months, K, "left_semi")

@@ -124,5 +124,6 @@ class Roster:
 
     @cached_property
     def violations(self) -> DataFrame:
-        return rules.rule_violations(self.restricted, self.overlaps, self.unavailable, self.away,
-                                     self.double_booked, rules.confirmation_conflicts(self.pending))
+        t = self.tables
+        people = rules.person_rules(t.role_restrictions, t.dept_commitments, t.availability_replies, t.absences, t.confirm_rules)
+        return rules.rule_violations(self.services, t.duty_roles, people)

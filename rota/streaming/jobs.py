@@ -98,19 +98,18 @@ def stream_swap_status(spark: SparkSession, root: str, out: str, max_files_per_t
                        ) -> DataFrame:
     """Apply swap requests as they arrive and keep every slot's outcome.
 
-    Rosters and restrictions are read whole. The latest request per (team,
-    date, role) is kept as streaming state; each batch recomputes the
-    outcomes of the services its requests touch (a candidate may be claimed
-    by two slots of one service) and replaces them.
+    The latest request per (team, date, role) is kept as streaming state; each
+    batch recomputes the outcomes of the services on its requests' days (a
+    candidate may be claimed by two slots of one service) and replaces them.
     """
     roster = Roster(spark, root, shared=True)
-    slots = roster.assignments
-    candidates = replacements.replacement_candidates(slots, roster.standby, roster.tables.role_restrictions)
+    apply = lambda services, swaps: replacements.apply_replacements(
+        services, roster.tables.duty_roles, swaps, roster.tables.role_restrictions)
     outcome_path, swaps_path = f"{out}/slots", f"{out}/latest_swaps"
     swap_cols = ["swap_id", "team_id", "service_date", "role", "from_person", "to_person"]
     # Rosters may have new revisions since the last run: start from them and the swaps known so far.
     known = read_rows(spark, swaps_path, swap_cols, SWAP_SCHEMA)
-    write_table(replacements.apply_replacements(slots, known, candidates), outcome_path, "period")
+    write_table(apply(roster.services, known), outcome_path, "period")
 
     requests = stream_table(spark, root, "swap_requests", max_files_per_trigger)
     latest = requests.groupBy("team_id", "service_date", "role").agg(
@@ -119,13 +118,10 @@ def stream_swap_status(spark: SparkSession, root: str, out: str, max_files_per_t
     def upsert(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("s.*").withColumn("month", F.trunc("service_date", "month"))
         replace_rows(spark, swaps_path, changed, changed, ["team_id", "service_date", "role"], "month")
-        all_swaps = read_rows(spark, swaps_path, swap_cols, SWAP_SCHEMA)
-        touched = (slots.join(changed.select("team_id", "service_date", "role"),
-                              ["team_id", "service_date", "role"], "left_semi").select(*SK).distinct())
-        affected = slots.join(touched, SK, "left_semi")
-        outcomes = replacements.apply_replacements(affected, all_swaps,
-                                                   candidates.join(touched, SK, "left_semi"))
-        replace_rows(spark, outcome_path, outcomes, affected, [*SK, "role"], "period")
+        days = reliable_checkpoint(changed.select("team_id", "service_date").distinct())
+        touched = lambda rows: rows.join(days, ["team_id", "service_date"], "left_semi")
+        outcomes = apply(touched(roster.services), touched(read_rows(spark, swaps_path, swap_cols, SWAP_SCHEMA)))
+        replace_rows(spark, outcome_path, outcomes, outcomes, [*SK, "role"], "period")
 
     _run(latest.writeStream.outputMode("update").foreachBatch(upsert), f"{out}/_checkpoints/swaps")
     return read_rows(spark, outcome_path, _columns(SLOT_SCHEMA), SLOT_SCHEMA)

@@ -34,11 +34,18 @@ def test_plan_has_no_cartesian_product_or_row_udf(spark, data_root, name):
 
 
 @pytest.mark.parametrize("name", ["person_load", "ranked_load", "load_bands", "schedule_stats",
-                                  "explode_assignments", "role_matrix"])
+                                  "explode_assignments", "role_matrix", "render_services", "report_summary", "calendar_gaps",
+                                  "reconcile_totals"])
 def test_monthly_work_needs_one_hash_shuffle(spark, data_root, name):
     """After picking current revisions by (team, month), per-month jobs add
-    no shuffle of their own."""
+    no shuffle of their own and keep no documents in the checkpoint folder."""
     df = getattr(E, name)(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "ExistingRDD" not in plan
     hashed = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
     assert len(hashed) == 1 and hashed[0].startswith("team_id") and "period" in hashed[0]
+
+
+def test_slots_meet_the_rules_of_their_holders_in_one_join(spark, data_root):
+    plan = E.rule_violations(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "LogicalRDD" not in plan and len(re.findall("Join LeftOuter|Join LeftSemi|Join LeftAnti", plan)) == 1

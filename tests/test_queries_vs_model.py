@@ -76,6 +76,13 @@ def test_rules(case):
     assert got(case, "pending_confirmations") == bf.pending(a, rows("confirm_rules"), rows("dept_commitments"))
 
 
+def test_rule_violations_are_those_of_all_rules(case):
+    a, rows = case["flat"]["assignments"], case["rows"]
+    conflicts = {(*r[:6], "confirm_conflict") for r in bf.pending(a, rows("confirm_rules"), rows("dept_commitments")) if r[7] == "conflict"}
+    assert got(case, "rule_violations") == conflicts | bf.restricted(a, rows("role_restrictions")) | bf.overlaps(a, rows("dept_commitments")) | (
+        bf.unavailable(a, rows("availability_replies")) | bf.away(a, rows("absences")) | bf.double_bookings(a))
+
+
 def test_replacements(case):
     a = case["flat"]["assignments"]
     cands = bf.candidates(a, case["flat"]["standby"], case["rows"]("role_restrictions"))

@@ -20,7 +20,7 @@ def root(data_root):
 
 def test_cards_mark_open_slots_and_escape_names(spark, root):
     r = Roster(spark, root)
-    cards = {(c.team_id, c.period, c.service_pos): c.html for c in render.render_services(r.services, r.grid).collect()}
+    cards = {(c.team_id, c.period, c.service_pos): c.html for c in render.render_services(r.services, r.tables.duty_roles).collect()}
     assert len(cards) == r.services.count()
     for s in r.grid.collect():
         html = cards[(s.team_id, s.period, s.service_pos)]
