@@ -92,8 +92,13 @@ def _kind(v: Column) -> Column:
 
 def _shape(v: Column, ok: Column) -> Column:
     """Kind code of a VARIANT member that may be large: absent, null, "OK" or another kind."""
-    return (F.when(v.isNull(), F.lit(MISSING_KIND)).when(F.is_variant_null(v), F.lit(NULL_KIND))
-            .when(_flag(ok), F.lit("OK")).otherwise(OTHER_KIND))
+    return (F.when(_flag(ok), F.lit("OK")).when(v.isNull(), F.lit(MISSING_KIND))
+            .when(F.is_variant_null(v), F.lit(NULL_KIND)).otherwise(OTHER_KIND))
+
+
+def _object_kind(v: Column, member: str) -> Column:
+    """``_kind`` of a VARIANT that should be an object: whatever has the member is one, which is quick to see."""
+    return F.when(_member(v, member).isNotNull(), F.lit("OBJECT")).otherwise(_kind(v))
 
 
 def _is_object_kind(kind: Column) -> Column:
@@ -173,7 +178,7 @@ def _element_checks(elements: Column, prefix: str, members: list[tuple[str, str]
     """
 
     def facts(e: Column) -> Column:
-        items = [_kind(e).alias("k")]
+        items = [_object_kind(e, members[0][0]).alias("k")]
         for name, kind in members:
             v = _member(e, name)
             items.append(_kind(v).alias(f"k_{name}"))
@@ -205,7 +210,7 @@ def _day_facts(days: Column, role_maps: Column, period: Column) -> Column:
         names = F.try_variant_get(standby, "$", "array<variant>")
         keys = F.map_keys(roles)
         return F.struct(
-            _kind(day).alias("k"),
+            _object_kind(day, "asignados").alias("k"),
             _kind(_member(day, "tipo")).alias("k_tipo"), F.try_variant_get(day, "$.tipo", "string").alias("tipo"),
             _kind(_member(day, "fecha")).alias("k_fecha"), F.try_variant_get(day, "$.fecha", "string").alias("fecha"),
             role_kind.alias("k_roles"),
@@ -287,10 +292,11 @@ def _check_stages() -> list[list[Column]]:
         *base, F.try_variant_get(doc, "$", "map<string,variant>").isNotNull().alias("_is_object"),
         _member(doc, "meta").alias("_meta"), array_of("dias").alias("_day_parts"), role_maps.alias("_role_maps"),
         array_of("notas").alias("_notes"), array_of("turnos_por_persona").alias("_loads")]
-    parts += [_shape(_member(doc, name), ok).alias(kind) for name, kind, ok in (
-        ("meta", "_k_meta", F.try_variant_get(doc, "$.meta", "map<string,variant>").isNotNull()), ("dias", "_k_dias", array_of("dias").isNotNull()),
-        ("notas", "_k_notas", array_of("notas").isNotNull()), ("turnos_por_persona", "_k_loads", array_of("turnos_por_persona").isNotNull()))]
-    facts = [F.col("*"), *_meta_facts(F.col("_meta"))]
+    parts.append("_doc")
+    kinds = [_shape(_member(doc, name), ok).alias(kind) for name, kind, ok in (
+        ("meta", "_k_meta", F.try_variant_get("_meta", "$", "map<string,variant>").isNotNull()), ("dias", "_k_dias", F.col("_day_parts").isNotNull()),
+        ("notas", "_k_notas", F.col("_notes").isNotNull()), ("turnos_por_persona", "_k_loads", F.col("_loads").isNotNull()))]
+    facts = [F.col("*"), *kinds, *_meta_facts(F.col("_meta"))]
 
     ok = lambda c: F.col(c) == "OK"
     meta_problems, period = _meta_problems()
