@@ -1,20 +1,22 @@
-"""Tables that a stopped or repeated write cannot damage.
-
-A write never touches the files that readers use. It puts the new partitions
-in a folder of their own and then names them in a new manifest, a small file
-that appears under its number in one step. Until then, readers see the table
-as it was. Superseded folders stay until someone clears them away.
+"""Partitioned tables in Spark's catalog whose partitions are replaced whole.
+
+A write puts new partitions beside the old ones with Spark's Parquet writer and
+then points the catalog to them, so readers never see half a partition. A run
+that stops between two partitions leaves each of them whole, old or new;
+running it again completes the table. Tables last as long as the session's
+catalog does: with a shared metastore, later sessions build on them. Superseded
+files stay until someone clears them away.
 """
 
 from __future__ import annotations
 
-import json
+import hashlib
+import posixpath
 import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rota.session import ensure_checkpoint_dir
 
@@ -31,56 +33,55 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/rota-output/{uuid.uuid4()}/{name}"
 
 
-def part_names(df: DataFrame, partition_col: str) -> set[str]:
-    """Names of the partitions of ``df``: as many as there are months, say."""
-    rows = df.select(F.col(partition_col).cast("string").alias("p")).distinct().collect()
-    return {f"{PART}={NULL_PART if r.p is None else r.p}" for r in rows}
+def table_name(path: str) -> str:
+    """The catalog's name for the table whose files are below ``path``: its last folder and a digest of the rest."""
+    path = path.rstrip("/")
+    return f"{posixpath.basename(path)}_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+
+
+def part_names(df: DataFrame, partition_col: str) -> set[str | None]:
+    """The partitions of ``df``: as many as there are months, say."""
+    return {r.p for r in df.select(F.col(partition_col).cast("string").alias("p")).distinct().collect()}
 
 
-def write_table(df: DataFrame, path: str, partition_col: str, replaced: Iterable[str] | None = None) -> None:
+def write_table(df: DataFrame, path: str, partition_col: str, replaced: Iterable[str | None] | None = None) -> None:
     """Make ``df`` the table at ``path``, or only the partitions in ``replaced`` and those in ``df``.
 
     A replaced partition without rows in ``df`` is gone afterwards. ``df`` may
-    read the table itself. One writer at a time; of two, the later one fails.
+    read the table itself. Partitions are named by dates or plain words.
     """
-    spark = df.sparkSession
-    number, manifest = _manifest(spark, path)
-    folder = f"{path}/data-{uuid.uuid4()}"
-    df.withColumn(PART, F.col(partition_col).cast("string")).write.partitionBy(PART).parquet(folder)
-    fs, jpath = _fs(spark, folder)
-    kept = {} if replaced is None else {p: d for p, d in manifest.get("parts", {}).items() if p not in set(replaced)}
-    new = {s.getPath().getName(): folder.removeprefix(f"{path}/") for s in fs.listStatus(jpath) if s.isDirectory()}
-    text = json.dumps({"schema": df.schema.jsonValue(), "parts": kept | new})
-    draft, final = (_fs(spark, p)[1] for p in (f"{folder}/_manifest", f"{path}/manifests/{number + 1:08d}.json"))
-    out = fs.create(draft)
-    out.write(bytearray(text.encode()))
-    out.close()
-    fs.mkdirs(final.getParent())
-    if fs.exists(final) or not fs.rename(draft, final):
-        raise RuntimeError(f"{path} was changed by another writer meanwhile")
-
-
-def read_table(spark: SparkSession, path: str, parts: Iterable[str] | None = None) -> DataFrame | None:
+    spark, name, folder = df.sparkSession, table_name(path), f"{path}/data-{uuid.uuid4()}"
+    rows = df.withColumn(PART, F.col(partition_col).cast("string"))
+    # Rebalanced by partition, a month has few files; a large one is split again.
+    rows.hint("rebalance", F.col(PART)).write.partitionBy(PART).parquet(folder)
+    new = part_names(spark.read.schema(rows.schema).parquet(folder), PART)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{name}` ({columns}) USING parquet PARTITIONED BY ({PART}) LOCATION '{path}/table'")
+    old = {None if r.partition == f"{PART}={NULL_PART}" else r.partition.split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS `{name}`").collect()}
+    for part in sorted(new, key=str):
+        change = "SET" if part in old else ""
+        _alter(spark, f"`{name}` {'' if part in old else 'ADD '}{_spec(part)} {change} LOCATION '{folder}/{PART}={part or NULL_PART}'")
+    for part in (old if replaced is None else old & set(replaced)) - new:
+        _alter(spark, f"`{name}` DROP {_spec(part)}")
+
+
+def read_table(spark: SparkSession, path: str, parts: Iterable[str | None] | None = None) -> DataFrame | None:
     """The table at ``path``, or only some of its partitions; None before its first write."""
-    number, manifest = _manifest(spark, path)
-    if not number:
+    name = table_name(path)
+    if not spark.catalog.tableExists(name):
         return None
-    schema = T.StructType.fromJson(manifest["schema"])
-    wanted = [f"{path}/{d}/{p}" for p, d in manifest["parts"].items() if parts is None or p in set(parts)]
-    return spark.read.schema(schema).parquet(*wanted) if wanted else spark.createDataFrame([], schema)
+    spark.catalog.refreshTable(name)
+    table = spark.table(name)
+    if parts is not None:
+        wanted = set(parts)
+        found = F.col(PART).isin(*(wanted - {None}))
+        table = table.filter(found | F.col(PART).isNull() if None in wanted else found)
+    return table.drop(PART)
 
 
-def _manifest(spark: SparkSession, path: str) -> tuple[int, dict]:
-    """The number and content of the newest manifest; 0 if there is none."""
-    fs, jpath = _fs(spark, f"{path}/manifests")
-    names = sorted(s.getPath().getName() for s in fs.listStatus(jpath)) if fs.exists(jpath) else []
-    names = [n for n in names if n.endswith(".json")]
-    if not names:
-        return 0, {}
-    row = spark.read.text(f"{path}/manifests/{names[-1]}", wholetext=True).first()
-    return int(names[-1][:-5]), json.loads(row.value)
+def _spec(part: str | None) -> str:
+    return f"PARTITION ({PART} = {'null' if part is None else repr(part)})"
 
 
-def _fs(spark: SparkSession, path: str):
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+def _alter(spark: SparkSession, change: str) -> None:
+    spark.sql(f"ALTER TABLE {change}")

@@ -22,34 +22,38 @@ def test_partitions_are_replaced_and_emptied_in_one_step(spark, tmp_path):
     assert store.read_table(spark, path) is None
     store.write_table(spark.createDataFrame([("ana", "a"), ("bea", "b"), ("cid", None)], DDL), path, "month")
     new = spark.createDataFrame([("dan", "a")], DDL)
-    store.write_table(new, path, "month", store.part_names(new, "month") | {"_part=b"})
+    store.write_table(new, path, "month", store.part_names(new, "month") | {"b"})
     assert rows(store.read_table(spark, path)) == [("cid", None), ("dan", "a")]
     store.write_table(new.limit(0), path, "month")
     assert rows(store.read_table(spark, path)) == []
 
 
-@pytest.mark.parametrize("step", ["create", "mkdirs", "rename"])
-def test_a_stopped_write_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch, step):
+@pytest.mark.parametrize("done", [0, 1])
+def test_a_stopped_write_leaves_whole_partitions(spark, tmp_path, monkeypatch, done):
     path = str(tmp_path / "t")
-    store.write_table(spark.createDataFrame([("ana", "a"), ("bea", "a")], DDL), path, "month")
-    whole = store._fs
+    store.write_table(spark.createDataFrame([("ana", "a"), ("bea", "a"), ("bob", "b")], DDL), path, "month")
+    new = spark.createDataFrame([("cid", "a"), ("dan", "b")], DDL)
+    alter, changes = store._alter, []
 
-    class Stopping:
-        def __init__(self, fs):
-            self.fs = fs
+    def stopping(spark, change):
+        if len(changes) == done:
+            raise KeyboardInterrupt
+        changes.append(change)
+        alter(spark, change)
 
-        def __getattr__(self, name):
-            if name == step:
-                raise KeyboardInterrupt
-            return getattr(self.fs, name)
-
-    monkeypatch.setattr(store, "_fs", lambda spark, p: (Stopping(whole(spark, p)[0]), whole(spark, p)[1]))
+    monkeypatch.setattr(store, "_alter", stopping)
     with pytest.raises(KeyboardInterrupt):
-        store.write_table(spark.createDataFrame([("cid", "a")], DDL), path, "month")
-    monkeypatch.setattr(store, "_fs", whole)
-    assert rows(store.read_table(spark, path)) == [("ana", "a"), ("bea", "a")]
-    store.write_table(spark.createDataFrame([("cid", "a")], DDL), path, "month")
-    assert rows(store.read_table(spark, path)) == [("cid", "a")]
+        store.write_table(new, path, "month")
+    monkeypatch.setattr(store, "_alter", alter)
+    assert rows(store.read_table(spark, path)) == ([("bob", "b"), ("cid", "a")] if done else [("ana", "a"), ("bea", "a"), ("bob", "b")])
+    store.write_table(new, path, "month")
+    assert rows(store.read_table(spark, path)) == [("cid", "a"), ("dan", "b")]
+
+
+def test_a_partition_has_few_files(spark, tmp_path):
+    many = spark.range(4000).repartition(40).selectExpr("cast(id as string) as name", "cast(id % 5 as string) as month")
+    store.write_table(many, str(tmp_path / "t"), "month")
+    assert len(list(tmp_path.glob("t/data-*/*/*.parquet"))) <= 10
 
 
 def test_results_follow_replies_replaced_under_the_same_path(spark, tmp_path):
