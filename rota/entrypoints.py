@@ -25,10 +25,9 @@ ROLE_COLUMNS = ["obs", "cam1", "cam2", "proy1", "proy2"]
 # --- documents -----------------------------------------------------------------
 
 def validate_schedules(spark: SparkSession, root: str) -> DataFrame:
-    """Every problem of every delivered month document, with its severity."""
+    """Every problem of every delivered month document, with its severity; rejected ones are kept in a table."""
     t = RosterTables(spark, root)
-    return documents.validate_schedules(t.roster_docs, t.duty_roles).select(
-        "doc_path", "received_at", "team_id", "field", "problem", "severity")
+    return jobs.validate_schedules(spark, t.roster_docs, t.duty_roles, store.output_dir(spark, "quarantine"))
 
 
 def current_revisions(spark: SparkSession, root: str) -> DataFrame:

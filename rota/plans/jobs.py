@@ -60,6 +60,15 @@ def ingest_roster_docs(spark: SparkSession, roster: Roster, out: str) -> DataFra
                          *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ROW_COUNTS])
 
 
+def validate_schedules(spark: SparkSession, roster_docs: DataFrame, duty_roles: DataFrame, out: str) -> DataFrame:
+    """Every problem of every delivery; rejected deliveries are kept with text and reasons in the table at ``out``."""
+    checked = documents.check_deliveries(roster_docs)
+    # Both results need the problems of all deliveries, but only the text of rejected ones.
+    checked = reliable_checkpoint(checked.withColumn("body", F.when(~F.col("is_valid"), F.col("body"))))
+    store.write_table(documents.rejected_deliveries(checked), out, "received_on")
+    return documents.found_problems(checked, duty_roles)
+
+
 def rejected_deliveries(spark: SparkSession, roster_docs: DataFrame, out: str) -> DataFrame:
     """Write rejected deliveries with text and reasons to the table at ``out``, by day of arrival."""
     rejected = documents.rejected_deliveries(documents.check_deliveries(roster_docs))

@@ -356,14 +356,18 @@ def check_deliveries(roster_docs: DataFrame) -> DataFrame:
 
 
 def validate_schedules(roster_docs: DataFrame, duty_roles: DataFrame) -> DataFrame:
-    """One row per distinct delivery and problem found in it.
+    """One row per distinct delivery and problem found in it."""
+    return found_problems(check_deliveries(roster_docs), duty_roles)
+
+
+def found_problems(checked: DataFrame, duty_roles: DataFrame) -> DataFrame:
+    """The problems of ``checked`` deliveries, as ``check_deliveries`` gives them.
 
     Columns: doc_path, received_at, team_id, field, problem, severity.
     Problems and role-map keys leave the checks in one explode; one anti
     join with the catalogue then drops the keys it knows (problems carry no
     role and always pass). Exact repeated deliveries report once.
     """
-    checked = check_deliveries(roster_docs)
     role_rows = F.transform("role_keys", lambda k: F.struct(
         F.concat(_indexed("dias", k["i"], ".asignados."), k["role"]).alias("field"),
         F.lit("unknown_role").alias("problem"), F.lit(WARNING).alias("severity"), k["role"].alias("role")))
