@@ -274,9 +274,9 @@ def reply_after_publication(spark: SparkSession, root: str) -> DataFrame:
 
 
 def standby_pool(spark: SparkSession, root: str) -> DataFrame:
-    r = Roster(spark, root, shared=True)
+    r = Roster(spark, root)
     t = r.tables
-    return availability.standby_pool(r.services, r.assignments, t.availability_replies, t.dept_commitments,
+    return availability.standby_pool(r.services, t.duty_roles, t.availability_replies, t.dept_commitments,
                                      t.absences)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rota.functions.calendar import utc_date
 from rota.functions.names import match_key
-from rota.operators.flatten import K, SK
+from rota.operators.flatten import K, SK, filled_slots, with_catalogue
 from rota.operators.rules import BLOCKING_DEPARTMENT, keyed, not_away
 
 REPLY_SALTS = 32  # keys over which one month's replies are spread
@@ -87,7 +87,7 @@ def reply_after_publication(replies: DataFrame, current: DataFrame) -> DataFrame
         "reply_id", "team_id", "period", "person", "service_date", "answered_at", "doc_received_at")
 
 
-def standby_pool(services: DataFrame, assignments: DataFrame, replies: DataFrame,
+def standby_pool(services: DataFrame, duty_roles: DataFrame, replies: DataFrame,
                  commitments: DataFrame, absences: DataFrame) -> DataFrame:
     """Each dated service's standby list derived from the survey.
 
@@ -97,13 +97,12 @@ def standby_pool(services: DataFrame, assignments: DataFrame, replies: DataFrame
     """
     offered = (keyed(replies).groupBy("team_id", "name_key", "service_date")
                .agg(F.min("person").alias("person")))
-    dated = services.filter(F.col("service_date").isNotNull()).select(*SK, "service_date")
-    pool = dated.join(offered, ["team_id", "service_date"])
-    assigned = keyed(assignments).select(*SK, "name_key").distinct()
+    assigned = F.transform(filled_slots(), lambda s: match_key(s["person"]))
+    dated = with_catalogue(services.filter(F.col("service_date").isNotNull()), duty_roles).select(*SK, "service_date", assigned.alias("assigned"))
+    pool = dated.join(offered, ["team_id", "service_date"]).filter(~F.array_contains("assigned", F.col("name_key")))
     blocked = (keyed(commitments).filter(F.col("department") == BLOCKING_DEPARTMENT)
                .select("team_id", "name_key", "service_date").distinct())
-    free = (pool.join(assigned, [*SK, "name_key"], "left_anti")
-            .join(blocked, ["team_id", "name_key", "service_date"], "left_anti"))
+    free = pool.join(blocked, ["team_id", "name_key", "service_date"], "left_anti")
     kept = not_away(free, absences)
     order = Window.partitionBy(*SK).orderBy("person")
     return kept.select(*SK, (F.row_number().over(order) - 1).cast("int").alias("standby_pos"), "person")

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from rota.functions.calendar import utc_date
 from rota.functions.names import match_key
-from rota.operators import replacements
+from rota.operators import flatten, replacements, rules
 from rota.operators.flatten import K, SK
 from rota.plans.roster import Roster
 from rota.sources import documents
 from rota.sources.store import write_table
+from rota.sources.tables import RosterTables
 from rota.streaming.tables import read_rows, replace_rows, stream_table
 from rota.session import reliable_checkpoint
 
@@ -132,8 +133,8 @@ def stream_violation_feed(spark: SparkSession, root: str, out: str, max_files_pe
     """Keep the rule violations of each month's current revision.
 
     The streaming state holds the newest valid delivery per month; when a
-    batch changes it, that month's violations are recomputed against the
-    rule tables (read whole) and replace the month's earlier rows.
+    batch changes it, that month's violations are recomputed against what the
+    rule tables say of its team, and replace the month's earlier rows.
     """
     checked = documents.check_deliveries(stream_table(spark, root, "roster_docs", max_files_per_trigger))
     newest = (checked.filter(F.col("is_valid") & F.col("period").isNotNull())
@@ -144,7 +145,12 @@ def stream_violation_feed(spark: SparkSession, root: str, out: str, max_files_pe
         docs = batch.select(*K, "w.doc_path", "w.received_at", F.lit(1).cast("bigint").alias("deliveries"),
                             F.from_json("w.body", documents.DOC_DDL).alias("doc"))
         docs = reliable_checkpoint(docs)
-        violations = Roster(spark, root, current_documents=docs).violations
+        of_teams = lambda table: table.join(docs.select("team_id").distinct(), "team_id", "left_semi")
+        in_months = lambda table: table.withColumn("period", F.trunc("service_date", "month")).join(docs.select(*K), K, "left_semi")
+        t = RosterTables(spark, root)
+        people = rules.person_rules(of_teams(t.role_restrictions), in_months(t.dept_commitments), in_months(t.availability_replies),
+                                    of_teams(t.absences), of_teams(t.confirm_rules))
+        violations = rules.rule_violations(flatten.services(docs), t.duty_roles, people)
         replace_rows(spark, f"{out}/violations", violations, docs.select(*K), K, "period")
 
     _run(newest.writeStream.outputMode("update").foreachBatch(upsert), f"{out}/_checkpoints/violations")

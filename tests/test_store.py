@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rota import entrypoints as E
 from rota.functions.calendar import day_in_period
 from rota.functions.names import match_key
-from rota.sources import documents, store
+from rota.sources import documents, files, store
 
 DDL = "name string, month string"
 
@@ -96,3 +96,15 @@ def test_broken_documents_are_rejected_and_kept(spark, body, problems):
     (found,) = documents.check_deliveries(docs).collect()
     assert {(p.field, p.problem) for p in found.problems} == problems
     assert [r.body for r in documents.rejected_deliveries(documents.check_deliveries(docs)).collect()] == ([body] if problems else [])
+
+
+def test_files_change_only_when_all_are_written(spark, tmp_path):
+    files_of = lambda: {str(p.relative_to(tmp_path)): p.read_text() for p in tmp_path.rglob("*") if p.is_file() and p.suffix != ".crc"}
+    pages = spark.createDataFrame([("m=1/a.html", "old a"), ("m=1/b.html", "old b")], "path string, content string")
+    files.write_files(pages, str(tmp_path))
+    broken = pages.withColumn("content", F.when(F.col("path") == "m=1/a.html", "new a").otherwise(F.raise_error(F.lit("stopped")))).repartition(2)
+    with pytest.raises(Exception, match="stopped"):
+        files.write_files(broken, str(tmp_path))
+    assert files_of() == {"m=1/a.html": "old a", "m=1/b.html": "old b"}
+    files.write_files(pages.filter("path like '%a.html'").withColumn("content", F.lit("new a")), str(tmp_path))
+    assert files_of() == {"m=1/a.html": "new a", "m=1/b.html": "old b"}
