@@ -3,8 +3,9 @@
 Each component of the vectors has a list of its values in order. A query
 reads all lists from its better end. What it has read of a row, and the most
 and least that the rest can add, bound the row's score from both sides. Rows
-whose upper bound is below the k-th best lower bound drop out; the scores of
-those left are resolved. Rows are searched in blocks, for many queries at once.
+whose upper bound is below the k-th best lower bound drop out. A query reads on
+until no more than k rows and their equals are left, and then resolves their
+scores. Rows are searched in blocks, for many queries at once.
 """
 
 from __future__ import annotations
@@ -16,11 +17,15 @@ from pyspark.sql import functions as F
 
 ROWS = 8_000  # vectors with sorted lists of their own
 QUERIES = 1_000  # queries that read them together
-DEPTHS = (0.25, 0.5)  # shares of the lists after which bounds are compared
+STEPS = 16  # bounds are compared each time that another such share of the lists has been read
+TOGETHER = 128  # queries whose bounds are held in memory at once
 
 
-def search(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int):
-    """(query number, row number, score) of each query's `k` best rows but for its own; ties go to smaller ids."""
+def read_lists(queries: np.ndarray, own: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of `rows` may be among each query's `k` best, and how many entries of each list it read to tell.
+
+    `own` flags rows that are the query's own.
+    """
     n, width = rows.shape
     rank = np.empty((n, width), np.int32)
     np.put_along_axis(rank, np.argsort(rows, axis=0, kind="stable"), np.arange(n)[:, None], 0)
@@ -28,23 +33,36 @@ def search(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np
     up, down = np.maximum(queries, 0).astype(np.float64), np.minimum(queries, 0).astype(np.float64)
     order = np.sort(x, 0)
     most, least = order[-1], order[0]
-    own = query_ids[:, None] == ids[None, :]
-    alive = ~own
-    for depth in DEPTHS if n > 8 * k else ():
-        read = int(n * depth)
+    # Bounds of large numbers are rounded, so rows within the rounding error stay.
+    slack = 4 * width * np.finfo(float).eps * ((up - down) @ np.maximum(np.abs(most), np.abs(least)))
+    alive, depth = ~own, np.zeros(len(queries), np.int64)
+    reading = np.flatnonzero(alive.sum(1) > k)
+    for step in range(1, STEPS + 1):
+        if not len(reading):
+            break
+        read = -(-n * step // STEPS)
         top, bottom = rank >= n - read, rank < read
         # What is not read yet lies between the place the reader has come to and the far end of its list.
         at_top, at_bottom = order[n - read], order[read - 1]
-        upper = np.where(top, x, at_top) @ up.T + np.where(bottom, x, at_bottom) @ down.T
-        lower = np.where(top, x, least) @ up.T + np.where(bottom, x, most) @ down.T
-        bound = np.partition(np.where(own, -np.inf, lower.T), n - k, 1)[:, n - k]
-        alive &= upper.T >= bound[:, None]
-    for q in range(len(queries)):
-        left = np.flatnonzero(alive[q])
-        scores = (x[left] @ queries[q].astype(np.float64)).astype(np.int64)
-        best = np.lexsort((ids[left], -scores))[:k]
-        for i in best:
-            yield q, left[i], int(scores[i])
+        u, d = up[reading].T, down[reading].T
+        upper = (np.where(top, x, at_top) @ u + np.where(bottom, x, at_bottom) @ d).T
+        lower = (np.where(top, x, least) @ u + np.where(bottom, x, most) @ d).T
+        bound = np.partition(np.where(own[reading], -np.inf, lower), n - k, 1)[:, n - k]
+        alive[reading] &= upper >= (bound - slack[reading])[:, None]
+        depth[reading] = read
+        reading = reading[alive[reading].sum(1) > k]
+    return alive, depth
+
+
+def search(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int):
+    """(query number, row number, score) of each query's `k` best rows but for its own; ties go to smaller ids."""
+    for first in range(0, len(queries), TOGETHER):
+        some = slice(first, first + TOGETHER)
+        alive, _ = read_lists(queries[some], query_ids[some, None] == ids[None, :], rows, k)
+        for q, left in enumerate(map(np.flatnonzero, alive), first):
+            scores = (rows[left] * queries[q]).sum(1)
+            for i in np.lexsort((ids[left], -scores))[:k]:
+                yield q, left[i], int(scores[i])
 
 
 def top_k(vectors: DataFrame, is_query, k: int = 5, scale: int = 256) -> DataFrame:
@@ -61,8 +79,8 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, scale: int = 256) -> DataFra
     whole = (vectors.filter(F.col("vec_id").isNotNull() & usable)
              .select(F.col("vec_id").cast("long").alias("id"), F.transform("embedding", lambda v: F.floor(v.cast("double") * scale).cast("long")).alias("x"), is_query.alias("asks"))
              .groupBy("id").agg(F.max(F.struct("x", "asks")).alias("r")).select("id", "r.*"))
-    n = vectors.count()
-    row_blocks, query_blocks = n // ROWS + 1, n // QUERIES // 8 + 1
+    n, n_queries = vectors.agg(F.count("*"), F.count_if(is_query)).first()
+    row_blocks, query_blocks = n // ROWS + 1, n_queries // QUERIES + 1
     block = lambda blocks, salt: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(blocks)).cast("int")
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     rows = whole.select("id", "x", F.lit(False).alias("asks"), block(row_blocks, 1).alias("i")).withColumn("j", every(query_blocks))
