@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from rota.functions.names import match_key
 from rota.operators.flatten import SK, filled_slots, with_catalogue
 
-VIOLATION_COLUMNS = [*SK, "service_date", "role", "person", "rule"]
 BLOCKING_DEPARTMENT = "children"
 
 RESTRICTED = "restricted"

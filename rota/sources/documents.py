@@ -48,7 +48,6 @@ SUNDAY_TYPE = "domingo"
 THURSDAY_TYPE = "jueves"
 
 _INT_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-_STRING_MAP = "map<string,string>"
 
 
 # --- small expression helpers ------------------------------------------------
