@@ -15,9 +15,22 @@ from rota.session import reliable_checkpoint
 
 
 def alias_table(aliases: DataFrame) -> DataFrame:
-    """(team_id, alias_key, target): one target per alias key of a team."""
-    return (aliases.select("team_id", match_key(F.col("alias")).alias("alias_key"), "person")
-            .groupBy("team_id", "alias_key").agg(F.min("person").alias("target")))
+    """(team_id, alias_key, target): the one person that each alias of a team denotes.
+
+    Aliases of aliases are followed to the end, so that resolving resolved
+    names changes nothing. Those that lead into a cycle are left out, and the
+    names stay as typed. An alias that equals its person but for case or white
+    space gives that person's spelling.
+    """
+    links = (aliases.select("team_id", match_key(F.col("alias")).alias("alias"), "person")
+             .groupBy("team_id", "alias").agg(F.min("person").alias("person")))
+    same = F.col("alias") == match_key(F.col("person"))
+    spellings = links.filter(same).select("team_id", F.col("alias").alias("alias_key"), F.col("person").alias("target"))
+    ends = alias_closure(aliases.sparkSession, links.filter(~same)).filter(~F.col("in_cycle"))
+    followed = (ends.withColumn("alias_key", match_key(F.col("final_person")))
+                .join(spellings, ["team_id", "alias_key"], "left")
+                .select("team_id", F.col("alias").alias("alias_key"), F.coalesce("target", "final_person").alias("target")))
+    return followed.unionByName(spellings)
 
 
 def with_known_names(df: DataFrame, aliases: DataFrame) -> DataFrame:
