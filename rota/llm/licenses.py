@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Texts without any of these words hold no licence sentence.
-TELLING = re.compile(r"licen[sc]e|permission|redistribut|warrant|public domain|copyright", re.I)
+TELLING = re.compile(r"licen[sc]e|permission|redistribut|warrant|public domain|copyright|creative commons", re.I)
 
 # A full stop ends a sentence unless it is part of a number, a name or an abbreviation.
 FULL_STOP = (r"[.](?![0-9A-Za-z])(?!(?<=\b[Vv][.])[\s*#/]*[0-9])"
@@ -27,7 +27,27 @@ BLANK_LINE = r"\n[ \t\r]*(?:[*#;]|//)?[ \t\r]*(?=\n)"
 NUMBER = r"\(?(?:[0-9]{1,2}|[a-z])[.)](?=\s)"
 LIST_MARK = rf"(?<![Vv]ersion)\n[ \t*#/]*{NUMBER}|(?<=[:;])\s+(?:[-*\u2022](?=\s)|{NUMBER})"
 # Where sentences end, then clauses, then lines.
-ENDS = [re.compile(f"{FULL_STOP}|{BLANK_LINE}|{LIST_MARK}"), re.compile(r"[!?;]|:(?=\s)"), re.compile(r"\n")]
+ENDS = [re.compile(f"{FULL_STOP}|{BLANK_LINE}|{LIST_MARK}"), re.compile(r"[!?;]|(?<!Identifier):(?=\s)"), re.compile(r"\n")]
+
+# A machine-readable tag names its licences itself.
+TAG = re.compile(r"[^A-Za-z0-9]*SPDX-License-Identifier:[ \t]*([A-Za-z0-9.+() \t-]*[A-Za-z0-9+)])[^A-Za-z0-9]*")
+
+UNDER = r".*(?:under|terms of) the (?:terms of the )?"
+VERSION = r"(?:v|version|v version)? ?"
+GNU = {"gpl": "", "lgpl": "(?:lesser|library) ", "agpl": "affero "}
+GNU_VERSIONS = {"gpl": ("2", "3"), "lgpl": ("2", "2.1", "3"), "agpl": ("3",)}
+CC_TERMS = {"by": "attribution", "nc": "non ?commercial", "nd": "no ?deriv(?:ative)?s", "sa": "share ?alike"}
+CC = (r"(?:cc|creative commons) ((?:{by})(?: (?:{nc}))?(?: (?:{nd})| (?:{sa}))?) ([1-4]\.[0-9])"
+      .format(**{short: f"{short}|{long}" for short, long in CC_TERMS.items()}))
+
+
+def _gnu(kind: str, version: str) -> str:
+    """The usual notice, or the title of the licence's own text."""
+    named = f"gnu {GNU[kind]}general public licen[sc]e "
+    number = re.escape(version) + r"(?:\.0)?"
+    return (rf"{UNDER}{named}(?:as published by the free software foundation )?(?:either )?{VERSION}{number}( .*)?"
+            rf"|{named}version {number}(?: (?:[0-9]+ )?[a-z]+ [0-9]{{4}})?")
+
 
 # Known sentences in normal form: lower case, words and version numbers parted by single blanks.
 SENTENCES = {
@@ -42,31 +62,37 @@ SENTENCES = {
     "bsd-binary": r"(?:2 )?redistributions in binary form must reproduce the above copyright notice.*",
     "bsd-names": r"(?:3 )?neither the name of .* may be used to endorse or promote products .*",
     "apache-2": r"(?:this (?:software|work|project|file) is )?licen[sc]ed under the apache licen[sc]e,? version 2(?:\.0)?.*",
-    "gpl-2": r".*(?:under|terms of) the (?:terms of the )?gnu general public licen[sc]e,? (?:as published by the free software foundation,? )?(?:either )?version 2(?:\.0)?( .*)?",
-    "gpl-3": r".*(?:under|terms of) the (?:terms of the )?gnu general public licen[sc]e,? (?:as published by the free software foundation,? )?(?:either )?version 3(?:\.0)?( .*)?",
-    "lgpl-3": r".*(?:under|terms of) the (?:terms of the )?gnu lesser general public licen[sc]e,? (?:as published by the free software foundation,? )?(?:either )?version 3(?:\.0)?( .*)?",
+    "apache-2-title": r"apache licen[sc]e version 2(?:\.0)?(?: january 2004)?(?: http.*)?",
+    **{f"{kind}-{version}": _gnu(kind, version) for kind, versions in GNU_VERSIONS.items() for version in versions},
     "or-later": r"or (?:at your option )?any later version",
     "mpl-2": r".*subject to the terms of the mozilla public licen[sc]e,? v(?:ersion )?\.? ?2(?:\.0)?",
-    "cc": r"(?:this (?:work|text|document) is )?licen[sc]ed under (?:a )?(?:cc|creative commons) (by(?: nc)?(?: nd| sa)?) ([1-4]\.[0-9])(?: .*)?",
+    "epl-1": rf"(?:{UNDER})?eclipse public licen[sc]e {VERSION}1\.0(?: .*)?",
+    "epl-2": rf"(?:{UNDER})?eclipse public licen[sc]e {VERSION}2\.0(?: .*)?",
+    "zlib-grant": r"permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and "
+                  r"redistribute it freely subject to the following restrictions",
+    "cc-notice": rf"(?:(?:[a-z]+ ){{1,8}}(?:is|are) )?(?:licen[sc]ed|available|released|distributed) under (?:the |a )?(?:terms of the )?{CC}(?: .*)?",
+    "cc-title": rf"(?:the )?{CC}(?: international| unported| generic)?(?: public)?(?: licen[sc]e)?",
     "cc0": r".*\bcc0(?: 1\.0)?\b.*",
     "public-domain": r"this is free and unencumbered software released into the public domain",
 }
 _KNOWN = [(name, re.compile(pattern)) for name, pattern in SENTENCES.items()]
 
+GNU_NAMES = {f"{kind}-{version}": f"{kind.upper()}-{float(version)}" for kind, versions in GNU_VERSIONS.items() for version in versions}
+
 # Sequences of identifiers, most specific first.
 RULES = [
     (("grant-software", "notice-included", "as-is"), "MIT"),
     (("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"), "BSD-3-Clause"),
     (("bsd-grant", "bsd-source", "bsd-binary"), "BSD-2-Clause"),
     (("isc-grant", "as-is"), "ISC"),
-    (("gpl-2", "or-later"), "GPL-2.0-or-later"),
-    (("gpl-3", "or-later"), "GPL-3.0-or-later"),
-    (("lgpl-3", "or-later"), "LGPL-3.0-or-later"),
-    (("gpl-2",), "GPL-2.0"),
-    (("gpl-3",), "GPL-3.0"),
-    (("lgpl-3",), "LGPL-3.0"),
+    *(((sentence, "or-later"), f"{name}-or-later") for sentence, name in GNU_NAMES.items()),
+    *(((sentence,), name) for sentence, name in GNU_NAMES.items()),
     (("apache-2",), "Apache-2.0"),
+    (("apache-2-title",), "Apache-2.0"),
     (("mpl-2",), "MPL-2.0"),
+    (("epl-1",), "EPL-1.0"),
+    (("epl-2",), "EPL-2.0"),
+    (("zlib-grant",), "Zlib"),
     (("mit-named",), "MIT"),
     (("mit-title",), "MIT"),
     (("cc0",), "CC0-1.0"),
@@ -80,14 +106,19 @@ def normal(sentence: str) -> str:
 
 
 def identify(sentence: str) -> list[str]:
-    """The identifiers of a known sentence; a Creative Commons one carries its terms."""
+    """The identifiers of a known sentence; those that name the licence itself begin with an equals sign."""
+    if tag := TAG.fullmatch(sentence):
+        # What follows WITH is an exception, no licence.
+        names = re.findall(r"[^\s()]+", re.sub(r"\bWITH\s+\S+", "", tag[1]))
+        return ["=" + re.sub(r"-only$", "", re.sub(r"\+$", "-or-later", n)) for n in names if n not in ("AND", "OR")]
     sentence = normal(sentence)
     for name, pattern in _KNOWN:
         if hit := pattern.fullmatch(sentence):
-            if name == "cc":
-                return [f"CC-{hit[1].upper().replace(' ', '-')}-{hit[2]}"]
+            if name in ("cc-notice", "cc-title"):
+                terms = [short for short, long in CC_TERMS.items() if re.search(rf"\b(?:{short}|{long})\b", hit[1])]
+                return [f"=CC-{'-'.join(terms).upper()}-{hit[2]}"]
             # The usual notice allows later versions in the same sentence.
-            return [name, "or-later"] if "gpl" in name and "any later version" in (hit[1] or "") else [name]
+            return [name, "or-later"] if name in GNU_NAMES and "any later version" in (hit[1] or "") else [name]
     return []
 
 
@@ -113,7 +144,7 @@ def licenses(text: str) -> list[tuple[str, int, int]]:
     """(licence, start, end) for each rule's match in the sentences of `text`, in order of start."""
     sentences = identifiers(text)
     names = [s[0] for s in sentences]
-    found = [(s[0], s[1], s[2]) for s in sentences if s[0].startswith("CC-")]
+    found = [(s[0][1:], s[1], s[2]) for s in sentences if s[0].startswith("=")]
     for rule, licence in RULES:
         for i in range(len(names) - len(rule) + 1):
             if tuple(names[i:i + len(rule)]) == rule:

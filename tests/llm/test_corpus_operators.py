@@ -369,6 +369,14 @@ STANDARD = {
     "Apache-2.0": ['Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with "
                 "this file, You can obtain one at http://mozilla.org/MPL/2.0/."],
+    "AGPL-3.0-or-later": [GNU.format("Affero ", 3)], "LGPL-2.1-or-later": [GNU.format("Lesser ", 2.1)],
+    "Zlib": ["This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages.",
+             "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and "
+             "redistribute it freely, subject to the following restrictions:",
+             "1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software."],
+    "EPL-2.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available "
+                "at https://www.eclipse.org/legal/epl-2.0/"],
+    "CC-BY-SA-4.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
 }
 
 
@@ -385,6 +393,21 @@ def test_wrapped_licences_are_named(name, width):
         assert [f[0] for f in licenses("\n".join(re.sub("^[0-9][.]", "*", p) for p in paragraphs))] == [name]
 
 
+def test_titles_and_tags_are_named():
+    cases = {
+        "                     Apache License\n               Version 2.0, January 2004\n            http://www.apache.org/licenses/\n\n"
+        "   TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION\n": ["Apache-2.0"],
+        "          GNU GENERAL PUBLIC LICENSE\n            Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc.": ["GPL-3.0"],
+        "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999\n": ["LGPL-2.1"],
+        "Creative Commons Attribution-ShareAlike 4.0 International License": ["CC-BY-SA-4.0"],
+        "See the notes.\nCreative Commons Attribution-NonCommercial-NoDerivatives 4.0 International": ["CC-BY-NC-ND-4.0"],
+        "// Copyright 2020 Example\n// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT\nint x;": ["GPL-2.0", "MIT"],
+        "# SPDX-License-Identifier: LGPL-2.1+": ["LGPL-2.1-or-later"], "/* SPDX-License-Identifier: Apache-2.0 */": ["Apache-2.0"],
+        "SPDX-License-Identifier:": [], "The GNU General Public License version 3 was much discussed.": []}
+    for text, names in cases.items():
+        assert [f[0] for f in licenses(text)] == names, text
+
+
 def test_long_sentences_and_short_lines_are_read():
     long = STANDARD["MIT"][0][:-1] + ", and so on" * 300 + ":"
     assert [f[0] for f in licenses("\n\n".join([long, *STANDARD["MIT"][1:]]))] == ["MIT"]
