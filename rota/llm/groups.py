@@ -18,6 +18,7 @@ from rota.session import reliable_checkpoint
 
 BLOCK = 1000  # members that are compared at once with as many others
 MAX_BROADCAST_GROUPS = 10_000  # large groups are looked up by broadcast up to here, by a shuffle beyond
+SALTS = 64  # tasks that share a group's rows in that shuffle
 
 
 def in_cells(rows: DataFrame, block: int = BLOCK) -> DataFrame:
@@ -29,9 +30,12 @@ def in_cells(rows: DataFrame, block: int = BLOCK) -> DataFrame:
     large = (rows.groupBy("group").count().filter(F.col("count") > block)
              .select("group", F.ceil(F.col("count") / block).cast("int").alias("blocks"))).transform(reliable_checkpoint)
     if large.count() <= MAX_BROADCAST_GROUPS:
-        large = F.broadcast(large)
+        sized = rows.join(F.broadcast(large), "group", "left")
+    else:
+        salted = large.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        sized = rows.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int")).join(salted, ["group", "salt"], "left").drop("salt")
     own = F.pmod(F.xxhash64("id"), F.coalesce("blocks", F.lit(1))).cast("int")
-    copies = rows.join(large, "group", "left").withColumn("own", own).withColumn(
+    copies = sized.withColumn("own", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)))
     low, high = F.least("own", "other"), F.greatest("own", "other")
     cells = copies.withColumns({"cell": low.cast("long") * (1 << 31) + high, "side": (F.col("own") > F.col("other")).cast("int"),

@@ -2,22 +2,24 @@
 
 A vector is rotated at random by sign flips and fast Hadamard transforms; the
 axis that it is then nearest to is its hash. Each table joins the hashes of
-two rotations to a bucket, and a vector also looks into the buckets of its
-next-nearest axes. Cosines of vectors that share a bucket decide.
+several rotations to a bucket, more for larger tables, and a vector also looks
+into the buckets of its next-nearest axes. Cosines of vectors that share a bucket decide.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rota.llm.groups import compared, components, edges_of, in_cells
+from rota.llm.words import mix
 from rota.session import reliable_checkpoint
 
 TABLES = 8
-PROBES = 3
 
 
 def rotate(x: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -34,24 +36,37 @@ def rotate(x: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     return x
 
 
-def buckets(x: np.ndarray, tables: int = TABLES, probes: int = PROBES, seed: int = 7) -> np.ndarray:
-    """For each row of `x` its buckets: a column for each table and probe."""
-    width = 1 << max(1, int(np.ceil(np.log2(max(2, x.shape[1])))))
-    x = np.pad(x, ((0, 0), (0, width - x.shape[1])))
-    rng, rows, found = np.random.default_rng(seed), np.arange(len(x)), []
-    for table in range(tables):
-        axes, gaps = [], []
-        for _ in range(2):
+def rotations_for(vectors: int, width: int) -> int:
+    """How many axes name a bucket, so that buckets of unrelated vectors stay small however many there are."""
+    return max(2, math.ceil(math.log(max(vectors, 2)) / math.log(2 * width)))
+
+
+def buckets(x: np.ndarray, rotations: int = 2, seed: int = 7) -> np.ndarray:
+    """For each row of `x` its buckets: in each table that of its nearest axes, and those with one axis changed to the next-nearest.
+
+    Up to three rotations need eight tables to bring together nearly all pairs
+    with a cosine of 0.9; each further one needs twice as many.
+    """
+    given, width = x.shape[1], padded(x.shape[1])
+    x = np.pad(x, ((0, 0), (0, width - given)))
+    rng, found = np.random.default_rng(seed), []
+    for table in range(TABLES << max(0, rotations - 3)):
+        axes = []
+        for _ in range(rotations):
             turned = rotate(x, rng)
             order = np.argsort(-np.abs(turned), axis=1)[:, :2]
-            size = np.take_along_axis(np.abs(turned), order, 1)
-            axes.append(2 * order + (np.take_along_axis(turned, order, 1) > 0))
-            gaps.append(size[:, 0] - size[:, 1])
-        name = lambda a, b: (table * 2 * width + axes[0][rows, a]) * 2 * width + axes[1][rows, b]
-        # Nearest axes first, then the single change that costs least, then the other one.
-        cheap = (gaps[1] < gaps[0]).astype(int)
-        found += [name(0, 0), name(1 - cheap, cheap), name(cheap, 1 - cheap)][:probes]
-    return np.stack(found, 1)
+            axes.append((2 * order + (np.take_along_axis(turned, order, 1) > 0)).astype(np.uint64))
+        for changed in (None, *range(rotations)):
+            name = np.full(len(x), table << 32 | given, np.uint64)
+            for i, near in enumerate(axes):
+                name = mix(name * np.uint64(2 * width) + near[:, int(i == changed)])
+            found.append(name)
+    return np.stack(found, 1).view(np.int64)
+
+
+def padded(width: int) -> int:
+    """The power of two to which vectors are filled up."""
+    return 1 << max(1, math.ceil(math.log2(max(2, width))))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -74,6 +89,8 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
     # Equal vectors are compared once.
     distinct = rows.filter(usable).groupBy("x").agg(F.min("id").alias("id"), F.count("*").alias("copies")).transform(reliable_checkpoint)
 
+    count = distinct.count()
+
     def hashed(batches):
         for batch in batches:
             widths = np.array([len(v) for v in batch.column(1)])
@@ -82,7 +99,7 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
                 x = _matrix(part.column(1))
                 x /= np.abs(x).max(1, keepdims=True)
                 x /= np.linalg.norm(x, axis=1, keepdims=True)
-                found = buckets(x) * 4096 + width
+                found = buckets(x, rotations_for(count, padded(width)))
                 each = found.shape[1]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found.ravel()), part.column(0).take(pa.array(np.repeat(np.arange(len(x)), each))),
