@@ -54,7 +54,10 @@ def buckets(x: np.ndarray, rotations: int = 2, seed: int = 7) -> np.ndarray:
         axes = []
         for _ in range(rotations):
             turned = rotate(x, rng)
-            order = np.argsort(-np.abs(turned), axis=1)[:, :2]
+            size = np.abs(turned)
+            nearest = size.argmax(1)
+            size[np.arange(len(x)), nearest] = -1
+            order = np.stack([nearest, size.argmax(1)], 1)
             axes.append((2 * order + (np.take_along_axis(turned, order, 1) > 0)).astype(np.uint64))
         for changed in (None, *range(rotations)):
             name = np.full(len(x), table << 32 | given, np.uint64)
@@ -70,7 +73,7 @@ def padded(width: int) -> int:
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return np.stack(column.to_numpy(zero_copy_only=False)).astype(np.float64)
+    return np.stack([np.frombuffer(v.as_buffer(), np.float64) for v in column])
 
 
 def link_vectors(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
@@ -86,42 +89,41 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.9) -> DataFrame:
     rows = (vectors.filter("vec_id is not null").select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("x"))
             .groupBy("id").agg(F.max("x").alias("x")).transform(reliable_checkpoint))
     usable = F.forall("x", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("x", lambda v: v != 0)
-    # Equal vectors are compared once.
-    distinct = rows.filter(usable).groupBy("x").agg(F.min("id").alias("id"), F.count("*").alias("copies")).transform(reliable_checkpoint)
 
+    def with_units(batches):
+        for batch in batches:
+            x = [v / np.abs(v).max() for v in batch.column(0).to_numpy(zero_copy_only=False)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([(v / np.linalg.norm(v)).tobytes() for v in x], pa.binary())],
+                                             ["x", "id", "copies", "unit"])
+
+    # Equal vectors are compared once.
+    distinct = (rows.filter(usable).groupBy("x").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+                .mapInArrow(with_units, "x array<double>, id long, copies long, unit binary").transform(reliable_checkpoint))
     count = distinct.count()
 
     def hashed(batches):
         for batch in batches:
-            widths = np.array([len(v) for v in batch.column(1)])
-            for width in np.unique(widths):
-                part = batch.filter(pa.array(widths == width))
+            sizes = np.array([len(v.as_buffer()) for v in batch.column(1)])
+            for size in np.unique(sizes):
+                part = batch.filter(pa.array(sizes == size))
                 x = _matrix(part.column(1))
-                x /= np.abs(x).max(1, keepdims=True)
-                x /= np.linalg.norm(x, axis=1, keepdims=True)
-                found = buckets(x, rotations_for(count, padded(width)))
-                each = found.shape[1]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.ravel()), part.column(0).take(pa.array(np.repeat(np.arange(len(x)), each))),
-                     pa.array([r.tobytes() for r in np.repeat(x, each, 0)], pa.binary())], ["group", "id", "x"])
+                found = buckets(x, rotations_for(count, padded(x.shape[1])))
+                ids = part.column(0).take(pa.array(np.repeat(np.arange(len(x)), found.shape[1])))
+                yield pa.RecordBatch.from_arrays([pa.array(found.ravel()), ids], ["group", "id"])
 
     def close(cell):
-        x = np.stack([np.frombuffer(v.as_buffer(), np.float64) for v in cell.column("x")])
+        x = _matrix(cell.column("x"))
         return x @ x.T >= min_cosine
 
-    near = in_cells(distinct.select("id", "x").mapInArrow(hashed, "group long, id long, x binary"))
-    found = components(edges_of(compared(near, close))).transform(reliable_checkpoint)
-
-    def unit(batches):
-        for batch in batches:
-            x = [np.array(v.as_py()) for v in batch.column(3)]
-            x = [v / np.abs(v).max() for v in x]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array([(v / np.linalg.norm(v)).tobytes() for v in x], pa.binary())],
-                                             ["group", "id", "copies", "x"])
+    # Most buckets hold one vector; vectors are sent to the others only.
+    named = distinct.select("id", "unit").mapInArrow(hashed, "group long, id long").transform(reliable_checkpoint)
+    alone = named.groupBy("group").agg(F.min("id").alias("id"), F.count("*").alias("n")).filter("n = 1").drop("n")
+    met = named.join(alone, ["group", "id"], "left_anti").join(distinct.select("id", F.col("unit").alias("x")), "id").select("group", "id", "x")
+    found = components(edges_of(compared(in_cells(met), close))).transform(reliable_checkpoint)
 
     # Within a component every pair is compared, also those that no bucket brought together.
-    grouped = distinct.join(found, "id").select(F.col("component").alias("group"), "id", "copies", "x")
-    links = (compared(in_cells(grouped.mapInArrow(unit, "group long, id long, copies long, x binary")), close)
+    grouped = distinct.join(found, "id").select(F.col("component").alias("group"), "id", "copies", F.col("unit").alias("x"))
+    links = (compared(in_cells(grouped), close)
              .groupBy("id").agg(F.sum("n_links").alias("n_links")))
     classes = (distinct.join(found, "id", "left").join(links, "id", "left")
                .select("x", F.coalesce("component", "id").alias("component"), (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
