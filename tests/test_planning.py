@@ -3,10 +3,12 @@
 import calendar
 import datetime as dt
 import json
+import time
 from collections import Counter, defaultdict
 from itertools import groupby
 
 import brute_force as bf
+import pyarrow as pa
 from conftest import got
 from pyspark.sql import functions as F
 
@@ -92,6 +94,19 @@ def test_drafts_of_a_team_with_more_people_than_slots(spark):
     assert len(rows) == 18 == len({r.person for r in rows}) and {r.eligible for r in rows} == {400}
 
 
+def test_thousands_of_services_are_repaired_in_seconds():
+    # Made-up services, each with two open slots, two helpers for one and one of them for the other.
+    day = dt.date(2025, 3, 2)
+    rows = [{"team_id": t, "period": day.replace(day=1), "service_pos": pos, "role": role, "service_date": day, "old_person": None,
+             "names": names, "spelled": [n.upper() for n in names] if names else None}
+            for t in range(3000) for pos in range(4) for role, names in (("cam1", ["ana", "eva"]), ("cam2", ["ana"]), ("obs", None))]
+    began = time.process_time()
+    repairs = pa.Table.from_batches(planning._repair_services(pa.Table.from_pylist(rows).to_batches(max_chunksize=1000)))
+    assert time.process_time() - began < 10
+    assert Counter(zip(repairs["role"].to_pylist(), repairs["new_person"].to_pylist(), repairs["helpers"].to_pylist())) == {
+        ("cam1", "EVA", 2): 12000, ("cam2", "ANA", 1): 12000, ("obs", None, 0): 12000}
+
+
 def test_repair_rosters(case):
     flat, may = case["flat"], rules(case)
     replies = {(t, bf.key(p), d) for _, t, p, d, _ in case["rows"]("availability_replies")}
