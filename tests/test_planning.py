@@ -94,6 +94,21 @@ def test_drafts_of_a_team_with_more_people_than_slots(spark):
     assert len(rows) == 18 == len({r.person for r in rows}) and {r.eligible for r in rows} == {400}
 
 
+def test_thousands_of_months_are_drafted_in_seconds():
+    # Made-up teams: each has 12 people who offer the same nine days.
+    days, people = meeting_days(dt.date(2025, 3, 1)), [f"p{n:02d}" for n in range(12)]
+    roles = ["cam1", "cam2", "obs"]
+    rows = [{"team_id": t, "period": days[0].replace(day=1), "service_date": d, "catalogue": roles, "roles": roles, "n": 12,
+             "names": people, "spelled": [p.upper() for p in people]} for t in range(3000) for d in days]
+    began = time.process_time()
+    # A month may begin in one batch and end in the next.
+    drafts = pa.Table.from_batches(planning._draft_months(pa.Table.from_pylist(rows).to_batches(max_chunksize=1000)))
+    assert time.process_time() - began < 15
+    assert drafts.num_rows == 3000 * len(days) * 3 and drafts["person"].null_count == 0
+    shifts = Counter(zip(drafts["team_id"].to_pylist(), drafts["person"].to_pylist()))
+    assert len(shifts) == 3000 * 12 and set(shifts.values()) <= {1, 2, 3}
+
+
 def test_thousands_of_services_are_repaired_in_seconds():
     # Made-up services, each with two open slots, two helpers for one and one of them for the other.
     day = dt.date(2025, 3, 2)
