@@ -271,3 +271,14 @@ def test_files_keep_their_text_and_replace_earlier_ones(spark, tmp_path):
     assert (row.doc_path, row.team_id, row.body) == ("team_id=7/2025-01.json", 7, text)
     assert [p.name for p in (tmp_path / "team_id=7").iterdir() if not p.name.startswith(".")] == ["2025-01.json"]
     assert documents.check_deliveries(files.read_month_files(spark, str(tmp_path))).filter("is_valid").isEmpty()
+
+
+def test_reading_many_files_takes_no_more_tasks(spark, tmp_path):
+    tasks = []
+    for n in (10, 300):
+        folder = str(tmp_path / str(n))
+        files.write_files(spark.range(n).select(F.format_string("team_id=%d/2025-01.json", "id").alias("path"), F.lit("{}").alias("content")), folder)
+        found = files.read_month_files(spark, folder)
+        assert {r.team_id for r in found.collect()} == set(range(n))
+        tasks.append(found.rdd.getNumPartitions())
+    assert tasks[0] == tasks[1]
